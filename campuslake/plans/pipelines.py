@@ -1,0 +1,326 @@
+"""The warehouse jobs: load, model and report layers for one day.
+
+Each job takes the landed input root and the warehouse output root as
+arguments, writes its tables below the output root, and returns one summary
+row per table and partition it wrote: ``(table, dt, dn, num_rows)`` counted
+from the stored table after the write.  Every write replaces what it covers
+(whole dimension tables, or the ``dt``/``dn`` partitions present), so running
+a job twice leaves the same tables and summary as running it once.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from campuslake.plans import members as M
+from campuslake.plans import quizzes as Q
+from campuslake.plans import sales as SL
+from campuslake.sources import snapshots
+from campuslake.sources import specs as S
+from campuslake.sources.catalog import LandedLogs, Warehouse
+from campuslake.sources.raw import read_raw
+from campuslake.sources.tables import (
+    REPLACE_PARTITIONS,
+    REPLACE_WHOLE,
+    partition_summary,
+    read_table,
+    table_location,
+    union_all,
+    write_table,
+)
+
+HISTORY_TABLE = "dws_member_zipper"
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("uid", T.LongType()),
+        T.StructField("paymoney", T.DecimalType(20, 4)),
+        T.StructField("vip_level", T.StringType()),
+        T.StructField("start_time", T.StringType()),
+        T.StructField("end_time", T.StringType()),
+        T.StructField("dn", T.StringType()),
+    ]
+)
+
+
+# ---------------------------------------------------------------------------
+# Load layer: landed logs -> typed detail tables.
+# ---------------------------------------------------------------------------
+
+
+def load_details(spark: SparkSession, landed_root: str, out_root: str, tables: list[str], codec: str = "snappy") -> DataFrame:
+    """Parse and store the named detail tables; summary of every partition written."""
+    src = LandedLogs(spark, landed_root)
+    for name in tables:
+        spec = S.SPECS[name]
+        mode = REPLACE_WHOLE if spec.replace_whole else REPLACE_PARTITIONS
+        write_table(src.table(name), out_root, name, spec.partition_by, mode, codec)
+    return detail_summary(spark, out_root, tables)
+
+
+def detail_summary(spark: SparkSession, out_root: str, tables: list[str]) -> DataFrame:
+    return union_all([partition_summary(spark, out_root, n, S.SPECS[n].schema) for n in tables])
+
+
+def member_detail_load(spark: SparkSession, landed_root: str, out_root: str, codec: str = "snappy") -> DataFrame:
+    """Load the six member logs into typed, masked detail tables."""
+    return load_details(spark, landed_root, out_root, S.MEMBER_TABLES, codec)
+
+
+def quiz_detail_load(spark: SparkSession, landed_root: str, out_root: str, codec: str = "snappy") -> DataFrame:
+    """Load the seventeen quiz logs into typed detail tables."""
+    return load_details(spark, landed_root, out_root, S.QUIZ_TABLES, codec)
+
+
+def sales_detail_load(spark: SparkSession, landed_root: str, out_root: str, codec: str = "snappy") -> DataFrame:
+    """Load the course, payment and cart logs into typed detail tables."""
+    return load_details(spark, landed_root, out_root, S.SALES_TABLES, codec)
+
+
+def sales_bucketed_load(
+    spark: SparkSession, landed_root: str, out_root: str, database: str = "campuslake", codec: str = "snappy"
+) -> DataFrame:
+    """Load courses, and payments and carts into copies bucketed and sorted by order id."""
+    src = LandedLogs(spark, landed_root)
+    write_table(src.table("dwd_sale_course"), out_root, "dwd_sale_course", ("dt", "dn"), REPLACE_PARTITIONS, codec)
+    frames = [partition_summary(spark, out_root, "dwd_sale_course", S.SPECS["dwd_sale_course"].schema)]
+    for base, copy in SL.BUCKETED_TABLES.items():
+        SL.write_bucketed(spark, src.table(base), database, base, table_location(out_root, copy), codec)
+        frames.append(partition_summary(spark, out_root, copy, S.SPECS[base].schema))
+    return union_all(frames)
+
+
+# ---------------------------------------------------------------------------
+# Model layer.
+# ---------------------------------------------------------------------------
+
+
+def current_history(spark: SparkSession, landed_root: str, out_root: str) -> DataFrame:
+    """The newest stored history snapshot, or the landed history before the first merge."""
+    latest = snapshots.latest_snapshot(spark, table_location(out_root, HISTORY_TABLE))
+    if latest is None:
+        return read_raw(spark, landed_root, "member_zipper")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(latest)
+
+
+def history_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    latest = snapshots.latest_snapshot(spark, table_location(out_root, HISTORY_TABLE))
+    if latest is None:
+        return spark.createDataFrame([], "table string, dt string, dn string, num_rows bigint")
+    hist = spark.read.schema(HISTORY_SCHEMA).parquet(latest)
+    return hist.groupBy("dn").agg(F.count(F.lit(1)).alias("num_rows")).select(
+        F.lit(HISTORY_TABLE).alias("table"), F.lit(None).cast("string").alias("dt"), "dn", "num_rows"
+    )
+
+
+def member_model_build(
+    spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy"
+) -> DataFrame:
+    """Write the day's member wide table and merge the day into the spending/VIP history."""
+    src = Warehouse(spark, out_root, landed_root)
+    wide = M.member_wide(src, day)
+    write_table(wide, out_root, "dws_member", ("dt", "dn"), REPLACE_PARTITIONS, codec)
+    merged = M.member_history(src, current_history(spark, landed_root, out_root), day)
+    target = snapshots.next_snapshot(spark, table_location(out_root, HISTORY_TABLE))
+    merged.hint("rebalance", "dn").write.option("compression", codec).partitionBy("dn").parquet(target)
+    return member_model_summary(spark, out_root, day)
+
+
+def member_model_summary(spark: SparkSession, out_root: str, day: str) -> DataFrame:
+    return partition_summary(spark, out_root, "dws_member", member_wide_schema(), day).unionByName(
+        history_summary(spark, out_root)
+    )
+
+
+def member_wide_schema() -> T.StructType:
+    """Schema of the stored member wide table."""
+    types = {
+        "uid": T.LongType(), "ad_id": T.LongType(), "paymoney": T.DecimalType(20, 4), "siteid": T.LongType(),
+        "site_delete": T.LongType(), "vip_id": T.LongType(),
+    }
+    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in M.WIDE_COLUMNS])
+
+
+def quiz_dimension_tables() -> dict[str, tuple]:
+    return {
+        "dws_qz_chapter": (Q.dim_chapter, Q.DIM_CHAPTER_COLUMNS),
+        "dws_qz_course": (Q.dim_course, Q.DIM_COURSE_COLUMNS),
+        "dws_qz_major": (Q.dim_major, Q.DIM_MAJOR_COLUMNS),
+        "dws_qz_paper": (Q.dim_paper, Q.DIM_PAPER_COLUMNS),
+        "dws_qz_question": (Q.dim_question, Q.DIM_QUESTION_COLUMNS),
+    }
+
+
+def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str = "snappy") -> DataFrame:
+    """Write the day's five quiz dimensions and the answer detail wide table (fan-out kept)."""
+    src = Warehouse(spark, out_root)
+    schemas = {}
+    for name, (build, _cols) in quiz_dimension_tables().items():
+        df = build(src, day)
+        schemas[name] = df.schema
+        write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec)
+    detail = Q.user_paper_detail(src, day)
+    schemas["dws_user_paper_detail"] = detail.schema
+    write_table(detail, out_root, "dws_user_paper_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
+    return union_all([partition_summary(spark, out_root, n, s, day) for n, s in schemas.items()])
+
+
+def sales_detail_build(
+    spark: SparkSession,
+    out_root: str,
+    day: str,
+    strategy: str = "plain",
+    database: str = "campuslake",
+    codec: str = "snappy",
+) -> DataFrame:
+    """Write the day's sales detail with the chosen join strategy."""
+    src = Warehouse(spark, out_root)
+    if strategy == "plain":
+        detail = SL.sales_detail(src, day)
+    elif strategy == "salted":
+        detail = SL.sales_detail_salted(src, day)
+    elif strategy == "broadcast":
+        detail = SL.sales_detail_broadcast(src, day)
+    elif strategy == "bucketed":
+        for base, copy in SL.BUCKETED_TABLES.items():
+            SL.register_bucketed(spark, database, base, table_location(out_root, copy))
+        detail = SL.sales_detail_bucketed(spark, src, database, day)
+    else:
+        raise ValueError(f"unknown strategy {strategy}")
+    write_table(detail, out_root, "dws_salecourse_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
+    return partition_summary(spark, out_root, "dws_salecourse_detail", detail.schema, day)
+
+
+# ---------------------------------------------------------------------------
+# Report layer.
+# ---------------------------------------------------------------------------
+
+
+def member_report_build(spark: SparkSession, out_root: str, day: str, codec: str = "snappy") -> DataFrame:
+    """Write the day's seven member reports from one read of the wide table."""
+    wide = read_table(spark, out_root, "dws_member", member_wide_schema()).where(F.col("dt") == day)
+    needed = sorted({*M.COUNT_REPORTS.values(), "uid", "register", "appregurl", "regsourcename", "adname",
+                     "sitename", "vip_level", "paymoney", "memberlevel", "dn"})
+    wide = wide.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = {name: M.members_by(wide, col, day) for name, col in M.COUNT_REPORTS.items()}
+    reports["ads_register_top3memberpay"] = M.top3_paying_members(wide, day)
+    try:
+        for name, df in reports.items():
+            sort = ["memberlevel", "rownum"] if name == "ads_register_top3memberpay" else None
+            write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec, sort_by=sort)
+    finally:
+        wide.unpersist()
+    return union_all([partition_summary(spark, out_root, n, df.schema, day) for n, df in reports.items()])
+
+
+QUIZ_REPORTS = [
+    "ads_paper_avgtimeandscore",
+    "ads_paper_maxdetail",
+    "ads_top3_userdetail",
+    "ads_low3_userdetail",
+    "ads_paper_scoresegment_user",
+    "ads_user_paper_detail",
+    "ads_user_question_detail",
+]
+
+
+def quiz_report_build(spark: SparkSession, out_root: str, day: str, codec: str = "none") -> DataFrame:
+    """Write the day's seven quiz reports from one read of the answer detail (uncompressed files)."""
+    stored = spark.read.parquet(table_location(out_root, "dws_user_paper_detail"))
+    detail_schema = T.StructType(
+        [f for f in stored.schema.fields if f.name not in ("dt", "dn")]
+        + [T.StructField("dt", T.StringType()), T.StructField("dn", T.StringType())]
+    )
+    needed = ["userid", "paperviewid", "paperviewname", "chaptername", "pointname", "sitecoursename", "coursename",
+              "majorname", "shortname", "papername", "score", "spendtime", "questionid", "user_question_answer",
+              "dt", "dn"]
+    detail = (
+        read_table(spark, out_root, "dws_user_paper_detail", detail_schema)
+        .where(F.col("dt") == day)
+        .select(*needed)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    reports = {
+        "ads_paper_avgtimeandscore": (Q.paper_avg_score_time(detail, day), None),
+        "ads_paper_maxdetail": (Q.paper_score_range(detail, day), None),
+        "ads_top3_userdetail": (Q.paper_top3_users(detail), None),
+        "ads_low3_userdetail": (Q.paper_bottom3_users(detail), None),
+        "ads_paper_scoresegment_user": (Q.paper_band_users(detail, day), ["paperviewid", "score_segment"]),
+        "ads_user_paper_detail": (Q.paper_pass_rate(detail, day), None),
+        "ads_user_question_detail": (Q.question_error_rate(detail, day), ["errcount"]),
+    }
+    try:
+        for name, (df, sort) in reports.items():
+            write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec, sort_by=sort)
+    finally:
+        detail.unpersist()
+    return union_all([partition_summary(spark, out_root, n, df.schema, day) for n, (df, _s) in reports.items()])
+
+
+# ---------------------------------------------------------------------------
+# The daily entry point.
+# ---------------------------------------------------------------------------
+
+DAILY_STEPS = [
+    "member_detail_load",
+    "quiz_detail_load",
+    "sales_detail_load",
+    "member_model_build",
+    "quiz_model_build",
+    "sales_detail",
+    "member_report_build",
+    "quiz_report_build",
+]
+
+
+def warehouse_daily_run(
+    spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy"
+) -> DataFrame:
+    """Run every layer of the three subject areas for ``day``, resuming after a stop.
+
+    A finished step leaves a marker below ``<out_root>/_runs/<day>``; a
+    restart skips marked steps.  Steps are idempotent, so a step that was
+    interrupted before its marker is simply run again.  The summary is read
+    from the stored tables, so it is the same whether steps ran or were
+    skipped.
+    """
+    runs = table_location(out_root, f"_runs/{day}")
+    actions = {
+        "member_detail_load": lambda: member_detail_load(spark, landed_root, out_root, codec),
+        "quiz_detail_load": lambda: quiz_detail_load(spark, landed_root, out_root, codec),
+        "sales_detail_load": lambda: sales_detail_load(spark, landed_root, out_root, codec),
+        "member_model_build": lambda: member_model_build(spark, landed_root, out_root, day, codec),
+        "quiz_model_build": lambda: quiz_model_build(spark, out_root, day, codec),
+        "sales_detail": lambda: sales_detail_build(spark, out_root, day, "plain", codec=codec),
+        "member_report_build": lambda: member_report_build(spark, out_root, day, codec),
+        "quiz_report_build": lambda: quiz_report_build(spark, out_root, day),
+    }
+    for step in DAILY_STEPS:
+        marker = f"{runs}/{step}.done"
+        if snapshots.exists(spark, marker):
+            continue
+        actions[step]()
+        snapshots.mark_done(spark, marker, f"{step} {day}\n")
+    return daily_summary(spark, out_root, day)
+
+
+def daily_summary(spark: SparkSession, out_root: str, day: str) -> DataFrame:
+    """Summary rows of every table the daily run writes, read from the stored tables."""
+    frames = [detail_summary(spark, out_root, S.MEMBER_TABLES + S.QUIZ_TABLES + S.SALES_TABLES)]
+    frames.append(member_model_summary(spark, out_root, day))
+    for name in list(quiz_dimension_tables()) + ["dws_user_paper_detail", "dws_salecourse_detail"]:
+        frames.append(_stored_summary(spark, out_root, name, day))
+    for name in list(M.COUNT_REPORTS) + ["ads_register_top3memberpay"] + QUIZ_REPORTS:
+        frames.append(_stored_summary(spark, out_root, name, day))
+    return union_all(frames)
+
+
+def _stored_summary(spark: SparkSession, out_root: str, name: str, day: str) -> DataFrame:
+    stored = spark.read.parquet(table_location(out_root, name))
+    schema = T.StructType(
+        [f for f in stored.schema.fields if f.name not in ("dt", "dn")]
+        + [T.StructField("dt", T.StringType()), T.StructField("dn", T.StringType())]
+    )
+    return partition_summary(spark, out_root, name, schema, day)
