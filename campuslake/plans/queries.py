@@ -159,7 +159,8 @@ def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     bad = QL.bad_lines(spark, root)
     out = output_root(spark, root)
     write_table(bad, out, "quarantine_bad_lines", ("source_table",), REPLACE_WHOLE)
-    return spark.read.schema(bad.schema).parquet(table_location(out, "quarantine_bad_lines"))
+    stored = spark.read.schema(bad.schema).parquet(table_location(out, "quarantine_bad_lines"))
+    return stored.select(*bad.columns)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
