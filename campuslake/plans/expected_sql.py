@@ -15,6 +15,9 @@ from campuslake.sources import specs as S
 DEFAULT_DAY = "20260601"
 DEFAULT_AS_OF = "2026-05-31"
 
+# A line is one JSON object (json_type is only asked about valid JSON).
+IS_OBJECT = "coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)"
+
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
 
 
@@ -69,7 +72,7 @@ def detail_sql(table: str) -> str:
     """SELECT producing the typed rows of detail table ``table``."""
     spec = S.SPECS[table]
     cols = ",\n  ".join(f"{_rule(c)} AS {c.name}" for c in spec.columns)
-    where = "json_valid(line) AND json_type(line) = 'OBJECT'"
+    where = IS_OBJECT
     if spec.log:
         where = f"log = '{spec.log}' AND {where}"
     return f"SELECT\n  {cols}\nFROM {spec.source}\nWHERE {where}"
@@ -525,7 +528,7 @@ def _all_lines() -> str:
 
 BAD_LINE_QUARANTINE = f"""SELECT source_table, log, landed, line, count(*) AS occurrences
 FROM ({_all_lines()})
-WHERE NOT (json_valid(line) AND json_type(line) = 'OBJECT')
+WHERE NOT {IS_OBJECT}
 GROUP BY source_table, log, landed, line"""
 
 DUPLICATE_LINE_REPORT = f"""SELECT source_table, log, line, count(*) AS copies
@@ -534,9 +537,9 @@ FROM ({_all_lines()}) GROUP BY source_table, log, line HAVING count(*) > 1"""
 LATE_ARRIVAL_REPORT = f"""SELECT source_table, log, dt, landed,
   CAST(date_diff('day', TRY_STRPTIME(dt, '%Y%m%d'), TRY_STRPTIME(landed, '%Y%m%d')) AS INTEGER) AS days_late,
   count(*) AS late_lines
-FROM (SELECT source_table, log, landed, json_extract_string(line, '$.dt') AS dt
+FROM (SELECT source_table, log, landed, CASE WHEN {IS_OBJECT} THEN json_extract_string(line, '$.dt') END AS dt
       FROM ({_all_lines()})
-      WHERE landed IS NOT NULL AND json_valid(line) AND json_type(line) = 'OBJECT')
+      WHERE landed IS NOT NULL AND {IS_OBJECT})
 WHERE dt IS NOT NULL AND dt < landed
 GROUP BY source_table, log, dt, landed"""
 
