@@ -72,10 +72,9 @@ def detail_sql(table: str) -> str:
     """SELECT producing the typed rows of detail table ``table``."""
     spec = S.SPECS[table]
     cols = ",\n  ".join(f"{_rule(c)} AS {c.name}" for c in spec.columns)
-    where = IS_OBJECT
-    if spec.log:
-        where = f"log = '{spec.log}' AND {where}"
-    return f"SELECT\n  {cols}\nFROM {spec.source}\nWHERE {where}"
+    source = f"(SELECT CASE WHEN {IS_OBJECT} THEN line END AS line FROM {spec.source}"
+    source += f" WHERE log = '{spec.log}')" if spec.log else ")"
+    return f"SELECT\n  {cols}\nFROM {source}\nWHERE line IS NOT NULL"
 
 
 def _with(**tables: str) -> str:

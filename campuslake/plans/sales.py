@@ -162,7 +162,8 @@ def sales_detail_bucketed(
     courses = src.table("dwd_sale_course")
     if day is not None:
         carts, pays, courses = (df.where(F.col("dt") == day) for df in (carts, pays, courses))
-    joined = _carts(carts).join(_payments(pays), _pay_key(), "left")
+    # A sort-merge join over matching buckets: neither side is exchanged.
+    joined = _carts(carts).join(_payments(pays).hint("merge"), _pay_key(), "left")
     return _broadcast_course_join(joined, _courses(courses), max_rows).select(*DETAIL_COLUMNS)
 
 
