@@ -543,6 +543,39 @@ WHERE dt IS NOT NULL AND dt < landed
 GROUP BY source_table, log, dt, landed"""
 
 
+# --------------------------------------------------------------- streaming
+
+STREAM_MEMBER_PAYMENTS_TOTAL = f"""{_with(p='dwd_pcentermempaymoney')}
+SELECT uid, dn, CAST(sum(coalesce(paymoney, 0)) AS DECIMAL(20,4)) AS paymoney, count(*) AS payments,
+  max(dt) AS last_dt
+FROM p WHERE uid IS NOT NULL GROUP BY uid, dn"""
+
+
+def _with_landed(alias: str, table: str) -> str:
+    spec = S.SPECS[table]
+    cols = ",\n  ".join(f"{_rule(c)} AS {c.name}" for c in spec.columns)
+    src = f"(SELECT landed, CASE WHEN {IS_OBJECT} THEN line END AS line FROM {spec.source}"
+    src += f" WHERE log = '{spec.log}')" if spec.log else ")"
+    return f"WITH {alias} AS (SELECT landed,\n  {cols}\nFROM {src}\nWHERE line IS NOT NULL)"
+
+
+STREAM_REGISTRATIONS_PER_DAY = f"""{_with_landed('r', 'dwd_member_regtype')}
+SELECT dt, dn, count(*) AS registrations FROM r
+WHERE date_diff('day', TRY_STRPTIME(dt, '%Y%m%d'), TRY_STRPTIME(landed, '%Y%m%d')) <= 3
+GROUP BY dt, dn"""
+
+STREAM_PAPER_LIVE_STATS = f"""{_answers()}
+SELECT paperviewid, dt, dn, count(*) AS answers, count(*) FILTER (WHERE score > 60) AS passed,
+  {_mean_half_up("CAST(sum(score) * 10 AS HUGEINT)", "count(score)", "DECIMAL(4,1)")} AS avgscore
+FROM an GROUP BY paperviewid, dt, dn"""
+
+STREAM_BAD_LINE_MONITOR = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS source_table, landed, count(*) AS lines, count(*) FILTER (WHERE NOT {IS_OBJECT}) AS bad_lines "
+    f"FROM {t} GROUP BY landed"
+    for t in ["member_logs", "answer_log", "cart_log", "course_pay_log"]
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -586,4 +619,9 @@ def expected_sql() -> dict[str, str]:
     out["bad_line_quarantine"] = BAD_LINE_QUARANTINE
     out["duplicate_line_report"] = DUPLICATE_LINE_REPORT
     out["late_arrival_report"] = LATE_ARRIVAL_REPORT
+    out["stream_cart_ingest"] = detail_sql("dwd_course_shopping_cart")
+    out["stream_member_payments_total"] = STREAM_MEMBER_PAYMENTS_TOTAL
+    out["stream_registrations_per_day"] = STREAM_REGISTRATIONS_PER_DAY
+    out["stream_paper_live_stats"] = STREAM_PAPER_LIVE_STATS
+    out["stream_bad_line_monitor"] = STREAM_BAD_LINE_MONITOR
     return out

@@ -17,10 +17,13 @@ from campuslake.plans import pipelines as P
 from campuslake.plans import quality as QL
 from campuslake.plans import quizzes as Q
 from campuslake.plans import sales as SL
-from campuslake.session import warehouse_dir
+from campuslake.session import checkpoint_dir, warehouse_dir
 from campuslake.sources.catalog import LandedLogs
 from campuslake.sources.ingest import ingest
 from campuslake.sources.raw import read_raw
+from campuslake.sources.raw import table_path as table_path_of
+from campuslake.sources.specs import SPECS
+from campuslake.streaming import jobs as ST
 from campuslake.sources.tables import REPLACE_WHOLE, table_location, write_table
 
 # Day the daily jobs run for when no day is given: the first landed day.
@@ -424,3 +427,54 @@ def quiz_report_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
 
 def warehouse_daily_run(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     return P.warehouse_daily_run(spark, root, output_root(spark, root), day)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
+    """Output folder and checkpoint folder of a streaming job over ``root``."""
+    out = f"{output_root(spark, root)}/streams/{job}"
+    base = checkpoint_dir(spark)
+    # The checkpoint belongs to exactly one output folder.
+    tag = hashlib.sha1(out.encode("utf-8")).hexdigest()[:16]
+    checkpoint = f"{base.rstrip('/')}/campuslake_streams/{tag}" if base else f"{out}/_checkpoint"
+    return out, checkpoint
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_cart_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "cart_ingest")
+    _await(ST.stream_cart_ingest(spark, table_path_of(root, "cart_log"), f"{out}/table", f"{out}/quarantine", chk))
+    return spark.read.schema(SPECS["dwd_course_shopping_cart"].schema).parquet(f"{out}/table")
+
+
+def stream_member_payments_total(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "member_payments_total")
+    _await(ST.stream_member_payments_total(spark, table_path_of(root, "member_logs"), f"{out}/changelog", chk))
+    return ST.payments_total_result(spark, f"{out}/changelog")
+
+
+def stream_registrations_per_day(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "registrations_per_day")
+    _await(ST.stream_registrations_per_day(
+        spark, table_path_of(root, "member_logs"), f"{out}/changelog", f"{out}/closed", chk
+    ))
+    return ST.registrations_result(spark, f"{out}/changelog")
+
+
+def stream_paper_live_stats(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "paper_live_stats")
+    _await(ST.stream_paper_live_stats(spark, table_path_of(root, "answer_log"), f"{out}/changelog", chk))
+    return ST.paper_live_stats_result(spark, f"{out}/changelog")
+
+
+def stream_bad_line_monitor(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "bad_line_monitor")
+    sources = {t: table_path_of(root, t) for t in ST.FACT_TABLES}
+    _await(ST.stream_bad_line_monitor(spark, sources, f"{out}/changelog", f"{out}/alerts", chk))
+    return ST.bad_line_monitor_result(spark, f"{out}/changelog")
