@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campuslake.plans import analytics as AN
 from campuslake.plans import members as M
 from campuslake.plans import pipelines as P
 from campuslake.plans import quality as QL
@@ -478,3 +479,25 @@ def stream_bad_line_monitor(spark: SparkSession, root: str) -> DataFrame:
     sources = {t: table_path_of(root, t) for t in ST.FACT_TABLES}
     _await(ST.stream_bad_line_monitor(spark, sources, f"{out}/changelog", f"{out}/alerts", chk))
     return ST.bad_line_monitor_result(spark, f"{out}/changelog")
+
+
+# -------------------------------------------------------------- analytics
+
+
+def _with_checkpoints(spark: SparkSession, root: str) -> None:
+    """Use the cluster's checkpoint folder; only when none is set, one below the output root."""
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(f"{output_root(spark, root)}/_checkpoints")
+
+
+def question_difficulty_irt(spark: SparkSession, root: str) -> DataFrame:
+    _with_checkpoints(spark, root)
+    return AN.question_difficulty_irt(_answers(spark, root))
+
+
+def answer_correct_model(spark: SparkSession, root: str) -> DataFrame:
+    return AN.answer_correct_model(_answers(spark, root))
+
+
+def member_spend_segments(spark: SparkSession, root: str) -> DataFrame:
+    return AN.member_spend_segments(_src(spark, root))
