@@ -576,6 +576,16 @@ STREAM_BAD_LINE_MONITOR = "\nUNION ALL ".join(
 )
 
 
+STREAM_SALES_DETAIL = f"""{_with_landed('c', 'dwd_course_shopping_cart')},
+{_with_landed('p', 'dwd_course_pay')[5:]},
+s AS ({detail_sql('dwd_sale_course')})
+SELECT {_DETAIL_COLUMNS}
+FROM c LEFT JOIN s ON c.courseid = s.courseid AND c.dt = s.dt AND c.dn = s.dn
+LEFT JOIN p ON c.orderid = p.orderid AND c.dt = p.dt AND c.dn = p.dn
+  AND date_diff('day', TRY_STRPTIME(c.dt, '%Y%m%d'), TRY_STRPTIME(c.landed, '%Y%m%d')) <= 3
+  AND date_diff('day', TRY_STRPTIME(p.dt, '%Y%m%d'), TRY_STRPTIME(p.landed, '%Y%m%d')) <= 3"""
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -624,4 +634,5 @@ def expected_sql() -> dict[str, str]:
     out["stream_registrations_per_day"] = STREAM_REGISTRATIONS_PER_DAY
     out["stream_paper_live_stats"] = STREAM_PAPER_LIVE_STATS
     out["stream_bad_line_monitor"] = STREAM_BAD_LINE_MONITOR
+    out["stream_sales_detail"] = STREAM_SALES_DETAIL
     return out

@@ -501,3 +501,16 @@ def answer_correct_model(spark: SparkSession, root: str) -> DataFrame:
 
 def member_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     return AN.member_spend_segments(_src(spark, root))
+
+
+def stream_sales_detail(spark: SparkSession, root: str) -> DataFrame:
+    out, chk = _stream_paths(spark, root, "sales_detail")
+    courses = ingest(spark, root, "dwd_sale_course")
+    carts, pays = table_path_of(root, "cart_log"), table_path_of(root, "course_pay_log")
+    query = ST.stream_sales_detail(spark, carts, pays, courses, f"{out}/table", chk)
+    query.awaitTermination()
+    ST.record_watermark(spark, query, f"{out}/watermark")
+    return ST.sales_detail_result(
+        spark, f"{out}/table", f"{out}/watermark", read_raw(spark, root, "cart_log"),
+        read_raw(spark, root, "course_pay_log"), courses,
+    )
