@@ -41,4 +41,5 @@ def salted_left_join(
     """
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)).cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(salted_dim, [*keys, "_salt"], "left").drop("_salt")
+    # Salting is a shuffle-join strategy: keep it one even when the dimension is small.
+    return salted_fact.join(salted_dim.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
