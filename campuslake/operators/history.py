@@ -7,8 +7,11 @@ amount (total minus the previous total), replaces or adds the day being
 merged, and recomputes totals and end dates, so replaying a day or loading
 days out of order gives the same history as loading them in order.
 
-Everything runs as window functions partitioned by the key: one shuffle of
-history plus increment, with no per-key Python.
+Everything runs as window functions partitioned by the key, with no per-key
+Python.  When the day's keys are few enough to broadcast, the history rows
+of all other keys pass straight through without a shuffle and only the
+touched keys are regrouped; otherwise history and increment are merged in
+one shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import OPEN_END
+from campuslake.operators.joins import fits
 
 TOTAL = "decimal(20,4)"
 HISTORY_COLUMNS = ["uid", "paymoney", "vip_level", "start_time", "end_time", "dn"]
@@ -27,7 +31,40 @@ def stored_total(text: Column) -> Column:
     return text.cast("string").try_cast(TOTAL)
 
 
-def merge_history(history: DataFrame, increment: DataFrame, keys: tuple[str, ...] = ("uid", "dn")) -> DataFrame:
+def merge_history(
+    history: DataFrame,
+    increment: DataFrame,
+    keys: tuple[str, ...] = ("uid", "dn"),
+    max_broadcast_keys: int = 5_000_000,
+) -> DataFrame:
+    """Merge one day's increment into a stored history (see :func:`merge_all`).
+
+    When the day's keys fit ``max_broadcast_keys`` rows they are broadcast:
+    history rows of other keys then stream to the output without any
+    shuffle, and only the touched keys' versions are regrouped.  Beyond the
+    bound the whole history is merged in one shuffle.
+    """
+    k = list(keys)
+    touched_keys = increment.select(*k).distinct()
+    if not fits(touched_keys, max_broadcast_keys):
+        return merge_all(history, increment, keys)
+    on = [history[c].eqNullSafe(F.col(f"_t_{c}")) for c in k]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    marks = F.broadcast(touched_keys.select(*[F.col(c).alias(f"_t_{c}") for c in k]))
+    untouched = history.join(marks, cond, "left_anti").select(
+        *k, _stored_paymoney(F.col("paymoney")), "vip_level", "start_time", F.col("end_time").cast("string").alias("end_time")
+    ).select(*HISTORY_COLUMNS)
+    touched = history.join(marks, cond, "left_semi")
+    return untouched.unionByName(merge_all(touched, increment, keys))
+
+
+def _stored_paymoney(text: Column) -> Column:
+    return stored_total(text).cast(TOTAL).alias("paymoney")
+
+
+def merge_all(history: DataFrame, increment: DataFrame, keys: tuple[str, ...] = ("uid", "dn")) -> DataFrame:
     """Merge one day's increment into a stored history.
 
     ``history`` has the history columns with ``paymoney`` as stored (text or

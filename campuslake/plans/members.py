@@ -47,9 +47,15 @@ def _joined_members(src: DetailSource, day: str) -> DataFrame:
         F.col("delete").alias("site_delete"), F.col("createtime").alias("site_createtime"),
         F.col("creator").alias("site_creator"),
     )
-    p = src.table("dwd_pcentermempaymoney").select(
-        F.col("uid").alias("p_uid"), F.col("dn").alias("p_dn"), F.col("paymoney").alias("p_paymoney"),
-        F.col("vip_id").alias("p_vip_id"),
+    # Payments are summed per member, site and VIP id before joining: every
+    # joined row only needs the amount and the VIP id, so the sum over joined
+    # rows (repeats multiplied by registrations) is unchanged while the join
+    # sees one row per member and VIP id instead of one per payment.
+    p = (
+        src.table("dwd_pcentermempaymoney")
+        .where(F.col("uid").isNotNull() & F.col("dn").isNotNull())
+        .groupBy(F.col("uid").alias("p_uid"), F.col("dn").alias("p_dn"), F.col("vip_id").alias("p_vip_id"))
+        .agg(F.sum("paymoney").alias("p_paymoney"))
     )
     v = src.table("dwd_vip_level").select(
         F.col("vip_id").alias("v_vip_id"), F.col("dn").alias("v_dn"), "vip_level",
