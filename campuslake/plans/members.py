@@ -115,7 +115,7 @@ def member_wide_zero_filled(src: DetailSource, day: str) -> DataFrame:
     return _wide(src, day, zero_filled=True)
 
 
-def _increments(src: DetailSource, day: str | None) -> DataFrame:
+def payment_increments(src: DetailSource, day: str | None) -> DataFrame:
     """Per member, site (and day): amount paid (NULL counts 0) and highest VIP level as text."""
     p = src.table("dwd_pcentermempaymoney")
     if day is not None:
@@ -130,7 +130,7 @@ def _increments(src: DetailSource, day: str | None) -> DataFrame:
 
 def member_daily_payment(src: DetailSource, day: str) -> DataFrame:
     """The day's paid total and highest VIP level per member and site, as a history increment."""
-    inc = _increments(src, day)
+    inc = payment_increments(src, day)
     return inc.select(
         "uid",
         "paymoney",
@@ -148,7 +148,7 @@ def member_history(src: DetailSource, history: DataFrame, day: str) -> DataFrame
 
 def member_history_backfill(src: DetailSource) -> DataFrame:
     """The whole spending/VIP history rebuilt from every payment day, with no stored state."""
-    inc = _increments(src, None).where(F.col("dt").isNotNull())
+    inc = payment_increments(src, None).where(F.col("dt").isNotNull())
     inc = inc.withColumn("start_time", F.date_format(day_key(F.col("dt")), "yyyy-MM-dd"))
     return H.history_from_increments(inc.where(F.col("start_time").isNotNull()))
 

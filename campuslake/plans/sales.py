@@ -37,14 +37,14 @@ BUCKETS = 10
 BUCKETED_TABLES = {"dwd_course_pay": "dwd_course_pay_cluster", "dwd_course_shopping_cart": "dwd_course_shopping_cart_cluster"}
 
 
-def _carts(carts: DataFrame) -> DataFrame:
+def cart_columns(carts: DataFrame) -> DataFrame:
     return carts.select(
         "courseid", "orderid", F.col("discount").alias("cart_discount"), "sellmoney",
         F.col("createtime").alias("cart_createtime"), "dt", "dn",
     )
 
 
-def _courses(courses: DataFrame) -> DataFrame:
+def course_columns(courses: DataFrame) -> DataFrame:
     return courses.select(
         F.col("courseid").alias("c_courseid"), F.col("dt").alias("c_dt"), F.col("dn").alias("c_dn"),
         "coursename", "status", "pointlistid", "majorid", "chapterid", "chaptername", "edusubjectid",
@@ -52,18 +52,18 @@ def _courses(courses: DataFrame) -> DataFrame:
     )
 
 
-def _payments(pays: DataFrame) -> DataFrame:
+def payment_columns(pays: DataFrame) -> DataFrame:
     return pays.select(
         F.col("orderid").alias("p_orderid"), F.col("dt").alias("p_dt"), F.col("dn").alias("p_dn"),
         F.col("discount").alias("pay_discount"), "paymoney", F.col("createtime").alias("pay_createtime"),
     )
 
 
-def _course_key():
+def course_key():
     return (F.col("courseid") == F.col("c_courseid")) & (F.col("dt") == F.col("c_dt")) & (F.col("dn") == F.col("c_dn"))
 
 
-def _pay_key():
+def pay_key():
     return (F.col("orderid") == F.col("p_orderid")) & (F.col("dt") == F.col("p_dt")) & (F.col("dn") == F.col("p_dn"))
 
 
@@ -72,17 +72,17 @@ def _inputs(src: DetailSource, day: str | None):
         df = src.table(name)
         return df if day is None else df.where(F.col("dt") == day)
 
-    return _carts(pick("dwd_course_shopping_cart")), _courses(pick("dwd_sale_course")), _payments(pick("dwd_course_pay"))
+    return cart_columns(pick("dwd_course_shopping_cart")), course_columns(pick("dwd_sale_course")), payment_columns(pick("dwd_course_pay"))
 
 
 def _with_payment(carts_with_course: DataFrame, pays: DataFrame) -> DataFrame:
-    return carts_with_course.join(pays, _pay_key(), "left").select(*DETAIL_COLUMNS)
+    return carts_with_course.join(pays, pay_key(), "left").select(*DETAIL_COLUMNS)
 
 
 def sales_detail(src: DetailSource, day: str | None) -> DataFrame:
     """Every cart line of ``day`` (all days when None) with its course and same-day payment."""
     carts, courses, pays = _inputs(src, day)
-    return _with_payment(carts.join(courses.hint("merge"), _course_key(), "left"), pays)
+    return _with_payment(carts.join(courses.hint("merge"), course_key(), "left"), pays)
 
 
 def _salted_course_join(carts: DataFrame, courses: DataFrame, salts: int) -> DataFrame:
@@ -98,7 +98,7 @@ def sales_detail_salted(src: DetailSource, day: str | None, salts: int = 100) ->
 
 def _broadcast_course_join(carts: DataFrame, courses: DataFrame, max_rows: int) -> DataFrame:
     if fits(courses, max_rows):
-        return carts.join(F.broadcast(courses), _course_key(), "left")
+        return carts.join(F.broadcast(courses), course_key(), "left")
     return _salted_course_join(carts, courses, 100)
 
 
@@ -163,8 +163,8 @@ def sales_detail_bucketed(
     if day is not None:
         carts, pays, courses = (df.where(F.col("dt") == day) for df in (carts, pays, courses))
     # A sort-merge join over matching buckets: neither side is exchanged.
-    joined = _carts(carts).join(_payments(pays).hint("merge"), _pay_key(), "left")
-    return _broadcast_course_join(joined, _courses(courses), max_rows).select(*DETAIL_COLUMNS)
+    joined = cart_columns(carts).join(payment_columns(pays).hint("merge"), pay_key(), "left")
+    return _broadcast_course_join(joined, course_columns(courses), max_rows).select(*DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -187,8 +187,8 @@ def course_daily_sales(detail: DataFrame) -> DataFrame:
 def unpaid_orders(src: DetailSource) -> DataFrame:
     """Orders with cart lines on a day and site but no payment on that day and site."""
     carts = src.table("dwd_course_shopping_cart").where(F.col("orderid").isNotNull())
-    pays = _payments(src.table("dwd_course_pay"))
-    unpaid = carts.join(pays, _pay_key(), "left_anti")
+    pays = payment_columns(src.table("dwd_course_pay"))
+    unpaid = carts.join(pays, pay_key(), "left_anti")
     return unpaid.groupBy("orderid", "dt", "dn").agg(
         F.count(F.lit(1)).alias("cart_lines"), F.sum("sellmoney").cast("decimal(20,4)").alias("sellmoney")
     )

@@ -67,7 +67,7 @@ def test_daily_merges_in_any_order_equal_backfill(spark, small_root):
     for d in days:
         hist = M.member_history(src, hist, d)
         hist = hist.checkpoint(eager=True)
-    inc = M._increments(src, None).where("dt in ('20260601','20260602','20260603')")
+    inc = M.payment_increments(src, None).where("dt in ('20260601','20260602','20260603')")
     from pyspark.sql import functions as F
 
     from campuslake.functions.columns import day_key
