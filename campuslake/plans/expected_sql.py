@@ -586,6 +586,35 @@ LEFT JOIN p ON c.orderid = p.orderid AND c.dt = p.dt AND c.dn = p.dn
   AND date_diff('day', TRY_STRPTIME(p.dt, '%Y%m%d'), TRY_STRPTIME(p.landed, '%Y%m%d')) <= 3"""
 
 
+def course_conversion() -> str:
+    return f"""WITH d AS ({sales_detail(None)}),
+k AS (SELECT courseid, dt, dn, count(*) AS cart_lines, count(DISTINCT orderid) AS orders,
+        count(DISTINCT orderid) FILTER (WHERE paymoney IS NOT NULL) AS paid_orders FROM d GROUP BY courseid, dt, dn),
+t AS (SELECT dt, dn, count(*) AS day_lines FROM d GROUP BY dt, dn)
+SELECT k.courseid, k.dt, k.dn, k.orders, k.paid_orders,
+  CASE WHEN k.orders > 0 THEN {_half_up("k.paid_orders", "k.orders", 4).replace("DECIMAL(6,4)", "DECIMAL(5,4)")} END
+    AS conversion,
+  k.cart_lines >= 0.05 * t.day_lines AS hot
+FROM k JOIN t ON k.dt IS NOT DISTINCT FROM t.dt AND k.dn IS NOT DISTINCT FROM t.dn"""
+
+
+MEMBER_RETENTION = f"""{_with(p='dwd_pcentermempaymoney')},
+q AS (SELECT uid, dn, TRY_STRPTIME(dt, '%Y%m%d')::DATE AS day FROM p WHERE uid IS NOT NULL),
+v AS (SELECT * FROM q WHERE day IS NOT NULL),
+f AS (SELECT uid, dn, min(day) AS first_day FROM v GROUP BY uid, dn),
+g AS (
+  SELECT f.uid, f.dn, f.first_day,
+    max(CASE WHEN date_diff('day', f.first_day, v.day) BETWEEN 1 AND 7 THEN 1 ELSE 0 END) AS in_7,
+    max(CASE WHEN date_diff('day', f.first_day, v.day) BETWEEN 1 AND 30 THEN 1 ELSE 0 END) AS in_30
+  FROM f LEFT JOIN v ON f.uid = v.uid AND f.dn = v.dn GROUP BY f.uid, f.dn, f.first_day
+)
+SELECT dn, strftime(first_day, '%Y%m%d') AS first_pay_dt, count(*) AS members, sum(in_7) AS repaid_7d,
+  sum(in_30) AS repaid_30d,
+  {_half_up("sum(in_7)", "count(*)", 4).replace("DECIMAL(6,4)", "DECIMAL(5,4)")} AS rate_7d,
+  {_half_up("sum(in_30)", "count(*)", 4).replace("DECIMAL(6,4)", "DECIMAL(5,4)")} AS rate_30d
+FROM g GROUP BY dn, first_day"""
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -635,4 +664,6 @@ def expected_sql() -> dict[str, str]:
     out["stream_paper_live_stats"] = STREAM_PAPER_LIVE_STATS
     out["stream_bad_line_monitor"] = STREAM_BAD_LINE_MONITOR
     out["stream_sales_detail"] = STREAM_SALES_DETAIL
+    out["course_conversion"] = course_conversion()
+    out["member_retention"] = MEMBER_RETENTION
     return out

@@ -251,3 +251,31 @@ def approx_distinct_payers(src: DetailSource, relative_error: float = 0.01) -> D
     return p.groupBy("dt", "dn").agg(
         F.approx_count_distinct("uid", relative_error).cast("double").alias("payers")
     )
+
+
+def member_retention(src: DetailSource) -> DataFrame:
+    """Members grouped by their first payment day: how many pay again within 7 and 30 days."""
+    from campuslake.functions.columns import ratio_half_up
+
+    pays = src.table("dwd_pcentermempaymoney").where(F.col("uid").isNotNull()).select(
+        "uid", "dn", day_key(F.col("dt")).alias("day")
+    ).where(F.col("day").isNotNull())
+    first = pays.groupBy("uid", "dn").agg(F.min("day").alias("first_day"))
+    later = pays.select(F.col("uid").alias("l_uid"), F.col("dn").alias("l_dn"), F.col("day").alias("l_day"))
+    gap = F.datediff(F.col("l_day"), F.col("first_day"))
+    flags = (
+        first.join(later, (F.col("uid") == F.col("l_uid")) & (F.col("dn") == F.col("l_dn")), "left")
+        .groupBy("uid", "dn", "first_day")
+        .agg(
+            F.max(F.when((gap >= 1) & (gap <= 7), 1).otherwise(0)).alias("in_7"),
+            F.max(F.when((gap >= 1) & (gap <= 30), 1).otherwise(0)).alias("in_30"),
+        )
+    )
+    cohorts = flags.groupBy("dn", F.date_format("first_day", "yyyyMMdd").alias("first_pay_dt")).agg(
+        F.count(F.lit(1)).alias("members"), F.sum("in_7").alias("repaid_7d"), F.sum("in_30").alias("repaid_30d")
+    )
+    return cohorts.select(
+        "dn", "first_pay_dt", "members", "repaid_7d", "repaid_30d",
+        ratio_half_up(F.col("repaid_7d"), F.col("members"), 4, 5).alias("rate_7d"),
+        ratio_half_up(F.col("repaid_30d"), F.col("members"), 4, 5).alias("rate_30d"),
+    )

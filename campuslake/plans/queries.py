@@ -514,3 +514,11 @@ def stream_sales_detail(spark: SparkSession, root: str) -> DataFrame:
         spark, f"{out}/table", f"{out}/watermark", read_raw(spark, root, "cart_log"),
         read_raw(spark, root, "course_pay_log"), courses,
     )
+
+
+def course_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return SL.course_conversion(SL.sales_detail(_src(spark, root), None))
+
+
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    return M.member_retention(_src(spark, root))

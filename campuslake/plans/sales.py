@@ -235,3 +235,24 @@ def approx_hot_courses(src: DetailSource, support: float = 0.05, error: float =
     return counts.where(F.col("cart_lines") > threshold).select(
         "courseid", "dt", "dn", F.col("cart_lines").cast("double").alias("est_lines")
     )
+
+
+def course_conversion(detail: DataFrame, hot_share: float = 0.05) -> DataFrame:
+    """Per course, day and site: cart orders, paid orders, their ratio, and whether the course is hot.
+
+    ``conversion`` is paid orders / orders rounded half-up to four places;
+    ``hot`` marks courses holding at least ``hot_share`` of the day's cart
+    lines on the site (the keys that salting or skew splitting must absorb).
+    """
+    from campuslake.functions.columns import ratio_half_up
+
+    per_course = course_daily_sales(detail)
+    per_day = detail.groupBy(F.col("dt").alias("d_dt"), F.col("dn").alias("d_dn")).agg(
+        F.count(F.lit(1)).alias("day_lines")
+    )
+    key = F.col("dt").eqNullSafe(F.col("d_dt")) & F.col("dn").eqNullSafe(F.col("d_dn"))
+    return per_course.join(per_day, key, "inner").select(
+        "courseid", "dt", "dn", "orders", "paid_orders",
+        ratio_half_up(F.col("paid_orders"), F.col("orders"), 4, 5).alias("conversion"),
+        (F.col("cart_lines") >= F.lit(hot_share) * F.col("day_lines")).alias("hot"),
+    )

@@ -87,7 +87,7 @@ def test_top3_keeps_large_totals(spark, small_root):
     ["member_wide", "member_wide_zero_filled", "member_daily_payment", "member_history_backfill",
      "member_history_asof", "vip_level_changes", "members_by_reg_url", "members_by_site", "members_by_reg_source",
      "members_by_ad", "members_by_level", "members_by_vip_level", "top3_paying_members", "site_daily_kpis",
-     "member_payment_cohorts"],
+     "member_payment_cohorts", "member_retention"],
 )
 def test_member_jobs_match_duckdb(spark, small_root, name):
     sql = X.expected_sql()[name]

@@ -38,7 +38,7 @@ def test_bucketed_join_needs_no_shuffle_of_carts_or_payments(spark, small_root):
 @pytest.mark.parametrize(
     "name",
     ["sales_detail", "sales_detail_salted", "sales_detail_broadcast", "course_daily_sales", "unpaid_orders",
-     "orphan_payments", "hot_course_detection"],
+     "orphan_payments", "hot_course_detection", "course_conversion"],
 )
 def test_sales_jobs_match_duckdb(spark, small_root, name):
     missing, extra, _, _ = bag_diff(getattr(Q, name)(spark, small_root), duckdb_for(small_root), X.expected_sql()[name])
