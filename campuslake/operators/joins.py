@@ -21,11 +21,26 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_all(frames: list[DataFrame], max_rows: int) -> list[bool]:
+    """:func:`fits` for several DataFrames at once, in a single job."""
+    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, f in enumerate(frames)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_i"]: r["n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def bounded_broadcast_all(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several DataFrames, checking all bounds in one job."""
+    return [F.broadcast(f) if ok else f for f, ok in zip(frames, fits_all(frames, max_rows))]
+
+
 def salted_left_join(
     fact: DataFrame,
     dim: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import mean_half_up, ratio_half_up, score_band
-from campuslake.operators.joins import bounded_broadcast
+from campuslake.operators.joins import bounded_broadcast_all
 from campuslake.operators.ranking import dense_top_rows
 from campuslake.operators.rates import two_way_rate
 from campuslake.sources.catalog import DetailSource
@@ -253,8 +253,8 @@ def user_paper_detail(src: DetailSource, day: str, max_dimension_rows: int = 1_0
 
     # The day's dimensions are shipped to every task when their size is
     # within the bound, so the answers are joined where they are read.
-    course, chap, major, paper, question = (
-        bounded_broadcast(d, max_dimension_rows) for d in (course, chap, major, paper, question)
+    course, chap, major, paper, question = bounded_broadcast_all(
+        [course, chap, major, paper, question], max_dimension_rows
     )
     wide = (
         ans.join(course, key("sitecourseid", "j3_sitecourseid", "j3_dn"), "inner")
