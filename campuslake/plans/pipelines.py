@@ -293,7 +293,7 @@ def warehouse_daily_run(
         "sales_detail_load": lambda: sales_detail_load(spark, landed_root, out_root, codec),
         "member_model_build": lambda: member_model_build(spark, landed_root, out_root, day, codec),
         "quiz_model_build": lambda: quiz_model_build(spark, out_root, day, codec),
-        "sales_detail": lambda: sales_detail_build(spark, out_root, day, "plain", codec=codec),
+        "sales_detail": lambda: sales_detail_build(spark, out_root, day, "broadcast", codec=codec),
         "member_report_build": lambda: member_report_build(spark, out_root, day, codec),
         "quiz_report_build": lambda: quiz_report_build(spark, out_root, day),
     }

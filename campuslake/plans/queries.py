@@ -348,9 +348,15 @@ def sales_detail_broadcast(spark: SparkSession, root: str, day: str = DEFAULT_DA
     return SL.sales_detail_broadcast(_src(spark, root), day)
 
 
-def sales_detail_bucketed(spark: SparkSession, root: str, day: str = DEFAULT_DAY, database: str = "campuslake") -> DataFrame:
+def catalog_database(spark: SparkSession, root: str) -> str:
+    """Catalog database holding the bucketed copies derived from ``root``."""
+    return output_root(spark, root).rsplit("/", 1)[-1]
+
+
+def sales_detail_bucketed(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Loads the bucketed copies when they are missing, then joins them without a shuffle."""
     out = output_root(spark, root)
+    database = catalog_database(spark, root)
     present = all(
         spark.catalog.tableExists(SL.bucketed_table_name(database, base)) for base in SL.BUCKETED_TABLES
     )
@@ -397,7 +403,7 @@ def sales_detail_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_bucketed_load(spark: SparkSession, root: str) -> DataFrame:
-    return P.sales_bucketed_load(spark, root, output_root(spark, root))
+    return P.sales_bucketed_load(spark, root, output_root(spark, root), catalog_database(spark, root))
 
 
 def member_model_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
