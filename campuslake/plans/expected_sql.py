@@ -615,6 +615,135 @@ SELECT dn, strftime(first_day, '%Y%m%d') AS first_pay_dt, count(*) AS members, s
 FROM g GROUP BY dn, first_day"""
 
 
+# ---------------------------------------------------------------- history
+
+
+def member_history(day: str = DEFAULT_DAY) -> str:
+    """The stored history with the day's increment merged in."""
+    date = f"{day[:4]}-{day[4:6]}-{day[6:]}"
+    return f"""{_increments(f"p.dt = '{day}'")},
+i AS (SELECT uid, dn, paymoney AS amount, vip_level, '{date}' AS start_time FROM inc),
+z AS (SELECT uid, dn, start_time, end_time, vip_level, TRY_CAST(paymoney AS DECIMAL(20,4)) AS stored FROM member_zipper),
+keyed AS (
+  SELECT z.*, EXISTS (SELECT 1 FROM i WHERE i.uid IS NOT DISTINCT FROM z.uid AND i.dn IS NOT DISTINCT FROM z.dn)
+    AS touched
+  FROM z
+),
+amounts AS (
+  SELECT uid, dn, start_time, vip_level,
+    coalesce(stored, 0) - coalesce(lag(coalesce(stored, 0)) OVER (
+      PARTITION BY uid, dn ORDER BY start_time, end_time, coalesce(stored, 0)), 0) AS amount
+  FROM keyed WHERE touched
+),
+versions AS (
+  SELECT uid, dn, start_time, vip_level, amount FROM amounts WHERE start_time <> '{date}'
+  UNION ALL SELECT uid, dn, start_time, vip_level, amount FROM i
+),
+merged AS (
+  SELECT uid, dn, start_time, max(vip_level) AS vip_level, sum(amount) AS amount
+  FROM versions GROUP BY uid, dn, start_time
+)
+SELECT uid,
+  CAST(sum(amount) OVER (PARTITION BY uid, dn ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS DECIMAL(20,4)) AS paymoney,
+  vip_level, start_time,
+  coalesce(lead(start_time) OVER (PARTITION BY uid, dn ORDER BY start_time), '9999-12-31') AS end_time, dn
+FROM merged
+UNION ALL
+SELECT uid, stored AS paymoney, vip_level, start_time, end_time, dn FROM keyed WHERE NOT touched"""
+
+
+# ------------------------------------------------------ job summaries
+
+
+def _count(table: str, sql: str, has_dt: bool = True) -> str:
+    dt = "dt" if has_dt else "CAST(NULL AS VARCHAR)"
+    return (
+        f'SELECT \'{table}\' AS "table", {dt} AS dt, dn, count(*) AS num_rows FROM ({sql}) '
+        f"GROUP BY {'dt, ' if has_dt else ''}dn"
+    )
+
+
+def _detail_counts(tables: list[str]) -> list[str]:
+    return [_count(t, detail_sql(t), "dt" in [c.name for c in S.SPECS[t].columns]) for t in tables]
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(f"({p})" for p in parts)
+
+
+_COUNT_REPORTS = [
+    ("ads_register_appregurlnum", "appregurl"),
+    ("ads_register_sitenamenum", "sitename"),
+    ("ads_register_regsourcenamenum", "regsourcename"),
+    ("ads_register_adnamenum", "adname"),
+    ("ads_register_memberlevelnum", "memberlevel"),
+    ("ads_register_viplevelnum", "vip_level"),
+]
+
+
+def _member_model(day: str) -> list[str]:
+    return [_count("dws_member", member_wide(day)), _count("dws_member_zipper", member_history(day), has_dt=False)]
+
+
+def _member_reports(day: str) -> list[str]:
+    parts = [_count(t, members_by(c, day)) for t, c in _COUNT_REPORTS]
+    return parts + [_count("ads_register_top3memberpay", top3_paying_members(day))]
+
+
+def _quiz_model(day: str) -> list[str]:
+    dims = [("dws_qz_chapter", "dim_chapter"), ("dws_qz_course", "dim_course"), ("dws_qz_major", "dim_major"),
+            ("dws_qz_paper", "dim_paper"), ("dws_qz_question", "dim_question")]
+    parts = [_count(t, dim(d, day)) for t, d in dims]
+    return parts + [_count("dws_user_paper_detail", f"{_dims(day)}\nSELECT * FROM detail")]
+
+
+def _quiz_reports(day: str) -> list[str]:
+    return [
+        _count("ads_paper_avgtimeandscore", paper_avg_score_time(day)),
+        _count("ads_paper_maxdetail", paper_score_range(day)),
+        _count("ads_top3_userdetail", paper_top3_users(day)),
+        _count("ads_low3_userdetail", paper_bottom3_users(day)),
+        _count("ads_paper_scoresegment_user", paper_band_users(day)),
+        _count("ads_user_paper_detail", paper_pass_rate(day)),
+        _count("ads_user_question_detail", question_error_rate(day)),
+    ]
+
+
+_MEMBER_TABLES = ["dwd_base_website", "dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_pcentermempaymoney",
+                  "dwd_vip_level"]
+_QUIZ_TABLES = [t for t in S.SPECS if t.startswith("dwd_qz_")]
+_SALES_TABLES = ["dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart"]
+
+
+def job_summaries(day: str = DEFAULT_DAY) -> dict[str, str]:
+    """Summary rows (table, dt, dn, num_rows) of the load, model and report jobs."""
+    bucketed = [
+        _count("dwd_sale_course", detail_sql("dwd_sale_course")),
+        _count("dwd_course_pay_cluster", detail_sql("dwd_course_pay")),
+        _count("dwd_course_shopping_cart_cluster", detail_sql("dwd_course_shopping_cart")),
+    ]
+    daily = (
+        _detail_counts(_MEMBER_TABLES + _QUIZ_TABLES + _SALES_TABLES)
+        + _member_model(day)
+        + _quiz_model(day)
+        + [_count("dws_salecourse_detail", sales_detail(day))]
+        + _member_reports(day)
+        + _quiz_reports(day)
+    )
+    return {
+        "member_detail_load": _union(_detail_counts(_MEMBER_TABLES)),
+        "quiz_detail_load": _union(_detail_counts(_QUIZ_TABLES)),
+        "sales_detail_load": _union(_detail_counts(_SALES_TABLES)),
+        "sales_bucketed_load": _union(bucketed),
+        "member_model_build": _union(_member_model(day)),
+        "member_report_build": _union(_member_reports(day)),
+        "quiz_model_build": _union(_quiz_model(day)),
+        "quiz_report_build": _union(_quiz_reports(day)),
+        "warehouse_daily_run": _union(daily),
+    }
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -666,4 +795,6 @@ def expected_sql() -> dict[str, str]:
     out["stream_sales_detail"] = STREAM_SALES_DETAIL
     out["course_conversion"] = course_conversion()
     out["member_retention"] = MEMBER_RETENTION
+    out["member_history"] = member_history()
+    out.update(job_summaries())
     return out
