@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campuslake import __version__
 from campuslake.plans import analytics as AN
 from campuslake.plans import members as M
 from campuslake.plans import pipelines as P
@@ -34,13 +35,16 @@ DEFAULT_AS_OF = "2026-05-31"
 
 
 def output_root(spark: SparkSession, landed_root: str) -> str:
-    """Warehouse folder for tables derived from ``landed_root``.
+    """Warehouse folder for tables derived from ``landed_root`` by this library version.
 
     Taken from the session setting ``spark.campuslake.output`` when present,
     else from the session's SQL warehouse folder.
     """
     base = spark.conf.get("spark.campuslake.output", None) or warehouse_dir(spark)
-    tag = hashlib.sha1(landed_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    # Named after the input and the library version, so tables written by an
+    # older version are never mistaken for finished steps of this one.
+    key = f"{landed_root.rstrip('/')}|{__version__}"
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/campuslake_{tag}"
 
 
