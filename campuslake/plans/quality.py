@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import day_key
+from campuslake.operators.joins import bounded_broadcast
 from campuslake.sources.raw import is_object, parse_lines, read_raw, with_object_flag
 from campuslake.sources.specs import LINE_TABLES, RAW_SCHEMAS
 from campuslake.sources.tables import union_all
@@ -61,8 +62,26 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines delivered more than once within a table and log (landing day ignored)."""
+def duplicate_lines(spark: SparkSession, root: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Lines delivered more than once within a table and log (landing day ignored).
+
+    Only 32-byte SHA-256 digests are shuffled to find repeated lines; the
+    text is then fetched and recounted for lines whose digest repeats, so
+    the result is exact even if two different lines shared a digest.
+    """
     frames = [_labelled(spark, root, t).drop("landed") for t in LINE_TABLES]
-    counted = union_all(frames).groupBy("source_table", "log", "line").agg(F.count(F.lit(1)).alias("copies"))
+    lines = union_all(frames).withColumn("digest", F.unhex(F.sha2(F.col("line"), 256)))
+    repeated = (
+        lines.groupBy("source_table", "log", "digest")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(F.col("source_table").alias("r_table"), F.col("log").alias("r_log"), F.col("digest").alias("r_digest"))
+    )
+    key = (
+        (F.col("source_table") == F.col("r_table"))
+        & F.col("log").eqNullSafe(F.col("r_log"))
+        & (F.col("digest") == F.col("r_digest"))
+    )
+    candidates = lines.join(bounded_broadcast(repeated, max_broadcast_rows), key, "left_semi")
+    counted = candidates.groupBy("source_table", "log", "line").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
