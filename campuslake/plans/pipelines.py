@@ -157,11 +157,16 @@ def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str =
     """Write the day's five quiz dimensions and the answer detail wide table (fan-out kept)."""
     src = Warehouse(spark, out_root)
     schemas = {}
+    stored = {}
     for name, (build, _cols) in quiz_dimension_tables().items():
         df = build(src, day)
         schemas[name] = df.schema
         write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec)
-    detail = Q.user_paper_detail(src, day)
+        # The answer detail joins the dimension as stored for the day.
+        stored[name.replace("dws_qz_", "")] = (
+            read_table(spark, out_root, name, df.schema).where(F.col("dt") == day).select(*df.columns)
+        )
+    detail = Q.user_paper_detail(src, day, dims=stored)
     schemas["dws_user_paper_detail"] = detail.schema
     write_table(detail, out_root, "dws_user_paper_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
     return union_all([partition_summary(spark, out_root, n, s, day) for n, s in schemas.items()])

@@ -195,38 +195,50 @@ USER_PAPER_DETAIL_COLUMNS = [
 ]
 
 
-def user_paper_detail(src: DetailSource, day: str, max_dimension_rows: int = 1_000_000) -> DataFrame:
+def user_paper_detail(
+    src: DetailSource,
+    day: str,
+    max_dimension_rows: int = 1_000_000,
+    dims: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Each answer of ``day`` joined with its five dimensions (119 columns).
 
     Every match multiplies: an answer whose chapter has three point
     questions and whose course has two subjects gives six rows.  Answers
-    lacking any dimension are dropped.
+    lacking any dimension are dropped.  ``dims`` may hold already built
+    dimensions of the day (keys ``chapter``, ``course``, ``major``,
+    ``paper``, ``question``); missing ones are built from ``src``.
     """
+    dims = dims or {}
+
+    def dim(name: str, build) -> DataFrame:
+        return dims[name] if name in dims else build(src, day)
+
     ans = _day(src, "dwd_qz_member_paper_question", day).select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         "lasttime", "opertype", "spendtime", "score", F.col("question_answer").alias("user_question_answer"),
         "dt", "dn",
     )
-    chap = dim_chapter(src, day).select(
+    chap = dim("chapter", dim_chapter).select(
         F.col("chapterid").alias("j2_chapterid"), F.col("dn").alias("j2_dn"), "chaptername", "chapternum",
         "chapterallnum", "outchapterid", "chapterlistname", "pointid", "questype", "pointyear", "chapter",
         "pointname", "excisenum", "pointdescribe", "pointlevel", "typelist", "point_score", "thought", "remid",
         "pointnamelist", "typelistids", "pointlist", "chapterlistid", "pointlistid",
     )
-    course = dim_course(src, day).select(
+    course = dim("course", dim_course).select(
         F.col("sitecourseid").alias("j3_sitecourseid"), F.col("dn").alias("j3_dn"), "courseid", "siteid",
         "sitecoursename", "coursechapter", F.col("sequence").alias("course_sequence"),
         F.col("status").alias("course_status"), F.col("sitecourse_creator").alias("course_creator"),
         F.col("sitecourse_createtime").alias("course_createtime"), "servertype", "helppaperstatus", "boardid",
         "showstatus", "coursename", "isadvc", "courseeduid", "edusubjectid",
     )
-    major = dim_major(src, day).select(
+    major = dim("major", dim_major).select(
         F.col("majorid").alias("j4_majorid"), F.col("dn").alias("j4_dn"), "businessid", "majorname",
         "shortname", F.col("status").alias("major_status"), F.col("sequence").alias("major_sequence"),
         "major_creator", "major_createtime", "businessname", "sitename", "domain", "multicastserver",
         "templateserver", "multicastgateway", "multicastport",
     )
-    paper = dim_paper(src, day).select(
+    paper = dim("paper", dim_paper).select(
         F.col("paperviewid").alias("j5_paperviewid"), F.col("dn").alias("j5_dn"), "paperid", "paperviewname",
         "paperparam", "openstatus", "explainurl", "iscontest", "contesttime", "conteststarttime",
         "contestendtime", "contesttimelimit", "dayiid", F.col("status").alias("paper_status"),
@@ -235,7 +247,7 @@ def user_paper_detail(src: DetailSource, day: str, max_dimension_rows: int = 1_0
         "centeryear", "centertype", "provideuser", "centerviewtype", F.col("stage").alias("paper_stage"),
         "papercatid", "paperyear", "suitnum", "papername", "totalscore",
     )
-    question = dim_question(src, day).select(
+    question = dim("question", dim_question).select(
         F.col("questionid").alias("j6_questionid"), F.col("dn").alias("j6_dn"),
         F.col("parentid").alias("question_parentid"), "questypeid", "quesviewtype",
         F.col("content").alias("question_content"), F.col("answer").alias("question_answer"),
