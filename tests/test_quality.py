@@ -6,7 +6,7 @@ from comparison import bag_diff, duckdb_for
 from campuslake.plans import expected_sql as X
 from campuslake.plans import queries as Q
 from campuslake.sources.raw import read_raw
-from campuslake.sources.specs import LINE_TABLES, SPECS
+from campuslake.sources.specs import LINE_TABLES
 
 
 @pytest.mark.parametrize("name", ["bad_line_quarantine", "late_arrival_report", "duplicate_line_report"])
