@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import OPEN_END, day_key, day_to_date_text
 from campuslake.operators import history as H
+from campuslake.operators.joins import DEFAULT_BROADCAST_ROWS, fits
 from campuslake.operators.ranking import top_rows
 from campuslake.sources.catalog import DetailSource
 
@@ -30,14 +31,24 @@ _MEMBER_PROFILE = [
 ]
 
 
-def _joined_members(src: DetailSource, day: str) -> DataFrame:
+def _joined_members(src: DetailSource, day: str, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The day's members left-joined to registrations, ads, websites, payments and VIP levels.
 
     Every join is also on ``dn``; NULL keys never match and repeated rows
     multiply.  Registrations and payments are taken over all days.
     """
     m = src.table("dwd_member").where(F.col("dt") == day).select(*_MEMBER_PROFILE)
-    r = src.table("dwd_member_regtype").select(
+    # Registrations and payments cover all days; only rows of the day's
+    # members can match, so both are cut to those keys before any shuffle
+    # (a map-side semi-join when the day's keys fit the broadcast bound).
+    keys = m.where(F.col("uid").isNotNull()).select(F.col("uid").alias("k_uid"), F.col("dn").alias("k_dn")).distinct()
+    if fits(keys, max_keys):
+        keys = F.broadcast(keys)
+
+    def of_day_members(df: DataFrame) -> DataFrame:
+        return df.join(keys, (F.col("uid") == F.col("k_uid")) & (F.col("dn") == F.col("k_dn")), "left_semi")
+
+    r = of_day_members(src.table("dwd_member_regtype")).select(
         F.col("uid").alias("r_uid"), F.col("dn").alias("r_dn"), "appkey", "appregurl", "bdp_uuid",
         F.col("createtime").alias("reg_createtime"), "isranreg", "regsource", "regsourcename", "websiteid",
     )
@@ -52,8 +63,7 @@ def _joined_members(src: DetailSource, day: str) -> DataFrame:
     # rows (repeats multiplied by registrations) is unchanged while the join
     # sees one row per member and VIP id instead of one per payment.
     p = (
-        src.table("dwd_pcentermempaymoney")
-        .where(F.col("uid").isNotNull() & F.col("dn").isNotNull())
+        of_day_members(src.table("dwd_pcentermempaymoney"))
         .groupBy(F.col("uid").alias("p_uid"), F.col("dn").alias("p_dn"), F.col("vip_id").alias("p_vip_id"))
         .agg(F.sum("paymoney").alias("p_paymoney"))
     )
