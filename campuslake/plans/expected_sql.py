@@ -343,6 +343,54 @@ detail AS (
 )"""
 
 
+# Source of each answer detail column: table alias and column there.
+_DETAIL_SOURCES = {
+    "an": "userid useranswer istrue lasttime opertype spendtime chapterid sitecourseid majorid paperviewid "
+          "questionid score dt dn",
+    "c2": "chaptername chapternum chapterallnum outchapterid chapterlistname pointid questype pointyear chapter "
+          "pointname excisenum pointdescribe pointlevel typelist point_score thought remid pointnamelist "
+          "typelistids pointlist chapterlistid pointlistid",
+    "c3": "courseid siteid sitecoursename coursechapter servertype helppaperstatus boardid showstatus coursename "
+          "isadvc courseeduid edusubjectid",
+    "c4": "businessid majorname shortname major_creator major_createtime businessname sitename domain "
+          "multicastserver templateserver multicastgateway multicastport",
+    "c5": "paperid paperviewname paperparam openstatus explainurl iscontest contesttime conteststarttime "
+          "contestendtime contesttimelimit dayiid paper_view_creator paper_view_createtime paperviewcatid "
+          "modifystatus description paperuse testreport centerid centername centeryear centertype provideuser "
+          "centerviewtype papercatid paperyear suitnum papername totalscore",
+    "c6": "questypeid quesviewtype splitscore lecture quesskill vdeoaddr",
+}
+_DETAIL_RENAMES = {
+    "course_sequence": "c3.sequence", "course_status": "c3.status", "course_creator": "c3.sitecourse_creator",
+    "course_createtime": "c3.sitecourse_createtime", "major_status": "c4.status", "major_sequence": "c4.sequence",
+    "paper_status": "c5.status", "paper_sequence": "c5.sequence", "paper_stage": "c5.stage",
+    "user_question_answer": "an.question_answer",
+}
+_QUESTION_PREFIXED = ["parentid", "content", "answer", "analysis", "limitminute", "creator", "createtime",
+                      "modifystatus", "attanswer", "questag", "vanalysisaddr", "difficulty", "description",
+                      "splitscoretype"]
+
+
+def user_paper_detail(day: str = DEFAULT_DAY) -> str:
+    from campuslake.plans.quizzes import USER_PAPER_DETAIL_COLUMNS
+
+    where = {c: f"{alias}.{c}" for alias, cols in _DETAIL_SOURCES.items() for c in cols.split()}
+    where.update(_DETAIL_RENAMES)
+    where.update({f"question_{c}": f"c6.{c}" for c in _QUESTION_PREFIXED})
+    cols = ",\n  ".join(f"{where[c]} AS {c}" for c in USER_PAPER_DETAIL_COLUMNS)
+    body = _dims(day)
+    return f"""{body}
+SELECT
+  {cols}
+FROM an
+JOIN dim_course c3 ON an.sitecourseid = c3.sitecourseid AND an.dn = c3.dn
+JOIN dim_chapter c2 ON an.chapterid = c2.chapterid AND an.dn = c2.dn
+JOIN dim_major c4 ON an.majorid = c4.majorid AND an.dn = c4.dn
+JOIN dim_paper c5 ON an.paperviewid = c5.paperviewid AND an.dn = c5.dn
+JOIN dim_question c6 ON an.questionid = c6.questionid AND an.dn = c6.dn
+WHERE an.dt = '{day}'"""
+
+
 def dim(name: str, day: str = DEFAULT_DAY) -> str:
     return f"{_dims(day)}\nSELECT * FROM {name}"
 
@@ -796,5 +844,6 @@ def expected_sql() -> dict[str, str]:
     out["course_conversion"] = course_conversion()
     out["member_retention"] = MEMBER_RETENTION
     out["member_history"] = member_history()
+    out["user_paper_detail"] = user_paper_detail()
     out.update(job_summaries())
     return out

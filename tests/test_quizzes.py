@@ -62,7 +62,7 @@ def test_detail_has_119_columns(spark, small_root):
     ["dim_chapter", "dim_course", "dim_major", "dim_paper", "dim_question", "paper_avg_score_time",
      "paper_score_range", "paper_band_users", "paper_pass_rate", "question_error_rate", "paper_top3_users",
      "paper_bottom3_users", "question_top3_missed", "user_paper_results", "chapter_mastery",
-     "question_correct_rate_smoothed"],
+     "question_correct_rate_smoothed", "user_paper_detail"],
 )
 def test_quiz_jobs_match_duckdb(spark, small_root, name):
     missing, extra, _, _ = bag_diff(getattr(Q, name)(spark, small_root), duckdb_for(small_root), X.expected_sql()[name])
