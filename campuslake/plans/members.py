@@ -1,8 +1,8 @@
 """Member subject area: wide table, spending/VIP history and member reports.
 
 All jobs take a :class:`~campuslake.sources.catalog.DetailSource` and a day
-``yyyyMMdd`` where the job is daily, and return DataFrames; the pipelines in
-:mod:`campuslake.plans.pipelines` write them.
+``yyyyMMdd`` where the job is daily, and return DataFrames; the layer jobs in
+:mod:`campuslake.plans.layers` write them.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campuslake import __version__
 from campuslake.plans import analytics as AN
 from campuslake.plans import members as M
-from campuslake.plans import pipelines as P
+from campuslake.plans import layers as P
 from campuslake.plans import quality as QL
 from campuslake.plans import quizzes as Q
 from campuslake.plans import sales as SL
@@ -391,7 +391,7 @@ def approx_hot_courses(spark: SparkSession, root: str) -> DataFrame:
     return SL.approx_hot_courses(_src(spark, root))
 
 
-# -------------------------------------------------------------- pipelines
+# ------------------------------------------------------------ warehouse layers
 
 
 def member_detail_load(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from campuslake.plans import pipelines as P
+from campuslake.plans import layers as P
 from campuslake.sources import snapshots
 from campuslake.sources.catalog import LandedLogs
 from campuslake.sources.tables import read_table, table_location, write_table

@@ -6,7 +6,7 @@ import pytest
 
 from campuslake.operators.history import merge_history
 from campuslake.plans import members as M
-from campuslake.plans import pipelines as P
+from campuslake.plans import layers as P
 from campuslake.plans import queries as Q
 from campuslake.plans import quizzes as QZ
 from campuslake.sources.catalog import Warehouse
