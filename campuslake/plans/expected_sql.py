@@ -792,6 +792,16 @@ def job_summaries(day: str = DEFAULT_DAY) -> dict[str, str]:
     }
 
 
+LATE_PAYMENT_MATCHES = f"""{_with_landed('p', 'dwd_course_pay')},
+c AS ({detail_sql('dwd_course_shopping_cart')})
+SELECT dt, dn, count(*) AS late_payments, count(DISTINCT orderid) AS orders,
+  CAST(sum(paymoney) AS DECIMAL(20,4)) AS paymoney
+FROM p
+WHERE date_diff('day', TRY_STRPTIME(dt, '%Y%m%d'), TRY_STRPTIME(landed, '%Y%m%d')) > 3
+  AND EXISTS (SELECT 1 FROM c WHERE c.orderid = p.orderid AND c.dt = p.dt AND c.dn = p.dn)
+GROUP BY dt, dn"""
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -845,5 +855,6 @@ def expected_sql() -> dict[str, str]:
     out["member_retention"] = MEMBER_RETENTION
     out["member_history"] = member_history()
     out["user_paper_detail"] = user_paper_detail()
+    out["late_payment_matches"] = LATE_PAYMENT_MATCHES
     out.update(job_summaries())
     return out

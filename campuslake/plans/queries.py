@@ -532,3 +532,7 @@ def course_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def member_retention(spark: SparkSession, root: str) -> DataFrame:
     return M.member_retention(_src(spark, root))
+
+
+def late_payment_matches(spark: SparkSession, root: str) -> DataFrame:
+    return SL.late_payment_matches(_src(spark, root))

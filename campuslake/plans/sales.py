@@ -256,3 +256,27 @@ def course_conversion(detail: DataFrame, hot_share: float = 0.05) -> DataFrame:
         ratio_half_up(F.col("paid_orders"), F.col("orders"), 4, 5).alias("conversion"),
         (F.col("cart_lines") >= F.lit(hot_share) * F.col("day_lines")).alias("hot"),
     )
+
+
+def late_payment_matches(src: DetailSource, late_days: int = 3) -> DataFrame:
+    """Per day and site: payments landing more than ``late_days`` after their day that match a cart.
+
+    These are the payments a streaming join with a ``late_days`` watermark
+    leaves unmatched; counting them shows what the lateness bound costs.
+    """
+    from campuslake.functions.columns import day_key
+    from campuslake.sources.ingest import parse_log
+    from campuslake.sources.specs import SPECS
+
+    pays = parse_log(src.raw("course_pay_log"), SPECS["dwd_course_pay"], keep=("landed",))
+    late = pays.where(F.datediff(day_key(F.col("landed")), day_key(F.col("dt"))) > late_days)
+    carts = src.table("dwd_course_shopping_cart").select(
+        F.col("orderid").alias("c_orderid"), F.col("dt").alias("c_dt"), F.col("dn").alias("c_dn")
+    )
+    key = (F.col("orderid") == F.col("c_orderid")) & (F.col("dt") == F.col("c_dt")) & (F.col("dn") == F.col("c_dn"))
+    matched = late.join(carts, key, "left_semi")
+    return matched.groupBy("dt", "dn").agg(
+        F.count(F.lit(1)).alias("late_payments"),
+        F.countDistinct("orderid").alias("orders"),
+        F.sum("paymoney").cast("decimal(20,4)").alias("paymoney"),
+    )

@@ -59,3 +59,14 @@ def test_approx_hot_courses_bounds(spark, small_root):
             assert key in got and abs(got[key] - n) <= 0.01 * total
         if n <= 0.04 * total:
             assert key not in got
+
+
+def test_late_payment_matches_with_a_tighter_bound(spark, small_root):
+    from campuslake.plans.sales import late_payment_matches
+    from campuslake.sources.catalog import LandedLogs
+
+    got = late_payment_matches(LandedLogs(spark, small_root), late_days=0)
+    sql = X.LATE_PAYMENT_MATCHES.replace("TRY_STRPTIME(landed, '%Y%m%d')) > 3", "TRY_STRPTIME(landed, '%Y%m%d')) > 0")
+    missing, extra, n_exp, _ = bag_diff(got, duckdb_for(small_root), sql)
+    assert n_exp > 0
+    assert not missing and not extra, (missing, extra)
