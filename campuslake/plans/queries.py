@@ -536,3 +536,8 @@ def member_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def late_payment_matches(spark: SparkSession, root: str) -> DataFrame:
     return SL.late_payment_matches(_src(spark, root))
+
+
+def question_discrimination(spark: SparkSession, root: str) -> DataFrame:
+    _with_checkpoints(spark, root)
+    return AN.question_discrimination(_answers(spark, root))
