@@ -11,13 +11,14 @@ spaces go to the tokenizer whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 # Pieces that one task remembers, and the longest piece that it remembers.
 MEMORY_PIECES = 600_000
 MEMORY_CHARS = 40
+_CHARS_AT_ONCE = 1 << 20
 
 
 class PieceEncoder:
@@ -34,22 +35,28 @@ class PieceEncoder:
         made = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in made]
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text as bytes, four for each id."""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as bytes, four for each id; null is empty.  Works on a few texts at a time."""
+        some, chars = [], 0
+        for text in texts:
+            some.append(text or "")
+            chars += len(some[-1])
+            if chars > _CHARS_AT_ONCE:
+                yield from self._encode_some(some)
+                some, chars = [], 0
+        yield from self._encode_some(some)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
         pieces = [text.split(" ") if "  " not in text else None for text in texts]
         known = self._known
-        # The first piece of a text has no space before it, so it is looked up apart from the others.
+        # The first piece of a text has no space before it, so it is encoded apart from the others.
         new = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
         fresh = dict(zip(new, self._encode([" " + piece for piece in new])))
-        room = MEMORY_PIECES - len(known)
-        if room >= len(fresh):
+        if len(known) + len(fresh) <= MEMORY_PIECES:
             known.update((k, v) for k, v in fresh.items() if len(k) <= MEMORY_CHARS)
-        whole = iter(self._encode([p[0] if p else text for text, p in zip(texts, pieces)]))
-        out = []
-        for p in pieces:
-            ids = next(whole)
-            out.append(ids + b"".join([known[x] if x in known else fresh[x] for x in p[1:]]) if p else ids)
-        return out
+        firsts = self._encode([p[0] if p else text for text, p in zip(texts, pieces)])
+        for p, ids in zip(pieces, firsts):
+            yield ids + b"".join([known[x] if x in known else fresh[x] for x in p[1:]]) if p else ids
 
 
 _encoders: dict[str, PieceEncoder] = {}
