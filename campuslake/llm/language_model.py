@@ -26,9 +26,9 @@ from campuslake.llm.text import mix, word_hashes
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 18
 # N-grams that one partition of the count table holds, on average.
-PART_GRAMS = 1 << 22
+PART_GRAMS = 1 << 20
 
 # What a word that occurs nowhere else counts as.
 _UNSEEN = 0.5
@@ -44,6 +44,13 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time: a block's arrays are large."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes of neighbouring documents, each word as its place in the block's sorted vocabulary."""
 
@@ -108,21 +115,20 @@ class _Grams:
 
 def _requests(order: int, part_bits: int):
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, counts = _Grams(row["vocabulary"], row["places"], np.array(row["lengths"], np.int64), order).distinct()
-                part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(hashes), np.int64)
-                cuts = np.flatnonzero(np.diff(part, prepend=-1))
-                spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([row["block"]] * len(spans), pa.int64()),
-                        pa.array(part[cuts], pa.int64()),
-                        pa.array([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-                        pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
-                    ],
-                    ["block", "part", "grams", "counts"],
-                )
+        for row in _rows(batches):
+            hashes, counts = _Grams(row["vocabulary"], row["places"], np.array(row["lengths"], np.int64), order).distinct()
+            part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(hashes), np.int64)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([row["block"]] * len(spans), pa.int64()),
+                    pa.array(part[cuts], pa.int64()),
+                    pa.array([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                    pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
+                ],
+                ["block", "part", "grams", "counts"],
+            )
 
     return request
 
@@ -142,24 +148,23 @@ def _scored(order: int, corpus_words: int):
     schema = ["doc_id", "n_words", "n_seen", "log_score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths = np.array(row["lengths"], np.int64)
-                grams = _Grams(row["vocabulary"], row["places"], lengths, order)
-                answers = [_unpack(a["totals"]) for a in sorted(row["answers"] or [], key=lambda a: a["part"])]
-                rest = grams.elsewhere(np.concatenate(answers).astype(np.float64) if answers else np.zeros(0))
-                others = np.maximum(corpus_words - lengths, 1)[grams.doc]
-                logs = np.log(np.maximum(rest[0], _UNSEEN)) - np.log(others)
-                seen = np.zeros(len(logs), dtype=bool)
-                for k in range(1, order):
-                    seen = rest[k] > 0
-                    backed = logs + np.where(np.isin(np.arange(len(logs)), grams.ends[k], assume_unique=True), np.log(BACKOFF), 0.0)
-                    context = np.concatenate([[1.0], rest[k - 1][:-1]])
-                    logs = np.where(seen, np.log(np.where(seen, rest[k], 1)) - np.log(np.where(seen, context, 1)), backed)
-                n = len(lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["docs"], pa.int64()), pa.array(lengths), pa.array(np.bincount(grams.doc, seen, n).astype(np.int64)), pa.array(np.bincount(grams.doc, logs, n).astype(np.float64))], schema
-                )
+        for row in _rows(batches):
+            lengths = np.array(row["lengths"], np.int64)
+            grams = _Grams(row["vocabulary"], row["places"], lengths, order)
+            answers = [_unpack(a["totals"]) for a in sorted(row["answers"] or [], key=lambda a: a["part"])]
+            rest = grams.elsewhere(np.concatenate(answers).astype(np.float64) if answers else np.zeros(0))
+            others = np.maximum(corpus_words - lengths, 1)[grams.doc]
+            logs = np.log(np.maximum(rest[0], _UNSEEN)) - np.log(others)
+            seen = np.zeros(len(logs), dtype=bool)
+            for k in range(1, order):
+                seen = rest[k] > 0
+                backed = logs + np.where(np.isin(np.arange(len(logs)), grams.ends[k], assume_unique=True), np.log(BACKOFF), 0.0)
+                context = np.concatenate([[1.0], rest[k - 1][:-1]])
+                logs = np.where(seen, np.log(np.where(seen, rest[k], 1)) - np.log(np.where(seen, context, 1)), backed)
+            n = len(lengths)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["docs"], pa.int64()), pa.array(lengths), pa.array(np.bincount(grams.doc, seen, n).astype(np.int64)), pa.array(np.bincount(grams.doc, logs, n).astype(np.float64))], schema
+            )
 
     return score
 

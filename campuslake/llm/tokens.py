@@ -1,11 +1,12 @@
-"""Token ids of whole texts from a tokenizer file, each distinct piece encoded once.
+"""Token ids of whole texts from a tokenizer file, each frequent piece encoded once.
 
 The supported tokenizers never let a token reach over a space from the left:
 they split a text into words that may start with a space.  A text without
 double spaces can therefore be cut before every space, and the ids of the
-pieces, in order, are those of the whole text.  Pieces repeat, so a task
-encodes each frequent one once and looks it up afterwards; texts with double
-spaces go to the tokenizer whole.
+pieces, in order, are those of the whole text.  A single line break between
+two words is a piece of its own as well.  Pieces repeat, so a task encodes
+each frequent one once and looks it up afterwards; texts with double spaces go
+to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -16,11 +17,32 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # Pieces that one task remembers, and the longest piece that it remembers.
-MEMORY_PIECES = 600_000
+MEMORY_PIECES = 1_000_000
 MEMORY_CHARS = 40
 _CHARS_AT_ONCE = 1 << 20
 
 
+# White space beside which a line break is not a token of its own.
+_OTHER_SPACE = ("\n\n", " \n", "\n ", "\r", "\t", "\x0b", "\x0c", "\x85", "\xa0", "\u2028", "\u2029", "\u3000")
+
+
+def _pieces(text: str) -> list[str] | None:
+    """The text cut at its spaces and lone line breaks; None if it must be encoded whole.
+
+    A leading NUL marks pieces that have no space before them.
+    """
+    if "  " in text or "\0" in text:
+        return None
+    if "\n" in text and not any(space in text for space in _OTHER_SPACE):
+        text = text.replace("\n", " \0\n \0")
+    return text.split(" ")
+
+
+def _as_in_text(piece: str) -> str:
+    """A piece, other than a text's first, as it stands in its text."""
+    return piece[1:] if piece[:1] == "\0" else " " + piece
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does without added special tokens."""
 
@@ -47,11 +69,11 @@ class PieceEncoder:
         yield from self._encode_some(some)
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [text.split(" ") if "  " not in text else None for text in texts]
+        pieces = [_pieces(text) for text in texts]
         known = self._known
         # The first piece of a text has no space before it, so it is encoded apart from the others.
         new = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
-        fresh = dict(zip(new, self._encode([" " + piece for piece in new])))
+        fresh = dict(zip(new, self._encode([_as_in_text(piece) for piece in new])))
         if len(known) + len(fresh) <= MEMORY_PIECES:
             known.update((k, v) for k, v in fresh.items() if len(k) <= MEMORY_CHARS)
         firsts = self._encode([p[0] if p else text for text, p in zip(texts, pieces)])
