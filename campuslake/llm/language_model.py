@@ -26,7 +26,7 @@ from campuslake.llm.text import mix, word_hashes
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 19
 # N-grams that one partition of the count table holds, on average.
 PART_GRAMS = 1 << 20
 
@@ -56,7 +56,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block(docs: list, words: list[np.ndarray]) -> pa.RecordBatch:
         vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
-        row = [int.from_bytes(os.urandom(8), "little", signed=True), sum(map(len, words)), docs, [len(w) for w in words], _pack(vocabulary), _pack(places)]
+        row = [int.from_bytes(os.urandom(8), "little", signed=True), sum(map(len, words)), docs, [len(w) for w in words], _pack(np.diff(vocabulary, prepend=np.uint64(0))), _pack(places)]
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "n_words", "docs", "lengths", "vocabulary", "places"])
 
@@ -78,7 +78,7 @@ class _Grams:
     """All n-grams of a block, sorted by hash and, within a hash, by document."""
 
     def __init__(self, vocabulary: bytes, places: bytes, lengths: np.ndarray, order: int):
-        words = _unpack(vocabulary)[_unpack(places).astype(np.int64)] if places else np.zeros(0, np.uint64)
+        words = np.cumsum(_unpack(vocabulary), dtype=np.uint64)[_unpack(places).astype(np.int64)] if places else np.zeros(0, np.uint64)
         self.doc = np.repeat(np.arange(len(lengths)), lengths)
         within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         # ends[k]: the words at which an n-gram of k + 1 words ends.

@@ -26,7 +26,7 @@ class RunTables:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it as read from the written table."""
         path = f"{self.root}/{len(self.made)}-{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self.made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
