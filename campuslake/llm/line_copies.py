@@ -25,15 +25,14 @@ from campuslake.llm.storage import RunTables
 MIN_WORDS = 5
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``at`` (doc_id, line_no), ``words`` and ``digest`` of every line with enough words."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``at`` (doc_id, line_no) and ``line`` of every line."""
     numbered = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_remove(F.split(F.lower("line"), r"[\x20\x09-\x0D]+"), "")
-    return (
-        numbered.select(F.struct("doc_id", "line_no").alias("at"), words.alias("words"))
-        .where(F.size("words") >= min_words)
-        .withColumn("digest", F.unhex(F.md5(F.array_join("words", " "))))
-    )
+    return numbered.select(F.struct("doc_id", "line_no").alias("at"), "line")
+
+
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower("line"), r"[\x20\x09-\x0D]+"), "")
 
 
 def _halves() -> Column:
@@ -103,14 +102,16 @@ def copied_lines(docs: DataFrame, min_words: int = MIN_WORDS, tables: RunTables
     Other columns are not read.  An empty table gives an empty result.
     """
     tables = tables or RunTables(docs.sparkSession)
-    lines = tables.keep(_lines(docs, min_words).select("at", "digest", _halves().alias("halves")), "lines")
+    digest = F.unhex(F.md5(F.array_join("words", " ")))
+    long_lines = _lines(docs).select("at", _words().alias("words")).where(F.size("words") >= min_words)
+    lines = tables.keep(long_lines.select("at", digest.alias("digest"), _halves().alias("halves")), "lines")
     firsts = tables.keep(lines.groupBy("digest").agg(F.min(F.struct("at", "halves")).alias("f")).select("digest", "f.at", "f.halves"), "firsts")
 
     halves = firsts.select(F.xxhash64("digest").alias("line"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
     suspects = halves.join(shared, "half", "left_semi").select("line").distinct()
     suspects = firsts.withColumn("line", F.xxhash64("digest")).join(suspects, "line", "left_semi").select("at")
-    near = tables.keep(_lines(docs, min_words).select("at", "words").join(suspects.hint("shuffle_hash"), "at").distinct(), "near")
+    near = tables.keep(_lines(docs).join(suspects.hint("shuffle_hash"), "at").distinct().select("at", _words().alias("words")), "near")
 
     keys = near.select("at", F.explode(_neighbourhood()).alias("k")).select("at", "k.key", "k.role")
     earliest = keys.groupBy("key").agg(
