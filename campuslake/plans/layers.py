@@ -21,7 +21,7 @@ from campuslake.plans import sales as SL
 from campuslake.sources import snapshots
 from campuslake.sources import specs as S
 from campuslake.sources.catalog import LandedLogs, Warehouse
-from campuslake.sources.raw import read_raw
+from campuslake.sources.raw import read_raw, table_path
 from campuslake.sources.tables import (
     REPLACE_PARTITIONS,
     REPLACE_WHOLE,
@@ -285,13 +285,15 @@ def warehouse_daily_run(
 ) -> DataFrame:
     """Run every layer of the three subject areas for ``day``, resuming after a stop.
 
-    A finished step leaves a marker below ``<out_root>/_runs/<day>``; a
-    restart skips marked steps.  Steps are idempotent, so a step that was
+    A finished step leaves a marker below ``<out_root>/_runs/<day>`` that
+    names the landed files it covered; a restart skips marked steps, and runs
+    them again once more lines have landed.  Steps are idempotent, so a step that was
     interrupted before its marker is simply run again.  The summary is read
     from the stored tables, so it is the same whether steps ran or were
     skipped.
     """
-    runs = table_location(out_root, f"_runs/{day}")
+    landed = snapshots.files_mark(spark, [table_path(landed_root, name) for name in S.RAW_SCHEMAS])
+    runs = table_location(out_root, f"_runs/{day}/{landed}")
     actions = {
         "member_detail_load": lambda: member_detail_load(spark, landed_root, out_root, codec),
         "quiz_detail_load": lambda: quiz_detail_load(spark, landed_root, out_root, codec),

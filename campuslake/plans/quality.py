@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import day_key
 from campuslake.operators.joins import bounded_broadcast
-from campuslake.sources.raw import is_object, parse_lines, read_raw, with_object_flag
+from campuslake.sources.raw import parse_lines, read_raw, with_object_flag
 from campuslake.sources.specs import LINE_TABLES, RAW_SCHEMAS
 from campuslake.sources.tables import union_all
 
@@ -50,7 +50,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     for t in LANDED_TABLES:
         parsed = parse_lines(_labelled(spark, root, t), ["dt"])
         frames.append(
-            parsed.where(is_object(F.col("j"), F.col("line")))
+            parsed.where(F.col("j").isNotNull())
             .select("source_table", "log", F.col("j.dt").alias("dt"), "landed")
             .where(F.col("dt").isNotNull() & (F.col("dt") < F.col("landed")))
         )

@@ -9,6 +9,7 @@ input root, so two inputs never share tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,11 @@ def output_root(spark: SparkSession, landed_root: str) -> str:
     return f"{base.rstrip('/')}/campuslake_{tag}"
 
 
+def run_root(spark: SparkSession, landed_root: str) -> str:
+    """A new folder for the tables of one run, so that jobs side by side never replace each other's files."""
+    return f"{output_root(spark, landed_root)}_{uuid.uuid4().hex[:12]}"
+
+
 def _src(spark: SparkSession, root: str) -> LandedLogs:
     return LandedLogs(spark, root)
 
@@ -352,22 +358,11 @@ def sales_detail_broadcast(spark: SparkSession, root: str, day: str = DEFAULT_DA
     return SL.sales_detail_broadcast(_src(spark, root), day)
 
 
-def catalog_database(spark: SparkSession, root: str) -> str:
-    """Catalog database holding the bucketed copies derived from ``root``."""
-    return output_root(spark, root).rsplit("/", 1)[-1]
-
-
 def sales_detail_bucketed(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Loads the bucketed copies when they are missing, then joins them without a shuffle."""
-    out = output_root(spark, root)
-    database = catalog_database(spark, root)
-    present = all(
-        spark.catalog.tableExists(SL.bucketed_table_name(database, base)) for base in SL.BUCKETED_TABLES
-    )
-    if not present:
-        P.sales_bucketed_load(spark, root, out, database)
-    for base, copy in SL.BUCKETED_TABLES.items():
-        SL.register_bucketed(spark, database, base, table_location(out, copy))
+    """Loads bucketed copies of what has landed, then joins them without a shuffle."""
+    out = run_root(spark, root)
+    database = out.rsplit("/", 1)[-1]
+    P.sales_bucketed_load(spark, root, out, database)
     return SL.sales_detail_bucketed(spark, _src(spark, root), database, day)
 
 
@@ -395,42 +390,43 @@ def approx_hot_courses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_detail_load(spark: SparkSession, root: str) -> DataFrame:
-    return P.member_detail_load(spark, root, output_root(spark, root))
+    return P.member_detail_load(spark, root, run_root(spark, root))
 
 
 def quiz_detail_load(spark: SparkSession, root: str) -> DataFrame:
-    return P.quiz_detail_load(spark, root, output_root(spark, root))
+    return P.quiz_detail_load(spark, root, run_root(spark, root))
 
 
 def sales_detail_load(spark: SparkSession, root: str) -> DataFrame:
-    return P.sales_detail_load(spark, root, output_root(spark, root))
+    return P.sales_detail_load(spark, root, run_root(spark, root))
 
 
 def sales_bucketed_load(spark: SparkSession, root: str) -> DataFrame:
-    return P.sales_bucketed_load(spark, root, output_root(spark, root), catalog_database(spark, root))
+    out = run_root(spark, root)
+    return P.sales_bucketed_load(spark, root, out, out.rsplit("/", 1)[-1])
 
 
 def member_model_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    out = output_root(spark, root)
+    out = run_root(spark, root)
     P.member_detail_load(spark, root, out)
     return P.member_model_build(spark, root, out, day)
 
 
 def member_report_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    out = output_root(spark, root)
+    out = run_root(spark, root)
     P.member_detail_load(spark, root, out)
     P.member_model_build(spark, root, out, day)
     return P.member_report_build(spark, out, day)
 
 
 def quiz_model_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    out = output_root(spark, root)
+    out = run_root(spark, root)
     P.quiz_detail_load(spark, root, out)
     return P.quiz_model_build(spark, out, day)
 
 
 def quiz_report_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    out = output_root(spark, root)
+    out = run_root(spark, root)
     P.quiz_detail_load(spark, root, out)
     P.quiz_model_build(spark, out, day)
     return P.quiz_report_build(spark, out, day)

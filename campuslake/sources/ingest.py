@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions import columns as C
 from campuslake.sources import specs as S
-from campuslake.sources.raw import is_object, parse_lines, read_raw
+from campuslake.sources.raw import parse_lines, read_raw
 
 
 # Rules whose value is kept as text; only these need the original spelling of
@@ -65,7 +65,7 @@ def parse_log(lines: DataFrame, spec: S.LogSpec, keep: tuple[str, ...] = ()) ->
         lines = lines.where(F.col("log") == spec.log)
     parsed = parse_lines(lines.select(*keep, "line"), spec.json_keys)
     obj, line = F.col("j"), F.col("line")
-    objects = parsed.where(is_object(obj, line))
+    objects = parsed.where(obj.isNotNull())
     projected = [column_expr(c, obj, line).cast(S.SPARK_TYPES[c.rule]).alias(c.name) for c in spec.columns]
     return objects.select(*keep, *projected)
 

@@ -1,14 +1,14 @@
 """Reading landed line tables and recognising JSON object lines.
 
-A line is usable when it parses as exactly one JSON object.  Spark's JSON
-reader is made strict (no single quotes) and its corrupt-record column marks
-truncated, scalar, array and junk lines; blank lines parse to NULL; a check
-on the closing brace rejects trailing garbage after an object.
+A line is usable when it is exactly one JSON object.  Spark's JSON reader
+stops at the end of the first value and ignores what follows, so each line is
+parsed as the first of two elements of an array: a second object, trailing
+text or a surplus brace then makes a third element or a corrupt record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -32,28 +33,25 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def object_schema(keys: list[str]) -> T.StructType:
-    fields = [T.StructField(k, T.StringType()) for k in keys]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+def _wrapped_schema(keys: list[str]) -> T.StructType:
+    line = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return T.StructType([T.StructField("v", T.ArrayType(line)), T.StructField(CORRUPT, T.StringType())])
 
 
 def parse_lines(lines: DataFrame, keys: list[str], line_col: str = "line", alias: str = "j") -> DataFrame:
-    """Attach the parsed object as struct column ``alias`` with every key as text.
+    """Attach the parsed object as struct column ``alias`` with every key as text; NULL for other lines.
 
     The parse sits in a generator (``explode`` of a one-element array) so
     that later filters on its fields reuse the single parse instead of
     copying ``from_json`` into each predicate.
     """
-    parsed = F.from_json(F.col(line_col), object_schema(keys), JSON_OPTIONS)
-    return lines.select("*", F.explode(F.array(parsed)).alias(alias))
-
-
-def is_object(struct: Column, line: Column) -> Column:
-    """True when the line is one JSON object (``{}`` included)."""
-    return struct.isNotNull() & struct[CORRUPT].isNull() & line.rlike(r"\}\s*$")
+    wrapped = F.concat(F.lit('{"v":['), F.col(line_col), F.lit(",{}]}"))
+    parsed = lines.select("*", F.explode(F.array(F.from_json(wrapped, _wrapped_schema(keys), JSON_OPTIONS))).alias("_parsed"))
+    one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.v") == 2)
+    return parsed.withColumn(alias, F.when(one, F.get("_parsed.v", F.lit(0)))).drop("_parsed")
 
 
 def with_object_flag(lines: DataFrame, line_col: str = "line", flag: str = "is_object") -> DataFrame:
     """Add a boolean column telling whether each line is a JSON object."""
-    parsed = parse_lines(lines, [], line_col, alias="_obj")
-    return parsed.withColumn(flag, F.coalesce(is_object(F.col("_obj"), F.col(line_col)), F.lit(False))).drop("_obj")
+    parsed = parse_lines(lines, ["dt"], line_col, alias="_obj")
+    return parsed.withColumn(flag, F.col("_obj").isNotNull()).drop("_obj")

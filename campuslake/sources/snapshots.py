@@ -9,6 +9,7 @@ reader sees, and the next run writes the following number.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,20 @@ def next_snapshot(spark: SparkSession, table_path: str) -> str:
     return f"{table_path.rstrip('/')}/snapshot={max(nums, default=-1) + 1}"
 
 
+def files_mark(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of all files below ``paths``; it changes when a file does."""
+    seen = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if not fs.exists(p):
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:16]
+
+
 def mark_done(spark: SparkSession, path: str, note: str) -> None:
     """Record a finished step as a small marker file at ``path``."""
     fs, p, _ = _fs(spark, path)

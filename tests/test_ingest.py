@@ -51,3 +51,13 @@ def test_ingest_odd_rows_match_duckdb(spark, odd_root, name):
     df = LandedLogs(spark, odd_root).table(INGEST_QUERIES[name])
     missing, extra, _, _ = bag_diff(df, duckdb_for(odd_root), detail_sql(INGEST_QUERIES[name]))
     assert not missing and not extra, (missing, extra)
+
+
+def test_only_lines_of_exactly_one_object_count(spark):
+    from campuslake.sources.raw import with_object_flag
+
+    # Lines made up for this test; the second group is damaged on purpose.
+    good = ['{}', '{"a":1}', ' {"a":"x}"} ', '{"a":{"b":[1]},"dt":"20260601"}', '{"dt":null}']
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1} junk }', '{"a":NaN}', '{"a":1},{"b":2}', '[{"a":1}]', 'null', '1', '"x"', '', ' ', '{"a":', "{'a':1}", '{"a":1}]']
+    flagged = with_object_flag(spark.createDataFrame([(line,) for line in good + bad], "line string"))
+    assert {r.line: r.is_object for r in flagged.collect()} == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
