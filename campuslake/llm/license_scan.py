@@ -147,7 +147,9 @@ def train_classifier(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int
     set the least probability of a prediction.
     """
     rng = np.random.default_rng(seed)
-    texts = [r.text for r in docs.where("text is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample).select("text").collect()]
+    # The ids are drawn first, so that sorting moves no texts.
+    drawn = docs.where("text is not null and doc_id is not null").select("doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample)
+    texts = [r.text for r in docs.where(F.col("doc_id").isin([r.doc_id for r in drawn.collect()])).select("text").limit(sample).collect() if r.text]
     plain = [w for w in _hashed([line for text in texts for line in text.split("\n")]) if len(w)]
     plain = [w for w in plain if max(wording_share(w, family) for family in NOTICES) < CONFIRM_SHARE] or [np.array([1], np.uint64)]
     filler = np.concatenate(plain)
