@@ -6,20 +6,24 @@ double spaces can therefore be cut before every space, and the ids of the
 pieces, in order, are those of the whole text.  A single line break between
 two words is a piece of its own as well.  Pieces repeat, so a task encodes
 each frequent one once and looks it up afterwards; texts with double spaces go
-to the tokenizer whole.
+to the tokenizer whole.  New pieces made of letters alone are encoded many at a
+time as one text, whose ids are cut again where a word begins or ends.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 
 # Pieces that one task remembers, and the longest piece that it remembers.
 MEMORY_PIECES = 1_000_000
 MEMORY_CHARS = 40
-_CHARS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1000
 
 
 # White space beside which a line break is not a token of its own.
@@ -43,6 +47,11 @@ def _as_in_text(piece: str) -> str:
     return piece[1:] if piece[:1] == "\0" else " " + piece
 
 
+def _is_word(piece: str) -> bool:
+    """Letters alone, also once composed and in lower case."""
+    return piece.isalpha() and (piece.isascii() or unicodedata.normalize("NFC", piece).lower().isalpha())
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does without added special tokens."""
 
@@ -52,11 +61,28 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        self._stops = dict(zip(".,;:!?", self._encode(list(".,;:!?"))))
+        # A word's last token ends in "</w>" or, in vocabularies without such tokens, its first one starts with a space.
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_ends = any(token.endswith("</w>") for token in vocabulary)
+        self._mark = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._mark[[i for token, i in vocabulary.items() if (token.endswith("</w>") if self._marks_ends else token[0] == "\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         made = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in made]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words of letters, each with the space before it."""
+        groups = [words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
+            marks = np.flatnonzero(self._mark[np.frombuffer(ids, dtype="<u4")])
+            if len(marks) == len(group):
+                cuts = [0, *(4 * (marks + 1)).tolist()] if self._marks_ends else [*(4 * marks).tolist(), len(ids)]
+                yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+            else:
+                yield from self._encode([" " + word for word in group])
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes, four for each id; null is empty.  Works on a few texts at a time."""
         some, chars = [], 0
@@ -68,17 +94,27 @@ class PieceEncoder:
                 some, chars = [], 0
         yield from self._encode_some(some)
 
-    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         pieces = [_pieces(text) for text in texts]
         known = self._known
         # The first piece of a text has no space before it, so it is encoded apart from the others.
-        new = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
-        fresh = dict(zip(new, self._encode([_as_in_text(piece) for piece in new])))
-        if len(known) + len(fresh) <= MEMORY_PIECES:
-            known.update((k, v) for k, v in fresh.items() if len(k) <= MEMORY_CHARS)
+        rest = [p[1:] for p in pieces if p]
+        new = set(filterfalse(known.__contains__, chain.from_iterable(rest)))
+        # A stop after a word is a token of its own, so "word," needs the ids of "word" alone.
+        stopped = [piece for piece in new if piece[-1:] in self._stops and _is_word(piece[:-1])]
+        new.update([piece[:-1] for piece in stopped if piece[:-1] not in known])
+        words = [piece for piece in new if _is_word(piece)]
+        others = list(new.difference(words, stopped))
+        full = len(known) + len(new) > MEMORY_PIECES
+        known.update(zip(words, self._encode_words(words)))
+        known.update(zip(others, self._encode([_as_in_text(piece) for piece in others])))
+        known.update([(piece, known[piece[:-1]] + self._stops[piece[-1]]) for piece in stopped])
         firsts = self._encode([p[0] if p else text for text, p in zip(texts, pieces)])
-        for p, ids in zip(pieces, firsts):
-            yield ids + b"".join([known[x] if x in known else fresh[x] for x in p[1:]]) if p else ids
+        made = [ids + b"".join(map(known.__getitem__, p[1:])) if p else ids for p, ids in zip(pieces, firsts)]
+        for piece in new:
+            if full or len(piece) > MEMORY_CHARS:
+                del known[piece]
+        return made
 
 
 _encoders: dict[str, PieceEncoder] = {}
