@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import OPEN_END
-from campuslake.operators.joins import fits
+from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, fits
 
 TOTAL = "decimal(20,4)"
 HISTORY_COLUMNS = ["uid", "paymoney", "vip_level", "start_time", "end_time", "dn"]
@@ -35,18 +35,18 @@ def merge_history(
     history: DataFrame,
     increment: DataFrame,
     keys: tuple[str, ...] = ("uid", "dn"),
-    max_broadcast_keys: int = 5_000_000,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Merge one day's increment into a stored history (see :func:`merge_all`).
 
-    When the day's keys fit ``max_broadcast_keys`` rows they are broadcast:
+    When the day's keys take at most ``max_broadcast_bytes`` they are broadcast:
     history rows of other keys then stream to the output without any
     shuffle, and only the touched keys' versions are regrouped.  Beyond the
     bound the whole history is merged in one shuffle.
     """
     k = list(keys)
     touched_keys = increment.select(*k).distinct()
-    if not fits(touched_keys, max_broadcast_keys):
+    if not fits(touched_keys, max_broadcast_bytes):
         return merge_all(history, increment, keys)
     on = [history[c].eqNullSafe(F.col(f"_t_{c}")) for c in k]
     cond = on[0]

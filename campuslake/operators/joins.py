@@ -1,7 +1,7 @@
 """Join strategies for a large, skewed fact against a small dimension.
 
 * ``bounded_broadcast`` ships a side to every task only after checking that
-  it holds at most ``max_rows`` rows; beyond that the join stays a shuffle
+  its rows take at most ``max_bytes``; beyond that the join stays a shuffle
   join (with adaptive skew splitting).
 * ``salted_left_join`` spreads each hot key of the fact over ``salts``
   tasks: the fact gets a salt derived from a column of its own (so reruns
@@ -10,35 +10,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def sizes_in_bytes(frames: list[DataFrame]) -> list[int]:
+    """Approximate bytes of the rows of each DataFrame, summed where they are read, in a single job."""
+    sizes = [
+        f.select(F.lit(i).alias("_i"), (F.octet_length(F.to_json(F.struct("*"))) + 8 * len(f.columns)).alias("_bytes"))
+        for i, f in enumerate(frames)
+    ]
+    total = {r["_i"]: r["n"] for r in reduce(DataFrame.unionByName, sizes).groupBy("_i").agg(F.sum("_bytes").alias("n")).collect()}
+    return [total.get(i, 0) for i in range(len(frames))]
 
 
-def fits_all(frames: list[DataFrame], max_rows: int) -> list[bool]:
-    """:func:`fits` for several DataFrames at once, in a single job."""
-    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, f in enumerate(frames)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    counts = {r["_i"]: r["n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
+def fits(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the rows of ``df`` take at most ``max_bytes``."""
+    return sizes_in_bytes([df])[0] <= max_bytes
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df`` unchanged."""
+    return F.broadcast(df) if fits(df, max_bytes) else df
 
 
-def bounded_broadcast_all(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several DataFrames, checking all bounds in one job."""
-    return [F.broadcast(f) if ok else f for f, ok in zip(frames, fits_all(frames, max_rows))]
+def bounded_broadcast_all(frames: list[DataFrame], max_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several DataFrames, measuring all in one job."""
+    return [F.broadcast(f) if size <= max_bytes else f for f, size in zip(frames, sizes_in_bytes(frames))]
 
 
 def salted_left_join(

@@ -1,12 +1,9 @@
 """Per-group top-k without sending a whole group to one task.
 
-``top_rows`` keeps the first k rows of each group by a total order; Spark
-plans the rank filter as a window group limit, so each map task forwards at
-most k rows per group before the shuffle.  ``dense_top_rows`` keeps every
-row whose value is among the k best distinct values of its group: the
-distinct values are found by a partial-aggregating group-by, ranked on that
-small table and joined back, so a group holding a third of all rows is
-still spread over many tasks.
+``top_rows`` keeps the first k rows of each group by a total order;
+``dense_top_rows`` keeps every row whose value is among the k best distinct
+values of its group.  Spark plans both rank filters as window group limits, so
+each map task forwards only rows within its own k best before the shuffle.
 """
 
 from __future__ import annotations
@@ -36,17 +33,5 @@ def dense_top_rows(
         order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
     else:
         order = value.asc_nulls_first() if nulls_first else value.asc_nulls_last()
-    distinct_values = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    ranked = distinct_values.withColumn(
-        rank_col, F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(order))
-    ).where(F.col(rank_col) <= k)
-    ranked = ranked.select(
-        *[F.col(c).alias(f"_r_{c}") for c in group_cols], F.col(value_col).alias("_r_value"), rank_col
-    )
-    cond = None
-    for c in group_cols:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    cond = cond & value.eqNullSafe(F.col("_r_value"))
-    joined = df.join(ranked, cond, "inner")
-    return joined.drop(*[f"_r_{c}" for c in group_cols], "_r_value")
+    w = Window.partitionBy(*group_cols).orderBy(order)
+    return df.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= k)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import OPEN_END, day_key, day_to_date_text
 from campuslake.operators import history as H
-from campuslake.operators.joins import DEFAULT_BROADCAST_ROWS, fits
+from campuslake.operators.joins import bounded_broadcast
 from campuslake.operators.ranking import top_rows
 from campuslake.sources.catalog import DetailSource
 
@@ -31,7 +31,7 @@ _MEMBER_PROFILE = [
 ]
 
 
-def _joined_members(src: DetailSource, day: str, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def _joined_members(src: DetailSource, day: str) -> DataFrame:
     """The day's members left-joined to registrations, ads, websites, payments and VIP levels.
 
     Every join is also on ``dn``; NULL keys never match and repeated rows
@@ -42,8 +42,7 @@ def _joined_members(src: DetailSource, day: str, max_keys: int = DEFAULT_BROADCA
     # members can match, so both are cut to those keys before any shuffle
     # (a map-side semi-join when the day's keys fit the broadcast bound).
     keys = m.where(F.col("uid").isNotNull()).select(F.col("uid").alias("k_uid"), F.col("dn").alias("k_dn")).distinct()
-    if fits(keys, max_keys):
-        keys = F.broadcast(keys)
+    keys = bounded_broadcast(keys)
 
     def of_day_members(df: DataFrame) -> DataFrame:
         return df.join(keys, (F.col("uid") == F.col("k_uid")) & (F.col("dn") == F.col("k_dn")), "left_semi")

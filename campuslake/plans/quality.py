@@ -62,7 +62,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duplicate_lines(spark: SparkSession, root: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines delivered more than once within a table and log (landing day ignored).
 
     Only 32-byte SHA-256 digests are shuffled to find repeated lines; the
@@ -82,6 +82,6 @@ def duplicate_lines(spark: SparkSession, root: str, max_broadcast_rows: int = 5_
         & F.col("log").eqNullSafe(F.col("r_log"))
         & (F.col("digest") == F.col("r_digest"))
     )
-    candidates = lines.join(bounded_broadcast(repeated, max_broadcast_rows), key, "left_semi")
+    candidates = lines.join(bounded_broadcast(repeated), key, "left_semi")
     counted = candidates.groupBy("source_table", "log", "line").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)

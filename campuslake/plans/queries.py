@@ -515,9 +515,8 @@ def stream_sales_detail(spark: SparkSession, root: str) -> DataFrame:
     carts, pays = table_path_of(root, "cart_log"), table_path_of(root, "course_pay_log")
     query = ST.stream_sales_detail(spark, carts, pays, courses, f"{out}/table", chk)
     query.awaitTermination()
-    ST.record_watermark(spark, query, f"{out}/watermark")
     return ST.sales_detail_result(
-        spark, f"{out}/table", f"{out}/watermark", read_raw(spark, root, "cart_log"),
+        spark, f"{out}/table", chk, read_raw(spark, root, "cart_log"),
         read_raw(spark, root, "course_pay_log"), courses,
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import mean_half_up, ratio_half_up, score_band
-from campuslake.operators.joins import bounded_broadcast_all
+from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast_all
 from campuslake.operators.ranking import dense_top_rows
 from campuslake.operators.rates import two_way_rate
 from campuslake.sources.catalog import DetailSource
@@ -198,7 +198,7 @@ USER_PAPER_DETAIL_COLUMNS = [
 def user_paper_detail(
     src: DetailSource,
     day: str,
-    max_dimension_rows: int = 1_000_000,
+    max_dimension_bytes: int = DEFAULT_BROADCAST_BYTES,
     dims: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Each answer of ``day`` joined with its five dimensions (119 columns).
@@ -266,7 +266,7 @@ def user_paper_detail(
     # The day's dimensions are shipped to every task when their size is
     # within the bound, so the answers are joined where they are read.
     course, chap, major, paper, question = bounded_broadcast_all(
-        [course, chap, major, paper, question], max_dimension_rows
+        [course, chap, major, paper, question], max_dimension_bytes
     )
     wide = (
         ans.join(course, key("sitecourseid", "j3_sitecourseid", "j3_dn"), "inner")

@@ -12,7 +12,7 @@ same bag of rows:
   cart takes the salt of its order id, so the hot course spreads over 100
   tasks.
 * ``sales_detail_broadcast``: the day's course table is sent to every task
-  when its row count is within a bound (falls back to salting beyond it).
+  when its size is within a bound (falls back to salting beyond it).
 * ``sales_detail_bucketed``: carts and payments are read from copies
   bucketed and sorted by order id, so their join needs no shuffle; courses
   are broadcast as above.
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.operators.joins import DEFAULT_BROADCAST_ROWS, fits, salted_left_join
+from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, fits, salted_left_join
 from campuslake.sources import specs as S
 from campuslake.sources.catalog import DetailSource
 
@@ -96,16 +96,16 @@ def sales_detail_salted(src: DetailSource, day: str | None, salts: int = 100) ->
     return _with_payment(_salted_course_join(carts, courses, salts), pays)
 
 
-def _broadcast_course_join(carts: DataFrame, courses: DataFrame, max_rows: int) -> DataFrame:
-    if fits(courses, max_rows):
+def _broadcast_course_join(carts: DataFrame, courses: DataFrame, max_bytes: int) -> DataFrame:
+    if fits(courses, max_bytes):
         return carts.join(F.broadcast(courses), course_key(), "left")
     return _salted_course_join(carts, courses, 100)
 
 
-def sales_detail_broadcast(src: DetailSource, day: str | None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_detail_broadcast(src: DetailSource, day: str | None, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The sales detail with the day's courses shipped to every task (size-checked)."""
     carts, courses, pays = _inputs(src, day)
-    return _with_payment(_broadcast_course_join(carts, courses, max_rows), pays)
+    return _with_payment(_broadcast_course_join(carts, courses, max_bytes), pays)
 
 
 def bucketed_table_name(database: str, table: str) -> str:
@@ -147,7 +147,7 @@ def sales_detail_bucketed(
     src: DetailSource,
     database: str,
     day: str | None,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """The sales detail joining carts to payments from the order-id bucketed copies.
 
@@ -164,7 +164,7 @@ def sales_detail_bucketed(
         carts, pays, courses = (df.where(F.col("dt") == day) for df in (carts, pays, courses))
     # A sort-merge join over matching buckets: neither side is exchanged.
     joined = cart_columns(carts).join(payment_columns(pays).hint("merge"), pay_key(), "left")
-    return _broadcast_course_join(joined, course_columns(courses), max_rows).select(*DETAIL_COLUMNS)
+    return _broadcast_course_join(joined, course_columns(courses), max_bytes).select(*DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

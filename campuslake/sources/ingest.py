@@ -61,6 +61,7 @@ def parse_log(lines: DataFrame, spec: S.LogSpec, keep: tuple[str, ...] = ()) ->
     Columns named in ``keep`` (such as ``landed``) are carried through
     in front of the stored columns.
     """
+    lines = lines.where(F.col("line").isNotNull())
     if spec.log is not None:
         lines = lines.where(F.col("log") == spec.log)
     parsed = parse_lines(lines.select(*keep, "line"), spec.json_keys)

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from campuslake.operators.history import merge_history
+from campuslake.operators.joins import bounded_broadcast_all, fits
 from campuslake.plans import members as M
 from campuslake.plans import layers as P
 from campuslake.plans import queries as Q
@@ -63,3 +65,22 @@ def test_untouched_history_is_not_shuffled(spark):
     inc = spark.createDataFrame([(1, "a", 5, "VIP3", "2026-07-01")], "uid long, dn string, paymoney int, vip_level string, start_time string")
     plan = _plan(merge_history(hist, inc))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_a_wide_dimension_is_not_broadcast(spark):
+    rows = spark.range(100)
+    frames = [rows.withColumn("text", F.repeat(F.lit("x"), n)) for n in (1, 5000)]
+    assert [fits(f, 100_000) for f in frames] == [True, False]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [_plan(rows.join(f, "id")) for f in bounded_broadcast_all(frames, 100_000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
+def test_top_scores_read_the_answers_once(spark, small_root):
+    plan = _plan(Q.paper_top3_users(spark, small_root))
+    assert len(re.findall(r"FileScan parquet .*answer_log", plan)) == 1
+    assert "WindowGroupLimit" in plan
