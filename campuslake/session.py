@@ -16,9 +16,11 @@ JOB_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_DEFAULTS` to settings left at Spark's defaults."""
+    """Apply :data:`JOB_DEFAULTS` to settings that the application was started without."""
+    started_with = spark.sparkContext.getConf()
     for key, value in JOB_DEFAULTS.items():
-        spark.conf.set(key, value)
+        if not started_with.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 
