@@ -1,7 +1,7 @@
 """Lines that repeat an earlier line of the corpus, word for word or with one word changed.
 
-Equal lines are collapsed by digest.  For the rest the search is a join of
-deletion neighbourhoods: a line emits one hashed key for each way of leaving
+Equal lines are collapsed by digest, whatever their length.  For the longer
+ones the search goes on with a join of deletion neighbourhoods: a line emits one hashed key for each way of leaving
 out a word, and lines that are one word apart share a key.
 
 * Leaving out word i and keeping its place: equal keys mean lines that
@@ -96,15 +96,17 @@ def copied_lines(docs: DataFrame, min_words: int = MIN_WORDS, tables: RunTables
     are split at ``\\n`` and numbered from 0; the earlier of two lines is the
     one with the smaller ``(doc_id, line_no)``.  Case and white space do not
     count.  A line goes if any earlier line is within the bound, even one
-    that goes itself.  Lines of fewer than ``min_words`` words stay: one word
-    is too much of them.  Null and empty texts have no lines to compare; rows
-    without an id are left alone; rows that repeat an id are one document.
+    that goes itself.  Lines of fewer than ``min_words`` words are compared
+    word for word only: one word is too much of them.  Lines without a word
+    and null texts have nothing to compare; rows without an id are left alone;
+    rows that repeat an id are one document.
     Other columns are not read.  An empty table gives an empty result.
     """
     tables = tables or RunTables(docs.sparkSession)
     digest = F.unhex(F.md5(F.array_join("words", " ")))
-    long_lines = _lines(docs).select("at", _words().alias("words")).where(F.size("words") >= min_words)
-    lines = tables.keep(long_lines.select("at", digest.alias("digest"), _halves().alias("halves")), "lines")
+    halves = F.when(F.size("words") >= min_words, _halves())
+    worded = _lines(docs).select("at", _words().alias("words")).where(F.size("words") > 0)
+    lines = tables.keep(worded.select("at", digest.alias("digest"), halves.alias("halves")), "lines")
     firsts = tables.keep(lines.groupBy("digest").agg(F.min(F.struct("at", "halves")).alias("f")).select("digest", "f.at", "f.halves"), "firsts")
 
     halves = firsts.select(F.xxhash64("digest").alias("line"), F.explode("halves").alias("half"))

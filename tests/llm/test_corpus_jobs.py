@@ -79,6 +79,14 @@ def test_copied_lines_match_all_pairs(docs, rows):
     assert line_copies.drop_copied_lines(docs).columns == docs.columns
 
 
+def test_short_lines_are_copies_only_word_for_word(spark):
+    texts = [(1, "All rights reserved.\nOne\n\na b c d"), (2, "all  rights reserved.\na b c e\n\none"), (3, "All rights reserved.\nAll rights")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {(r.doc_id, r.line_no, r.first_doc_id, r.first_line_no, r.edits) for r in line_copies.copied_lines(docs).collect()}
+    assert found == {(2, 0, 1, 0, 0), (2, 3, 1, 1, 0), (3, 0, 1, 0, 0)}
+    assert {r.doc_id: r.text for r in line_copies.drop_copied_lines(docs).collect()} == {1: texts[0][1], 2: "a b c e\n", 3: "All rights"}
+
+
 def test_quality_measurements(docs, rows):
     text = {r[0]: r[1] or "" for r in rows}
     for r in quality_rules.rule_ledger(docs).collect():
