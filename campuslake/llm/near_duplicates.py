@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,10 @@ from campuslake.llm.text import mix, shingle_set, word_hashes
 
 WIDTH = 5
 PERCENT = 85
-BANDS, ROWS = 36, 7
+ROWS = 7
 BLOCK = 128
+# Share of the pairs at exactly the least similarity that may agree on no band.
+MISSED = 1e-6
 
 # How far the share of agreeing minima may fall below a pair's true similarity
 # before the pair is ruled out: five standard deviations of the estimate.
@@ -42,26 +45,32 @@ def _hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
     return made[:count] | np.uint32(1), made[count:]
 
 
-_MULTIPLY, _ADD = _hash_functions(BANDS * ROWS)
+def bands_for(percent: int) -> int:
+    """Bands that let at most ``MISSED`` of the pairs with a similarity of ``percent`` go unseen."""
+    agree = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The least value of every hash function over a set, a slice of the set at a time."""
-    least = np.full(len(_ADD), 0xFFFFFFFF, dtype=np.uint32)
+    multiply, add = functions
+    least = np.full(len(add), 0xFFFFFFFF, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 512):
-        np.minimum(least, (short[at : at + 512, None] * _MULTIPLY + _ADD).min(axis=0), out=least)
+        np.minimum(least, (short[at : at + 512, None] * multiply + add).min(axis=0), out=least)
     return least
 
 
 def _band_keys(least: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in least.reshape(BANDS, ROWS).T.astype(np.uint64):
+    keys = np.arange(len(least) // ROWS, dtype=np.uint64)
+    for row in least.reshape(-1, ROWS).T.astype(np.uint64):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
     return keys.view(np.int64)
 
 
-def _signed(width: int):
+def _signed(width: int, bands: int):
+    functions = _hash_functions(bands * ROWS)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = [], [], []
@@ -70,7 +79,7 @@ def _signed(width: int):
                     shingles = shingle_set(words[begin:end], width)
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    keys.append(_band_keys(minima(shingles)) if len(shingles) else None)
+                    keys.append(_band_keys(minima(shingles, functions)) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "digest", "bands"],
@@ -79,8 +88,9 @@ def _signed(width: int):
     return sign
 
 
-def _with_sets(width: int):
+def _with_sets(width: int, bands: int):
     """Replace the text by its shingle set and one byte of each minimum."""
+    functions = _hash_functions(bands * ROWS)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +99,7 @@ def _with_sets(width: int):
                 for begin, end in zip(edges[:-1], edges[1:]):
                     shingles = shingle_set(words[begin:end], width)
                     made.append(shingles.tobytes())
-                    signs.append(mix(minima(shingles).astype(np.uint64)).astype(np.uint8).tobytes())
+                    signs.append(mix(minima(shingles, functions).astype(np.uint64)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("node", "family", "block", "blocks")] + [pa.array(made, pa.binary()), pa.array(signs, pa.binary())],
                 ["node", "family", "block", "blocks", "shingles", "sign"],
@@ -157,8 +167,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     """
     tables = tables or RunTables(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    bands = bands_for(percent)
     signed = tables.keep(
-        texts.mapInArrow(_signed(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signed"
+        texts.mapInArrow(_signed(width, bands), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signed"
     )
 
     # One node for each distinct set, named by the smallest id that has it.
@@ -181,7 +192,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     pairs = (
         texts.join(members.hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
         .select("node", "family", "block", "blocks", "text")
-        .mapInArrow(_with_sets(width), "node long, family long, block int, blocks int, shingles binary, sign binary")
+        .mapInArrow(_with_sets(width, bands), "node long, family long, block int, blocks int, shingles binary, sign binary")
         .select("*", other.alias("other"))
         .select("node", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "shingles", "sign")
     )

@@ -17,6 +17,9 @@ from campuslake.llm.packing import TOKENIZER, packed_sequences
 from campuslake.llm.quality_rules import drop_low_quality
 from campuslake.llm.storage import RunTables
 
+# Least overlap, in percent, of documents that count as near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that break a rule of the current quality policy."""
@@ -30,7 +33,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=NEAR_COPY_PERCENT)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

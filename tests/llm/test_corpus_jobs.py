@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from campuslake.llm import decontamination, language_model, license_scan, line_copies, near_duplicates
 from campuslake.llm import packing, quality_rules, rans, sharding, token_counts, token_files
 
@@ -72,6 +73,16 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_overlap(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 windows each, of which 90 are shared: 90 of 110, or 82 percent.
+    texts = [(1, " ".join(words)), (2, " ".join(words[10:] + [f"v{i}" for i in range(10)]))]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+    for percent in (80, 85):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.bands_for(percent) <= 1e-6
+
+
 def test_copied_lines_match_all_pairs(docs, rows):
     lines = sorted(((r[0], n), w) for r in rows for n, line in enumerate((r[1] or "").split("\n")) if len(w := _words(line)) >= 5)
     want = {at for k, (at, w) in enumerate(lines) if any(_apart(w, v) <= 1 for _, v in lines[:k])}
