@@ -1,10 +1,12 @@
 """Documents that hold benchmark questions, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders, other words stay.  Windows of template words are joined by hash
+placeholders, other words stay; a name of several words is one placeholder.  Windows of template words are joined by hash
 between documents and benchmark items.  Where an item's windows line up in a
 document, the values behind the placeholders are compared: a
 re-parameterised question replaces each value by one other value throughout.
+Words added or left out move what follows them, so a passage is put together
+from windows at neighbouring distances.
 
 A bitmap of fixed size, made from the benchmark's windows, lets the scan of
 the documents pass on only windows that can match.
@@ -16,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm.text import find_words, hash_runs, text_blocks, window_hashes
+from campuslake.llm.text import find_words, hash_runs, mix, text_blocks, window_hashes
 
 WIDTH = 8
 MIN_SHARE = 0.5
@@ -40,6 +42,8 @@ _UPPER = (_bytes >= 65) & (_bytes <= 90)
 _WORD = _DIGIT | _UPPER | ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
 _POINT = np.isin(_bytes, [44, 46])
 _STOP = np.isin(_bytes, [10, 33, 46, 58, 63])
+# Between two names, these mean that they are not one.
+_APART = _STOP | np.isin(_bytes, list(b',;/|()[]"'))
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -72,8 +76,16 @@ def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         unit[1:] = number[:-1]
         unit &= np.isin(values, _UNIT_HASHES) & ~number
         code = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(capital & inner, _NAME, np.uint64(0))))
-        words = np.where(code > 0, code, values)
-        slots = np.where(code > 0, values, np.uint64(0))
+        # Names side by side are one name.
+        apart = np.concatenate([[0], np.cumsum(_APART[block])])
+        heads = np.ones(len(begins), dtype=bool)
+        heads[1:] = (code[1:] != _NAME) | (code[:-1] != _NAME) | (apart[begins[1:]] != apart[ends[:-1]])
+        at = np.flatnonzero(heads)
+        within = (np.arange(len(begins)) - at[np.cumsum(heads) - 1]).astype(np.uint64) if len(at) else values
+        whole = np.add.reduceat(mix(values + within), at) if len(at) else values
+        words = np.where(code > 0, code, values)[at]
+        slots = np.where(code[at] > 0, whole, np.uint64(0))
+        rows = np.searchsorted(begins[at], edges)
         for row, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
             yield first + row, words[a:b], slots[a:b]
 
@@ -112,10 +124,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, m
     """Pairs of a document and a benchmark item whose template it holds.
 
     Returns ``doc_id, item_id, share, n_slots, n_changed``: the share of the
-    item's windows found in a row, its placeholders compared, and how many of
+    item's windows found in one passage, its placeholders compared, and how many of
     them have another value in the document.  A pair counts when ``share`` is
     at least ``min_share`` and every value of the item stands for one value of
-    the document.  Items with fewer than ``width`` words cannot be found.
+    the document.  Words added or left out may move the parts of a passage by up
+    to half of the item's length.  Items with fewer than ``width`` words cannot be found.
     Null and empty texts hold nothing; rows without an id are left out; rows
     that repeat an id count as one document.  Other columns are not read.
     Empty tables give an empty result.
@@ -130,22 +143,44 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, m
     for row in words.collect():
         bitmap[row.word] = row.bits & 0xFFFFFFFFFFFFFFFF
 
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"), (F.max("place") + width).alias("n_words"))
     wanted = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     met = texts.mapInArrow(_windows("doc_id", width, bitmap), f"doc_id long, {schema}").join(wanted, "window")
 
-    # One passage of a document keeps one distance between its places and the item's.
-    passages = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.countDistinct("item_place").alias("found"),
-        F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", lambda i, d: F.struct(i.alias("item"), d.alias("doc")))))).alias("pairs"),
+    # A part of a passage that has no word more or less keeps one distance between its places and the item's.
+    one_to_one = lambda pairs: F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == F.size(pairs)
+    parts = (
+        met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(
+            F.collect_set("item_place").alias("places"),
+            F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", lambda i, d: F.struct(i.alias("item"), d.alias("doc")))))).alias("pairs"),
+        )
+        .where(one_to_one(F.col("pairs")))
+        .join(sizes, "item_id")
     )
+
+    # Stretches of distances overlap by half, so that parts close enough to each other share one.
+    stretch = F.floor(F.col("shift") / F.greatest(F.lit(width), F.col("n_words") / 2))
+    passages = (
+        parts.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+        .groupBy("doc_id", "item_id", "n_windows", "stretch")
+        .agg(F.sum(F.size("places")).alias("most"), F.collect_list(F.struct(F.size("places").alias("n"), "shift", "places", "pairs")).alias("parts"))
+        .where(F.col("most") >= min_share * F.col("n_windows"))
+    )
+
+    def joined(passage: Column, part: Column) -> Column:
+        """The passage with a part added, unless the part gives one of its values another meaning."""
+        pairs = F.array_union(passage["pairs"], part["pairs"])
+        more = F.struct(F.array_union(passage["places"], part["places"]).alias("places"), pairs.alias("pairs"))
+        return F.when(one_to_one(pairs), more).otherwise(passage)
+
+    nothing = F.expr("cast(named_struct('places', array(), 'pairs', array()) as struct<places: array<bigint>, pairs: array<struct<item: bigint, doc: bigint>>>)")
     return (
-        passages.join(sizes, "item_id")
-        .withColumn("share", F.col("found") / F.col("n_windows"))
+        passages.withColumn("passage", F.aggregate(F.reverse(F.array_sort("parts")), nothing, joined))
+        .select("doc_id", "item_id", (F.size("passage.places") / F.col("n_windows")).alias("share"), "passage.pairs")
         .where(F.col("share") >= min_share)
-        .where(F.size(F.array_distinct(F.transform("pairs", lambda p: p.item))) == F.size("pairs"))
-        .withColumn("changed", F.size(F.filter("pairs", lambda p: p.item != p.doc)))
+        .withColumn("changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"])))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("share", -F.col("changed"), F.size("pairs").alias("n_slots"), "changed")).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.n_slots", F.col("best.changed").alias("n_changed"))

@@ -172,6 +172,18 @@ def test_leaks_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def test_leaks_found_with_longer_names_and_words_added_or_left_out(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    words[20], words[40] = "Boston", "Paris"
+    item = " ".join(words)
+    renamed = item.replace("Boston", "New York").replace("Paris", "Rio Grande City")
+    moved = " ".join(words[:18] + ["so", "then"] + words[18:38] + words[39:])
+    other = " ".join(words[:15] + ["x"] * 400 + words[45:])
+    docs = spark.createDataFrame([(1, renamed), (2, moved), (3, other), (4, "### $$$")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_slots, r.n_changed) for r in found.collect()} == {(1, 2, 2), (2, 2, 0)}
+
+
 def test_license_notices_are_named(spark, docs):
     lines = {1: "Released under the MIT License.", 2: "Licensed under CC BY-NC 4.0.", 3: "A plain line about trains and rain."}
     more = spark.createDataFrame([(i, f"first line\n{line}") for i, line in lines.items()], "doc_id long, text string")
