@@ -8,6 +8,9 @@ re-parameterised question replaces each value by one other value throughout.
 Words added or left out move what follows them, so a passage is put together
 from windows at neighbouring distances.
 
+Short items, and items made mostly of numbers, units and names, leave no
+template worth a search.  They are searched for word for word.
+
 A bitmap of fixed size, made from the benchmark's windows, lets the scan of
 the documents pass on only windows that can match.
 """
@@ -54,8 +57,8 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
-def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text its row, template words and, for placeholders, the values behind them (0 elsewhere)."""
+def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its row, template words, the values behind placeholders (0 elsewhere) and the words as written."""
     for first, edges, block in text_blocks(column):
         if not len(block):
             continue
@@ -85,37 +88,57 @@ def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         whole = np.add.reduceat(mix(values + within), at) if len(at) else values
         words = np.where(code > 0, code, values)[at]
         slots = np.where(code[at] > 0, whole, np.uint64(0))
-        rows = np.searchsorted(begins[at], edges)
-        for row, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
-            yield first + row, words[a:b], slots[a:b]
+        heads = np.searchsorted(begins[at], edges)
+        for row, (a, b, c, d) in enumerate(zip(heads[:-1], heads[1:], rows[:-1], rows[1:])):
+            yield first + row, words[a:b], slots[a:b], values[c:d]
+
 
+def _windows(id_column: str, width: int, bitmap: np.ndarray | None, literal_widths: tuple[int, ...] = ()):
+    """Windows with their place and slot values; only those in the bitmap, where there is one.
+
+    ``literal`` is 0 for template windows and the width of windows of words as
+    written.  Without a bitmap only texts that have no usable template window
+    get the latter; with one, every text gets those of ``literal_widths``.
+    """
 
-def _windows(id_column: str, width: int, bitmap: np.ndarray | None):
-    """Template windows with their place and slot values; only those in the bitmap, where there is one."""
+    def in_bitmap(found: np.ndarray) -> np.ndarray:
+        bit = found & np.uint64((1 << _BITMAP_BITS) - 1)
+        return np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+
+    def of_text(words: np.ndarray, slots: np.ndarray, written: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        found = window_hashes(words, width)
+        if bitmap is not None:
+            yield 0, in_bitmap(found), found
+            for size in literal_widths:
+                found = window_hashes(written, size)
+                at = in_bitmap(found)
+                # An item shorter than the width is one window: its first place is enough.
+                yield size, at if size == width else at[np.unique(found[at], return_index=True)[1]], found
+            return
+        # A window that is mostly placeholders says too little.
+        open_slots = np.convolve(slots > 0, np.ones(width, dtype=int), "valid") if len(found) else found
+        at = np.flatnonzero(open_slots <= width // 2)
+        if len(at):
+            yield 0, at, found
+        elif len(written):
+            found = window_hashes(written, min(width, len(written)))
+            yield min(width, len(written)), np.arange(len(found)), found
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, places, hashes, values = [], [], [], []
+            owners, places, hashes, literals, values = [], [], [], [], []
             ids = batch.column(id_column)
-            for row, words, slots in templates(batch.column("text")):
-                found = window_hashes(words, width)
-                if bitmap is not None:
-                    bit = found & np.uint64((1 << _BITMAP_BITS) - 1)
-                    at = np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
-                else:
-                    # A window that is mostly placeholders says too little.
-                    open_slots = np.convolve(slots > 0, np.ones(width, dtype=int), "valid") if len(found) else found
-                    at = np.flatnonzero(open_slots <= width // 2)
-                if len(at):
-                    owners += [ids[row].as_py()] * len(at)
-                    places.append(at)
-                    hashes.append(found[at].view(np.int64))
-                    values += [slots[p : p + width][slots[p : p + width] > 0].view(np.int64) for p in at]
+            for row, words, slots, written in templates(batch.column("text")):
+                for literal, at, found in of_text(words, slots, written):
+                    if len(at):
+                        owners += [ids[row].as_py()] * len(at)
+                        places.append(at)
+                        hashes.append(found[at].view(np.int64))
+                        literals += [literal] * len(at)
+                        values += [[] if literal else slots[p : p + width][slots[p : p + width] > 0].view(np.int64) for p in at]
             flat = lambda x: np.concatenate(x) if x else np.zeros(0, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owners, pa.int64()), pa.array(flat(places), pa.int64()), pa.array(flat(hashes), pa.int64()), pa.array(values, pa.list_(pa.int64()))],
-                [id_column, "place", "window", "slots"],
-            )
+            columns = [(owners, pa.int64()), (flat(places), pa.int64()), (flat(hashes), pa.int64()), (literals, pa.int32()), (values, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], [id_column, "place", "window", "literal", "slots"])
 
     return windows
 
@@ -128,43 +151,48 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, m
     them have another value in the document.  A pair counts when ``share`` is
     at least ``min_share`` and every value of the item stands for one value of
     the document.  Words added or left out may move the parts of a passage by up
-    to half of the item's length.  Items with fewer than ``width`` words cannot be found.
+    to half of the item's length.  An item with fewer than ``width`` words, or
+    with more placeholders than other words throughout, counts where the
+    document holds all of it word for word; it has no slots.
     Null and empty texts hold nothing; rows without an id are left out; rows
     that repeat an id count as one document.  Other columns are not read.
     Empty tables give an empty result.
     """
-    schema = "place long, window long, slots array<long>"
+    schema = "place long, window long, literal int, slots array<long>"
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = items.mapInArrow(_windows("item_id", width, None), f"item_id long, {schema}")
 
     bit = F.col("window").bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
-    words = items.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, int(window & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    words = items.select("literal", F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, int(window & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"), F.collect_set("literal").alias("literals"))
     bitmap = np.zeros(1 << (_BITMAP_BITS - 6), dtype=np.uint64)
+    literals = set()
     for row in words.collect():
         bitmap[row.word] = row.bits & 0xFFFFFFFFFFFFFFFF
+        literals.update(row.literals)
 
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"), (F.max("place") + width).alias("n_words"))
-    wanted = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    sizes = items.groupBy("item_id", "literal").agg(F.countDistinct("place").alias("n_windows"), (F.max("place") + width).alias("n_words"))
+    wanted = items.select("item_id", "literal", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = texts.mapInArrow(_windows("doc_id", width, bitmap), f"doc_id long, {schema}").join(wanted, "window")
+    met = texts.mapInArrow(_windows("doc_id", width, bitmap, tuple(sorted(literals - {0}))), f"doc_id long, {schema}").join(wanted, ["window", "literal"])
 
     # A part of a passage that has no word more or less keeps one distance between its places and the item's.
     one_to_one = lambda pairs: F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == F.size(pairs)
     parts = (
-        met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        met.groupBy("doc_id", "item_id", "literal", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.collect_set("item_place").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", lambda i, d: F.struct(i.alias("item"), d.alias("doc")))))).alias("pairs"),
         )
         .where(one_to_one(F.col("pairs")))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "literal"])
+        .where((F.col("literal") == 0) | (F.size("places") == F.col("n_windows")))
     )
 
     # Stretches of distances overlap by half, so that parts close enough to each other share one.
     stretch = F.floor(F.col("shift") / F.greatest(F.lit(width), F.col("n_words") / 2))
     passages = (
         parts.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-        .groupBy("doc_id", "item_id", "n_windows", "stretch")
+        .groupBy("doc_id", "item_id", "literal", "n_windows", "stretch")
         .agg(F.sum(F.size("places")).alias("most"), F.collect_list(F.struct(F.size("places").alias("n"), "shift", "places", "pairs")).alias("parts"))
         .where(F.col("most") >= min_share * F.col("n_windows"))
     )

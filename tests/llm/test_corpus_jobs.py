@@ -184,6 +184,14 @@ def test_leaks_found_with_longer_names_and_words_added_or_left_out(spark):
     assert {(r.doc_id, r.n_slots, r.n_changed) for r in found.collect()} == {(1, 2, 2), (2, 2, 0)}
 
 
+def test_leaks_of_items_without_a_template_are_found_word_for_word(spark):
+    items = [(1, "What is 12 plus 30?"), (2, "Add 3 kg 4 kg 5 kg 6 kg 7 kg 8 kg 9 kg"), (3, "")]
+    texts = [(1, "He asked: what is 12 plus 30? Nobody knew."), (2, "What is 12 plus 31?"), (3, f"First {items[1][1]}."), (4, items[1][1].replace("6", "2"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1.0, 0, 0), (3, 2, 1.0, 0, 0)}
+
+
 def test_license_notices_are_named(spark, docs):
     lines = {1: "Released under the MIT License.", 2: "Licensed under CC BY-NC 4.0.", 3: "A plain line about trains and rain."}
     more = spark.createDataFrame([(i, f"first line\n{line}") for i, line in lines.items()], "doc_id long, text string")
