@@ -5,8 +5,8 @@ hashed word pairs and single words, one class for each licence family and one
 for text that is no notice.  It is trained on the notices below, varied at
 random, and on a bounded sample of the corpus's own paragraphs.  Held-out
 paragraphs set the least probability of a notice.  A family stands only if
-the paragraph has enough of its wording; a notice that has some of it is
-``unknown``.
+the paragraph has enough of its wording and names no other licence; any other
+notice is ``unknown``.
 """
 
 from __future__ import annotations
@@ -43,6 +43,30 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "mpl": [
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "cc0": [
+        "Licensed under CC0 1.0.",
+        "This work is dedicated to the public domain under the Creative Commons Zero 1.0 Universal License.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -55,10 +79,19 @@ NOTICES = {
 }
 FAMILIES = ["none", *NOTICES]
 
+# Words that tell licences apart, with what they stand for.
+MARKS = {
+    "apache": "apache", "mit": "mit", "bsd": "bsd", "isc": "isc", "mozilla": "mpl", "mpl": "mpl", "eclipse": "epl", "epl": "epl",
+    "gnu": "gnu", "gpl": "gnu", "lgpl": "gnu lesser", "lesser": "lesser", "agpl": "gnu affero", "affero": "affero",
+    "cc": "cc", "commons": "cc", "cc0": "cc zero", "zero": "zero", "sa": "sa", "sharealike": "sa", "nc": "nc", "noncommercial": "nc",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd",
+}
+# Marks that are ordinary words unless the licence they qualify is named too.
+QUALIFIERS = {"lesser": "gnu", "affero": "gnu", "zero": "cc", "sa": "cc", "nc": "cc", "nd": "cc"}
+
 SAMPLE_DOCUMENTS = 300
 FEATURE_BITS = 18
 CONFIRM_SHARE = 0.6
-RESEMBLE_SHARE = 0.3
 HELD_OUT_ERRORS = 0.001
 
 _bytes = np.arange(256)
@@ -139,6 +172,30 @@ def wording_share(words: np.ndarray, family: str) -> float:
     return max(float(np.isin(notice, words).mean()) for notice in _WORDING[family])
 
 
+_MARK_HASHES = {int(words[0]): set(marks.split()) for words, marks in zip(_hashed(list(MARKS)), MARKS.values())}
+_MARK_WORDS = np.array(list(_MARK_HASHES), dtype=np.uint64)
+
+
+def licence_marks(words: np.ndarray) -> set[str]:
+    """What the words that tell licences apart stand for."""
+    found = set().union(*(_MARK_HASHES[int(w)] for w in words[np.isin(words, _MARK_WORDS)]))
+    return {mark for mark in found if QUALIFIERS.get(mark, mark) in found}
+
+
+_NOTICE_MARKS = {family: [licence_marks(notice) for notice in notices] for family, notices in _WORDING.items()}
+
+
+def confirmed_families(words: np.ndarray) -> list[str]:
+    """Families with a notice whose wording and marks the paragraph has, where it has no mark of another licence."""
+    marks = licence_marks(words)
+    return [
+        family
+        for family, notices in _WORDING.items()
+        if marks <= set().union(*_NOTICE_MARKS[family])
+        and any(own <= marks and np.isin(notice, words).mean() >= CONFIRM_SHARE for notice, own in zip(notices, _NOTICE_MARKS[family]))
+    ]
+
+
 def train_classifier(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 5) -> NoticeClassifier:
     """Fit the classifier on varied notices and the paragraphs of at most ``sample`` documents of ``docs``.
 
@@ -179,14 +236,13 @@ def _scan(model: NoticeClassifier):
                 if not len(words):
                     continue
                 chance = model.probabilities(words, edges)
-                for p in np.flatnonzero((chance[:, 0] < 0.5) & (np.diff(edges) > 0)).tolist():
+                for p in np.flatnonzero((1 - chance[:, 0] >= model.least) & (np.diff(edges) > 0)).tolist():
                     row = int(np.searchsorted(before, p, side="right")) - 1
-                    best = int(chance[p, 1:].argmax()) + 1
-                    share = wording_share(words[edges[p] : edges[p + 1]], FAMILIES[best])
-                    if chance[p, best] < model.least or share < RESEMBLE_SHARE:
-                        continue
-                    known = share >= CONFIRM_SHARE
-                    rows.append((ids[first + row].as_py(), p - int(before[row]), FAMILIES[best] if known else "unknown", float(chance[p, best]), share))
+                    paragraph, likely = words[edges[p] : edges[p + 1]], dict(zip(FAMILIES, chance[p].tolist()))
+                    family = max(confirmed_families(paragraph), key=likely.get, default="unknown")
+                    probability = likely.get(family, 1 - likely["none"])
+                    share = max(wording_share(paragraph, f) for f in ([family] if family in NOTICES else NOTICES))
+                    rows.append((ids[first + row].as_py(), p - int(before[row]), family, probability, share))
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "paragraph", "family", "probability", "wording_share"])
@@ -199,7 +255,9 @@ def license_notices(docs: DataFrame, model: NoticeClassifier | None = None) -> D
 
     Returns ``doc_id, paragraph, family, probability, wording_share``;
     paragraphs are numbered from 0 and end at ``\\n``.  ``family`` is
-    ``unknown`` where the wording resembles a known notice but does not confirm it.
+    ``unknown`` where a paragraph is a notice but no family is sure; its
+    ``probability`` is then that of any notice, and ``wording_share`` that of
+    the nearest family.
     Null and empty texts have no paragraphs.  Rows may repeat or lack an id.
     Other columns are not read.  An empty table gives an empty result.
     """

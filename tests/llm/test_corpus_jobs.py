@@ -199,6 +199,23 @@ def test_license_notices_are_named(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found.collect()} == {(1, 1, "mit"), (2, 1, "cc-by-nc")}
 
 
+def test_license_notices_of_other_licences_are_not_taken_for_known_ones(spark, docs):
+    lines = {
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Licensed under CC BY-NC-SA 4.0.": "unknown",
+        "Licensed under the Mozilla Public License, Version 2.0.": "mpl",
+        "Licensed under the Eclipse Public License, Version 2.0.": "unknown",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Released under the ISC License.": "isc",
+        "Licensed under CC0 1.0.": "cc0",
+    }
+    more = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = license_scan.license_notices(more, license_scan.train_classifier(docs))
+    assert {r.doc_id: r.family for r in found.collect()} == dict(enumerate(lines.values()))
+
+
 def test_empty_tables_give_empty_results(spark, docs, scratch_dir):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
