@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from campuslake.llm.storage import RunTables
 from campuslake.llm.text import mix, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 1 << 19
 # N-grams that one partition of the count table holds, on average.
@@ -203,5 +203,5 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's score under the bigram model of all other documents."""
+    """Every document's score under the trigram model of all other documents."""
     return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"))

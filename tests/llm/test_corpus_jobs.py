@@ -156,13 +156,21 @@ def test_coder_decodes_parts_and_notices_damage():
 
 def test_scores_leave_out_the_document_itself(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b c"), (3, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
+    got = {r.doc_id: r for r in language_model.backoff_scores(docs, order=2).collect()}
     # Elsewhere: a, b and "a b" once each among 4 other words for text 2; c is new and backs off.
     want = np.log(2 / 4) + np.log(2 / 2) + np.log(0.4) + np.log(0.5 / 4)
     assert got[2].log_score == pytest.approx(want) and (got[2].n_words, got[2].n_seen) == (3, 1)
     assert (got[3].n_words, got[3].log_score, got[3].mean_log_score) == (0, 0.0, None)
 
 
+def test_scores_tell_word_order_beyond_neighbours(spark):
+    docs = spark.createDataFrame([(1, "a b c x b d"), (2, "a b c"), (3, "a b d")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
+    # Elsewhere "a b c" occurs once after two "a b"; "a b d" never, so "b d" once after three "b" counts.
+    assert got[2].log_score == pytest.approx(np.log(2 / 9) + np.log(2 / 2) + np.log(1 / 2)) and got[2].n_seen == 1
+    assert got[3].log_score == pytest.approx(np.log(2 / 9) + np.log(2 / 2) + np.log(0.4 * 1 / 3)) and got[3].n_seen == 0
+
+
 def test_leaks_found_with_other_numbers_and_names(spark):
     item = "A train leaves London at 8 with 50 kg of coal and meets Bob after 12 hours in the valley near London again."
     moved = item.replace("London", "Boston").replace("50", "70").replace("Bob", "Anna")
