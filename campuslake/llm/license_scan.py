@@ -5,8 +5,8 @@ hashed word pairs and single words, one class for each licence family and one
 for text that is no notice.  It is trained on the notices below, varied at
 random, and on a bounded sample of the corpus's own paragraphs.  Held-out
 paragraphs set the least probability of a notice.  A family stands only if
-the paragraph has enough of its wording and names no other licence; any other
-notice is ``unknown``.
+the paragraph has enough of its wording and names no other licence; a notice
+that has some wording of any family is ``unknown``.
 """
 
 from __future__ import annotations
@@ -92,6 +92,7 @@ QUALIFIERS = {"lesser": "gnu", "affero": "gnu", "zero": "cc", "sa": "cc", "nc":
 SAMPLE_DOCUMENTS = 300
 FEATURE_BITS = 18
 CONFIRM_SHARE = 0.6
+RESEMBLE_SHARE = 0.3
 HELD_OUT_ERRORS = 0.001
 
 _bytes = np.arange(256)
@@ -242,6 +243,8 @@ def _scan(model: NoticeClassifier):
                     family = max(confirmed_families(paragraph), key=likely.get, default="unknown")
                     probability = likely.get(family, 1 - likely["none"])
                     share = max(wording_share(paragraph, f) for f in ([family] if family in NOTICES else NOTICES))
+                    if share < RESEMBLE_SHARE:
+                        continue
                     rows.append((ids[first + row].as_py(), p - int(before[row]), family, probability, share))
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
