@@ -159,6 +159,31 @@ def history_from_increments(increments: DataFrame, keys: tuple[str, ...] = ("uid
     ).select(*HISTORY_COLUMNS)
 
 
+def repair_history(history: DataFrame, keys: tuple[str, ...] = ("uid", "dn")) -> DataFrame:
+    """A sound history: one version valid on any date from each key's first start on.
+
+    A stored history is sound if no start repeats, each version ends where the
+    next one starts and the last is open.  Otherwise versions that share a
+    start become one, with the last one's running total and the highest level,
+    and all end dates are set anew.  ``repaired`` tells the two apart.
+    Unreadable totals count 0.
+    """
+    k = list(keys)
+    versions = history.select(
+        *k, "start_time", F.col("end_time").cast("string").alias("end_time"), "vip_level",
+        F.coalesce(stored_total(F.col("paymoney")), F.lit(0)).cast(TOTAL).alias("paymoney"),
+    )
+    following = F.lead("start_time").over(Window.partitionBy(*k).orderBy("start_time", "end_time", "paymoney"))
+    broken = following.eqNullSafe(F.col("start_time")) | ~F.col("end_time").eqNullSafe(F.coalesce(following, F.lit(OPEN_END)))
+    marked = versions.withColumn("broken", broken).withColumn("repaired", F.max("broken").over(Window.partitionBy(*k)))
+    # A sound history has one version for each start, which this leaves as it is.
+    merged = marked.groupBy(*k, "start_time", "repaired").agg(
+        F.max(F.struct("end_time", "paymoney")).alias("last"), F.max("vip_level").alias("vip_level")
+    )
+    ends = F.coalesce(F.lead("start_time").over(Window.partitionBy(*k).orderBy("start_time")), F.lit(OPEN_END))
+    return merged.select(*k, "start_time", ends.alias("end_time"), F.col("last.paymoney").alias("paymoney"), "vip_level", "repaired")
+
+
 def history_as_of(history: DataFrame, date: str, keys: tuple[str, ...] = ("uid", "dn")) -> DataFrame:
     """The version of each key valid on ``date`` (``yyyy-MM-dd``).
 

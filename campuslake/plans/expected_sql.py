@@ -599,12 +599,17 @@ SELECT uid, dn, CAST(sum(coalesce(paymoney, 0)) AS DECIMAL(20,4)) AS paymoney, c
 FROM p WHERE uid IS NOT NULL GROUP BY uid, dn"""
 
 
-def _with_landed(alias: str, table: str) -> str:
+def _landed_rows(table: str) -> str:
+    """As :func:`detail_sql`, with the landing day of each row."""
     spec = S.SPECS[table]
     cols = ",\n  ".join(f"{_rule(c)} AS {c.name}" for c in spec.columns)
     src = f"(SELECT landed, CASE WHEN {IS_OBJECT} THEN line END AS line FROM {spec.source}"
     src += f" WHERE log = '{spec.log}')" if spec.log else ")"
-    return f"WITH {alias} AS (SELECT landed,\n  {cols}\nFROM {src}\nWHERE line IS NOT NULL)"
+    return f"SELECT landed,\n  {cols}\nFROM {src}\nWHERE line IS NOT NULL"
+
+
+def _with_landed(alias: str, table: str) -> str:
+    return f"WITH {alias} AS ({_landed_rows(table)})"
 
 
 STREAM_REGISTRATIONS_PER_DAY = f"""{_with_landed('r', 'dwd_member_regtype')}
@@ -802,6 +807,133 @@ WHERE date_diff('day', TRY_STRPTIME(dt, '%Y%m%d'), TRY_STRPTIME(landed, '%Y%m%d'
 GROUP BY dt, dn"""
 
 
+# ------------------------------------------------- facts against dimensions, and across areas
+
+_GAP_KEYS = [
+    ("dwd_member", "ad_id", "SELECT adid AS value, dn, NULL AS dt FROM ad"),
+    ("dwd_member_regtype", "websiteid", "SELECT siteid, dn, NULL FROM ws"),
+    ("dwd_pcentermempaymoney", "vip_id", "SELECT vip_id, dn, NULL FROM vl"),
+    ("dwd_course_shopping_cart", "courseid", "SELECT courseid, dn, dt FROM sc"),
+    ("dwd_qz_member_paper_question", "chapterid", "SELECT chapterid, dn, dt FROM ch JOIN cl USING (chapterlistid, dt, dn) JOIN pt USING (chapterid, dt, dn) JOIN pq USING (pointid, dt, dn)"),
+    ("dwd_qz_member_paper_question", "sitecourseid", "SELECT sitecourseid, dn, dt FROM sk JOIN co USING (courseid, dt, dn) JOIN su USING (courseid, dt, dn)"),
+    ("dwd_qz_member_paper_question", "majorid", "SELECT majorid, dn, dt FROM mj JOIN qw USING (siteid, dt, dn) JOIN bu USING (businessid, dt, dn)"),
+    ("dwd_qz_member_paper_question", "paperviewid", "SELECT paperviewid, dn, dt FROM pv JOIN pp USING (paperid, dt, dn)"),
+    ("dwd_qz_member_paper_question", "questionid", "SELECT questionid, dn, dt FROM qu JOIN qt USING (questypeid, dt, dn)"),
+]
+
+
+def dimension_gap_report() -> str:
+    ctes = _with(
+        ad="dwd_base_ad", ws="dwd_base_website", vl="dwd_vip_level", sc="dwd_sale_course", ch="dwd_qz_chapter", cl="dwd_qz_chapter_list",
+        pt="dwd_qz_point", pq="dwd_qz_point_question", sk="dwd_qz_site_course", co="dwd_qz_course", su="dwd_qz_course_edusubject",
+        mj="dwd_qz_major", qw="dwd_qz_website", bu="dwd_qz_business", pv="dwd_qz_paper_view", pp="dwd_qz_paper", qu="dwd_qz_question",
+        qt="dwd_qz_question_type", **{table: table for table in dict.fromkeys(t for t, _, _ in _GAP_KEYS)},
+    )
+    parts = [
+        f"""SELECT '{table}' AS fact_table, '{key}' AS key_column, f.dt, f.dn, count(*) AS num_rows,
+  count(*) FILTER (WHERE d.value IS NULL) AS unmatched, count(DISTINCT f.{key}) FILTER (WHERE d.value IS NULL) AS missing_keys
+FROM {table} f LEFT JOIN (SELECT DISTINCT * FROM ({known}) k(value, dn, dt)) d
+  ON f.{key} = d.value AND f.dn = d.dn{'' if 'NULL' in known else ' AND f.dt = d.dt'}
+GROUP BY f.dt, f.dn"""
+        for table, key, known in _GAP_KEYS
+    ]
+    return ctes + "\n" + "\nUNION ALL ".join(parts)
+
+
+PAPER_TIME_OUTLIERS = f"""{_with(a='dwd_qz_member_paper_question')}
+SELECT paperviewid, dt, dn, userid, questionid, lasttime, spendtime, typical_time
+FROM (SELECT *, median(spendtime) OVER (PARTITION BY paperviewid, dn) AS typical_time FROM a WHERE spendtime > 0)
+WHERE spendtime > 3 * typical_time"""
+
+MISTAKE_REVIEW_LIST = f"""{_with(a='dwd_qz_member_paper_question', q='dwd_qz_question')},
+ranked AS (SELECT *, count(*) OVER w AS answers, count(*) FILTER (WHERE question_answer = 0) OVER w AS wrong_answers,
+    row_number() OVER (PARTITION BY userid, questionid, dn
+      ORDER BY dt DESC NULLS LAST, lasttime DESC NULLS LAST, question_answer) AS place
+  FROM a WHERE question_answer IN (0, 1) AND userid <> 0 AND questionid IS NOT NULL
+  WINDOW w AS (PARTITION BY userid, questionid, dn))
+SELECT r.userid, r.questionid, r.dn, r.answers, r.wrong_answers, r.dt AS last_dt, r.lasttime,
+  max(q.content) AS content, max(q.answer) AS answer, max(q.analysis) AS analysis
+FROM ranked r LEFT JOIN q ON q.questionid = r.questionid AND q.dn = r.dn AND q.dt = r.dt
+WHERE r.place = 1 AND r.question_answer = 0
+GROUP BY ALL"""
+
+_BASKETS = """b AS (SELECT DISTINCT orderid, dt, dn, courseid FROM c JOIN p USING (orderid, dt, dn) WHERE courseid IS NOT NULL)"""
+
+COURSES_BOUGHT_TOGETHER = f"""{_with(c='dwd_course_shopping_cart', p='dwd_course_pay')},
+{_BASKETS},
+n AS (SELECT dn, courseid, count(*) AS orders FROM b GROUP BY dn, courseid),
+s AS (SELECT dn, count(DISTINCT (orderid, dt)) AS baskets FROM b GROUP BY dn)
+SELECT x.dn, x.courseid, y.courseid AS other_courseid, count(*) AS orders, any_value(n.orders) AS course_orders,
+  count(*) / any_value(n.orders) AS confidence,
+  count(*) / any_value(n.orders) / (any_value(m.orders) / any_value(s.baskets)) AS lift
+FROM b x JOIN b y ON x.orderid = y.orderid AND x.dt = y.dt AND x.dn = y.dn AND x.courseid <> y.courseid
+JOIN n ON n.dn = x.dn AND n.courseid = x.courseid JOIN n m ON m.dn = y.dn AND m.courseid = y.courseid JOIN s ON s.dn = x.dn
+GROUP BY x.dn, x.courseid, y.courseid"""
+
+SITE_COURSE_FUNNEL = f"""{_with(r='dwd_member_regtype', a='dwd_qz_member_paper_question', k='dwd_qz_site_course', c='dwd_course_shopping_cart', p='dwd_course_pay', o='order_member', l='course_link')},
+{_BASKETS},
+m AS (SELECT uid, dn, min(dt) AS day FROM r WHERE uid <> 0 AND dn IS NOT NULL GROUP BY uid, dn),
+answered AS (SELECT DISTINCT m.uid, m.dn, m.day, k.courseid
+  FROM m JOIN a ON a.userid = m.uid AND a.dn = m.dn AND a.dt >= m.day
+  JOIN k ON k.sitecourseid = a.sitecourseid AND k.dt = a.dt AND k.dn = a.dn WHERE k.courseid IS NOT NULL),
+bought AS (SELECT DISTINCT m.uid, m.dn, l.quizcourseid AS courseid
+  FROM m JOIN o ON o.uid = m.uid AND o.dn = m.dn AND o.dt >= m.day
+  JOIN b ON b.orderid = o.orderid AND b.dt = o.dt AND b.dn = o.dn
+  JOIN l ON l.courseid = b.courseid AND l.dn = b.dn)
+SELECT dn, day AS dt, courseid, (SELECT count(*) FROM m WHERE m.dn = answered.dn AND m.day = answered.day) AS registered,
+  count(*) AS answered, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM bought WHERE bought.uid = answered.uid
+    AND bought.dn = answered.dn AND bought.courseid = answered.courseid)) AS bought
+FROM answered GROUP BY dn, day, courseid"""
+
+MEMBER_ACTIVITY_PROFILE = f"""{_with(m='dwd_member', p='dwd_pcentermempaymoney', a='dwd_qz_member_paper_question', o='order_member', c='dwd_course_pay')},
+members AS (SELECT uid, dn, min(dt) AS join_dt, max(dt) AS last_dt FROM m WHERE uid <> 0 AND dn IS NOT NULL GROUP BY uid, dn),
+paid AS (SELECT uid, dn, sum(paymoney) AS paid, max(dt) AS last_dt FROM p GROUP BY uid, dn),
+answers AS (SELECT userid AS uid, dn, count(*) AS answers, sum(question_answer) AS right_answers, max(dt) AS last_dt
+  FROM a WHERE question_answer IN (0, 1) GROUP BY userid, dn),
+named AS (SELECT DISTINCT uid, orderid, dt, dn FROM o WHERE orderid IS NOT NULL AND dt IS NOT NULL),
+orders AS (SELECT uid, dn, count(*) AS orders, max(dt) AS last_dt FROM named GROUP BY uid, dn),
+course AS (SELECT uid, dn, sum(paymoney) AS course_paid FROM named JOIN c USING (orderid, dt, dn) GROUP BY uid, dn)
+SELECT uid, dn, join_dt, CAST(coalesce(paid, 0) AS DECIMAL(20,4)) AS paid, coalesce(answers, 0) AS answers,
+  CAST(coalesce(right_answers, 0) AS BIGINT) AS right_answers, coalesce(orders, 0) AS orders,
+  CAST(coalesce(course_paid, 0) AS DECIMAL(20,4)) AS course_paid,
+  greatest(members.last_dt, paid.last_dt, answers.last_dt, orders.last_dt) AS last_dt
+FROM members LEFT JOIN paid USING (uid, dn) LEFT JOIN answers USING (uid, dn) LEFT JOIN orders USING (uid, dn)
+LEFT JOIN course USING (uid, dn)"""
+
+MEMBER_HISTORY_REPAIR = """WITH v AS (SELECT uid, dn, start_time, end_time, vip_level,
+    coalesce(TRY_CAST(paymoney AS DECIMAL(20,4)), 0) AS total FROM member_zipper),
+o AS (SELECT *, lead(start_time) OVER (PARTITION BY uid, dn ORDER BY start_time, end_time, total) AS next_start FROM v),
+b AS (SELECT *, max(CASE WHEN next_start = start_time OR end_time <> coalesce(next_start, '9999-12-31') THEN 1 ELSE 0 END)
+    OVER (PARTITION BY uid, dn) = 1 AS repaired FROM o),
+g AS (SELECT uid, dn, start_time, repaired, max(vip_level) AS vip_level,
+    arg_max(total, (end_time, total)) AS paymoney FROM b GROUP BY uid, dn, start_time, repaired)
+SELECT uid, dn, start_time, coalesce(lead(start_time) OVER (PARTITION BY uid, dn ORDER BY start_time), '9999-12-31') AS end_time,
+  paymoney, vip_level, repaired FROM g"""
+
+
+def landing_day_refresh(landing_day: str = "20260602") -> str:
+    facts = ["dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney", "dwd_qz_member_paper_question", "dwd_course_pay", "dwd_course_shopping_cart"]
+    ctes = ",\n".join([*[f"{t} AS ({_landed_rows(t)})" for t in facts], f"sc AS ({detail_sql('dwd_sale_course')})"])
+    parts = [
+        f"""SELECT '{t}' AS "table", dt, dn, count(*) FILTER (WHERE landed < '{landing_day}') AS rows_before, count(*) AS rows_after
+FROM {t} WHERE landed <= '{landing_day}' GROUP BY dt, dn HAVING max(landed) = '{landing_day}'"""
+        for t in facts
+    ]
+    detail = lambda until: f"""SELECT c.dt, c.dn, count(*) AS n FROM (SELECT * FROM dwd_course_shopping_cart WHERE landed {until}) c
+  LEFT JOIN sc USING (courseid, dt, dn)
+  LEFT JOIN (SELECT * FROM dwd_course_pay WHERE landed {until}) p ON p.orderid = c.orderid AND p.dt = c.dt AND p.dn = c.dn
+  GROUP BY c.dt, c.dn"""
+    parts.append(f"""SELECT 'dws_salecourse_detail', a.dt, a.dn, coalesce(b.n, 0), a.n
+FROM ({detail(f"<= '{landing_day}'")}) a LEFT JOIN ({detail(f"< '{landing_day}'")}) b ON a.dt = b.dt AND a.dn IS NOT DISTINCT FROM b.dn
+WHERE a.dt IS NOT NULL AND EXISTS (SELECT 1 FROM (SELECT landed, dt, dn FROM dwd_course_shopping_cart UNION ALL SELECT landed, dt, dn FROM dwd_course_pay) g
+  WHERE g.landed = '{landing_day}' AND g.dt = a.dt AND g.dn IS NOT DISTINCT FROM a.dn)""")
+    return f"WITH {ctes}\n" + "\nUNION ALL ".join(parts)
+
+
+def sales_model_build(day: str = DEFAULT_DAY) -> str:
+    return f"""SELECT 'dws_salecourse_detail' AS "table", dt, dn, count(*) AS num_rows FROM ({sales_detail(day)}) GROUP BY dt, dn"""
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     out = {name: detail_sql(table) for name, table in INGEST_QUERIES.items()}
@@ -856,5 +988,14 @@ def expected_sql() -> dict[str, str]:
     out["member_history"] = member_history()
     out["user_paper_detail"] = user_paper_detail()
     out["late_payment_matches"] = LATE_PAYMENT_MATCHES
+    out["dimension_gap_report"] = dimension_gap_report()
+    out["paper_time_outliers"] = PAPER_TIME_OUTLIERS
+    out["mistake_review_list"] = MISTAKE_REVIEW_LIST
+    out["courses_bought_together"] = COURSES_BOUGHT_TOGETHER
+    out["site_course_funnel"] = SITE_COURSE_FUNNEL
+    out["member_activity_profile"] = MEMBER_ACTIVITY_PROFILE
+    out["landing_day_refresh"] = landing_day_refresh()
+    out["sales_model_build"] = sales_model_build()
+    out["member_history_repair"] = MEMBER_HISTORY_REPAIR
     out.update(job_summaries())
     return out

@@ -11,16 +11,18 @@ a job twice leaves the same tables and summary as running it once.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campuslake.operators import history as H
 from campuslake.plans import members as M
 from campuslake.plans import quizzes as Q
 from campuslake.plans import sales as SL
 from campuslake.sources import snapshots
 from campuslake.sources import specs as S
 from campuslake.sources.catalog import LandedLogs, Warehouse
+from campuslake.sources.ingest import parse_log
 from campuslake.sources.raw import read_raw, table_path
 from campuslake.sources.tables import (
     REPLACE_PARTITIONS,
@@ -50,13 +52,22 @@ HISTORY_SCHEMA = T.StructType(
 # ---------------------------------------------------------------------------
 
 
-def load_details(spark: SparkSession, landed_root: str, out_root: str, tables: list[str], codec: str = "snappy") -> DataFrame:
-    """Parse and store the named detail tables; summary of every partition written."""
-    src = LandedLogs(spark, landed_root)
+def store_details(
+    spark: SparkSession, landed_root: str, out_root: str, tables: list[str], codec: str = "snappy", landed: Column | None = None
+) -> None:
+    """Parse and store the named detail tables; facts only from the lines that ``landed`` selects."""
     for name in tables:
         spec = S.SPECS[name]
-        mode = REPLACE_WHOLE if spec.replace_whole else REPLACE_PARTITIONS
-        write_table(src.table(name), out_root, name, spec.partition_by, mode, codec)
+        lines = read_raw(spark, landed_root, spec.source)
+        if spec.lands and landed is not None:
+            lines = lines.where(landed)
+        rows = parse_log(lines, spec, keep=("landed",) if spec.lands else ())
+        write_table(rows, out_root, name, spec.stored_by, REPLACE_WHOLE if spec.replace_whole else REPLACE_PARTITIONS, codec)
+
+
+def load_details(spark: SparkSession, landed_root: str, out_root: str, tables: list[str], codec: str = "snappy") -> DataFrame:
+    """Parse and store the named detail tables; summary of every partition written."""
+    store_details(spark, landed_root, out_root, tables, codec)
     return detail_summary(spark, out_root, tables)
 
 
@@ -119,15 +130,36 @@ def member_model_build(
     spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy"
 ) -> DataFrame:
     """Write the day's member wide table and merge the day into the spending/VIP history."""
-    src = Warehouse(spark, out_root, landed_root)
-    wide = M.member_wide(src, day)
-    write_table(wide, out_root, "dws_member", ("dt", "dn"), REPLACE_PARTITIONS, codec)
-    merged = M.member_history(src, current_history(spark, landed_root, out_root), day)
-    target = snapshots.next_snapshot(spark, table_location(out_root, HISTORY_TABLE))
-    merged.hint("rebalance", "dn").write.option("compression", codec).partitionBy("dn").parquet(target)
+    member_wide_build(spark, out_root, day, codec)
+    merge_history_day(spark, landed_root, out_root, day, codec)
     return member_model_summary(spark, out_root, day)
 
 
+def member_wide_build(spark: SparkSession, out_root: str, day: str, codec: str = "snappy") -> None:
+    """Write the day's member wide table."""
+    write_table(M.member_wide(Warehouse(spark, out_root), day), out_root, "dws_member", ("dt", "dn"), REPLACE_PARTITIONS, codec)
+
+
+def write_history(spark: SparkSession, history: DataFrame, out_root: str, codec: str = "snappy") -> str:
+    """Store ``history`` as the newest snapshot of the spending/VIP history and return its place."""
+    target = snapshots.next_snapshot(spark, table_location(out_root, HISTORY_TABLE))
+    history.hint("rebalance", "dn").write.option("compression", codec).partitionBy("dn").parquet(target)
+    return target
+
+
+def merge_history_day(spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy") -> str:
+    """Merge the day's payments into the spending/VIP history and return the new snapshot."""
+    stored = current_history(spark, landed_root, out_root)
+    return write_history(spark, M.member_history(Warehouse(spark, out_root), stored, day), out_root, codec)
+
+
+def history_repair(spark: SparkSession, landed_root: str, out_root: str, codec: str = "snappy") -> DataFrame:
+    """Replace the stored spending/VIP history by a sound one; ``repaired`` marks the rows of mended histories."""
+    repaired = H.repair_history(current_history(spark, landed_root, out_root))
+    target = write_history(spark, repaired, out_root, codec)
+    return spark.read.schema(repaired.schema).parquet(target).select(*repaired.columns)
+
+
 def member_model_summary(spark: SparkSession, out_root: str, day: str) -> DataFrame:
     return partition_summary(spark, out_root, "dws_member", member_wide_schema(), day).unionByName(
         history_summary(spark, out_root)
@@ -172,6 +204,30 @@ def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str =
     return union_all([partition_summary(spark, out_root, n, s, day) for n, s in schemas.items()])
 
 
+SALES_STRATEGIES = ("plain", "salted", "broadcast", "bucketed")
+
+
+def check_strategy(strategy: str) -> None:
+    """Raise an error for a join strategy that does not exist."""
+    if strategy not in SALES_STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; choose one of {', '.join(SALES_STRATEGIES)}")
+
+
+def sales_model_build(
+    spark: SparkSession, landed_root: str, out_root: str, day: str, strategy: str = "plain", database: str = "campuslake", codec: str = "snappy"
+) -> DataFrame:
+    """Load what has landed and write the day's sales detail with the chosen join strategy.
+
+    All strategies leave the same table.  An unknown one is refused before anything is written.
+    """
+    check_strategy(strategy)
+    if strategy == "bucketed":
+        sales_bucketed_load(spark, landed_root, out_root, database, codec)
+    else:
+        sales_detail_load(spark, landed_root, out_root, codec)
+    return sales_detail_build(spark, out_root, day, strategy, database, codec)
+
+
 def sales_detail_build(
     spark: SparkSession,
     out_root: str,
@@ -180,7 +236,8 @@ def sales_detail_build(
     database: str = "campuslake",
     codec: str = "snappy",
 ) -> DataFrame:
-    """Write the day's sales detail with the chosen join strategy."""
+    """Write the day's sales detail from the stored detail tables with the chosen join strategy."""
+    check_strategy(strategy)
     src = Warehouse(spark, out_root)
     if strategy == "plain":
         detail = SL.sales_detail(src, day)
@@ -188,12 +245,10 @@ def sales_detail_build(
         detail = SL.sales_detail_salted(src, day)
     elif strategy == "broadcast":
         detail = SL.sales_detail_broadcast(src, day)
-    elif strategy == "bucketed":
+    else:
         for base, copy in SL.BUCKETED_TABLES.items():
             SL.register_bucketed(spark, database, base, table_location(out_root, copy))
         detail = SL.sales_detail_bucketed(spark, src, database, day)
-    else:
-        raise ValueError(f"unknown strategy {strategy}")
     write_table(detail, out_root, "dws_salecourse_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
     return partition_summary(spark, out_root, "dws_salecourse_detail", detail.schema, day)
 
@@ -281,10 +336,12 @@ DAILY_STEPS = [
 
 
 def warehouse_daily_run(
-    spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy"
+    spark: SparkSession, landed_root: str, out_root: str, day: str, codec: str = "snappy", strategy: str = "broadcast", database: str = "campuslake"
 ) -> DataFrame:
     """Run every layer of the three subject areas for ``day``, resuming after a stop.
 
+    ``strategy`` chooses how the sales detail is joined (see :mod:`campuslake.plans.sales`).
+
     A finished step leaves a marker below ``<out_root>/_runs/<day>`` that
     names the landed files it covered; a restart skips marked steps, and runs
     them again once more lines have landed.  Steps are idempotent, so a step that was
@@ -292,15 +349,22 @@ def warehouse_daily_run(
     from the stored tables, so it is the same whether steps ran or were
     skipped.
     """
+    check_strategy(strategy)
     landed = snapshots.files_mark(spark, [table_path(landed_root, name) for name in S.RAW_SCHEMAS])
     runs = table_location(out_root, f"_runs/{day}/{landed}")
+
+    def sales_step(strategy: str) -> None:
+        if strategy == "bucketed":
+            sales_bucketed_load(spark, landed_root, out_root, database, codec)
+        sales_detail_build(spark, out_root, day, strategy, database, codec)
+
     actions = {
         "member_detail_load": lambda: member_detail_load(spark, landed_root, out_root, codec),
         "quiz_detail_load": lambda: quiz_detail_load(spark, landed_root, out_root, codec),
         "sales_detail_load": lambda: sales_detail_load(spark, landed_root, out_root, codec),
         "member_model_build": lambda: member_model_build(spark, landed_root, out_root, day, codec),
         "quiz_model_build": lambda: quiz_model_build(spark, out_root, day, codec),
-        "sales_detail": lambda: sales_detail_build(spark, out_root, day, "broadcast", codec=codec),
+        "sales_detail": lambda: sales_step(strategy),
         "member_report_build": lambda: member_report_build(spark, out_root, day, codec),
         "quiz_report_build": lambda: quiz_report_build(spark, out_root, day),
     }

@@ -7,11 +7,12 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import day_key
 from campuslake.operators.joins import bounded_broadcast
+from campuslake.sources.catalog import DetailSource
 from campuslake.sources.raw import parse_lines, read_raw, with_object_flag
 from campuslake.sources.specs import LINE_TABLES, RAW_SCHEMAS
 from campuslake.sources.tables import union_all
@@ -85,3 +86,66 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     candidates = lines.join(bounded_broadcast(repeated), key, "left_semi")
     counted = candidates.groupBy("source_table", "log", "line").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
+
+
+# Each checked fact column with its dimension: the dimension's table and key, and what a row must find to be in the dimension.
+MEMBER_KEYS = {
+    ("dwd_member", "ad_id"): ("dwd_base_ad", "adid"),
+    ("dwd_member_regtype", "websiteid"): ("dwd_base_website", "siteid"),
+    ("dwd_pcentermempaymoney", "vip_id"): ("dwd_vip_level", "vip_id"),
+}
+ANSWERS = "dwd_qz_member_paper_question"
+DAILY_KEYS = {
+    (ANSWERS, "chapterid"): ("dwd_qz_chapter", {"chapterlistid": "dwd_qz_chapter_list", "chapterid": "dwd_qz_point"}),
+    (ANSWERS, "sitecourseid"): ("dwd_qz_site_course", {"courseid": ("dwd_qz_course", "dwd_qz_course_edusubject")}),
+    (ANSWERS, "majorid"): ("dwd_qz_major", {"siteid": "dwd_qz_website", "businessid": "dwd_qz_business"}),
+    (ANSWERS, "paperviewid"): ("dwd_qz_paper_view", {"paperid": "dwd_qz_paper"}),
+    (ANSWERS, "questionid"): ("dwd_qz_question", {"questypeid": "dwd_qz_question_type"}),
+    ("dwd_course_shopping_cart", "courseid"): ("dwd_sale_course", {}),
+}
+
+
+def _dimension_keys(src: DetailSource) -> DataFrame:
+    """Every key that a dimension holds: ``fact_table, key_column, key_dt, dn, value``."""
+
+    def keys(fact: tuple[str, str], rows: DataFrame, key: str, dt: Column) -> DataFrame:
+        return rows.select(F.lit(fact[0]).alias("fact_table"), F.lit(fact[1]).alias("key_column"), dt.alias("key_dt"), "dn", F.col(key).alias("value"))
+
+    frames = [keys(fact, src.table(table), key, F.lit("")) for fact, (table, key) in MEMBER_KEYS.items()]
+    for fact, (table, needs) in DAILY_KEYS.items():
+        rows = src.table(table)
+        for column, others in needs.items():
+            for other in [others] if isinstance(others, str) else others:
+                found = src.table(other)
+                if other == "dwd_qz_point":  # only points with a question are in the chapter dimension
+                    found = found.join(src.table("dwd_qz_point_question"), ["pointid", "dt", "dn"], "left_semi")
+                rows = rows.join(found, [column, "dt", "dn"], "left_semi")
+        frames.append(keys(fact, rows, fact[1], F.col("dt")))
+    return union_all(frames).distinct()
+
+
+def dimension_gaps(src: DetailSource) -> DataFrame:
+    """Facts whose keys match no dimension row, per fact table, key column, day and site.
+
+    Each fact gives one row for each of its keys.  These are counted per
+    distinct value before they meet the dimensions, so the join sees a few rows
+    for each dimension key whatever the number of facts, and all keys are
+    audited by one join.
+    """
+    columns: dict[str, list[str]] = {}
+    for table, column in [*MEMBER_KEYS, *DAILY_KEYS]:
+        columns.setdefault(table, []).append(column)
+    frames = []
+    for table, keys in columns.items():
+        each = F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("value")) for k in keys])).alias("key")
+        frames.append(src.table(table).select(F.lit(table).alias("fact_table"), "dt", "dn", each).select("fact_table", "key.key_column", "dt", "dn", "key.value"))
+    counted = union_all(frames).groupBy("fact_table", "key_column", "dt", "dn", "value").agg(F.count("*").alias("n"))
+    daily = F.col("fact_table").isin(*{table for table, _ in DAILY_KEYS})
+    keyed = counted.withColumn("key_dt", F.when(daily, F.col("dt")).otherwise(""))
+    known = _dimension_keys(src).withColumn("known", F.lit(True))
+    matched = keyed.join(known, ["fact_table", "key_column", "key_dt", "dn", "value"], "left")
+    missing = F.col("known").isNull()
+    return matched.groupBy("fact_table", "key_column", "dt", "dn").agg(
+        F.sum("n").alias("num_rows"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("unmatched"),
+        F.count_if(missing & F.col("value").isNotNull()).alias("missing_keys"),
+    )

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import __version__
 from campuslake.plans import analytics as AN
+from campuslake.plans import journeys as J
 from campuslake.plans import members as M
 from campuslake.plans import layers as P
 from campuslake.plans import quality as QL
 from campuslake.plans import quizzes as Q
+from campuslake.plans import refresh as R
 from campuslake.plans import sales as SL
 from campuslake.session import checkpoint_dir, warehouse_dir
 from campuslake.sources.catalog import LandedLogs
@@ -31,6 +33,8 @@ from campuslake.sources.tables import REPLACE_WHOLE, table_location, write_table
 
 # Day the daily jobs run for when no day is given: the first landed day.
 DEFAULT_DAY = "20260601"
+# Landing day of the refresh when none is given: the first that also brings late lines.
+DEFAULT_LANDING_DAY = "20260602"
 # Date the history is read as of when none is given: the eve of the first landed day.
 DEFAULT_AS_OF = "2026-05-31"
 
@@ -185,6 +189,10 @@ def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     return QL.duplicate_lines(spark, root)
 
 
+def dimension_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return QL.dimension_gaps(_src(spark, root))
+
+
 # ---------------------------------------------------------------- members
 
 
@@ -343,6 +351,14 @@ def question_correct_rate_smoothed(spark: SparkSession, root: str) -> DataFrame:
     return Q.question_correct_rate_smoothed(_answers(spark, root))
 
 
+def paper_time_outliers(spark: SparkSession, root: str, factor: float = 3) -> DataFrame:
+    return Q.paper_time_outliers(_answers(spark, root), factor)
+
+
+def mistake_review_list(spark: SparkSession, root: str) -> DataFrame:
+    return Q.mistake_review_list(_answers(spark, root), ingest(spark, root, "dwd_qz_question"))
+
+
 # ------------------------------------------------------------------ sales
 
 
@@ -386,6 +402,21 @@ def approx_hot_courses(spark: SparkSession, root: str) -> DataFrame:
     return SL.approx_hot_courses(_src(spark, root))
 
 
+def courses_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return SL.courses_bought_together(_src(spark, root))
+
+
+# --------------------------------------------------------- across all areas
+
+
+def site_course_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return J.site_course_funnel(_src(spark, root))
+
+
+def member_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return J.member_activity_profile(_src(spark, root))
+
+
 # ------------------------------------------------------------ warehouse layers
 
 
@@ -432,6 +463,23 @@ def quiz_report_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
     return P.quiz_report_build(spark, out, day)
 
 
+def sales_model_build(spark: SparkSession, root: str, day: str = DEFAULT_DAY, strategy: str = "plain") -> DataFrame:
+    P.check_strategy(strategy)
+    out = run_root(spark, root)
+    return P.sales_model_build(spark, root, out, day, strategy, database=out.rsplit("/", 1)[-1])
+
+
+def member_history_repair(spark: SparkSession, root: str) -> DataFrame:
+    return P.history_repair(spark, root, run_root(spark, root))
+
+
+def landing_day_refresh(spark: SparkSession, root: str, landing_day: str = DEFAULT_LANDING_DAY) -> DataFrame:
+    """Builds a warehouse of all earlier landing days, then refreshes it with ``landing_day``."""
+    out = run_root(spark, root)
+    R.build_until(spark, root, out, landing_day)
+    return R.landing_day_refresh(spark, root, out, landing_day)
+
+
 def warehouse_daily_run(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     return P.warehouse_daily_run(spark, root, output_root(spark, root), day)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import mean_half_up, ratio_half_up, score_band
-from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast_all
+from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast, bounded_broadcast_all
 from campuslake.operators.ranking import dense_top_rows
 from campuslake.operators.rates import two_way_rate
 from campuslake.sources.catalog import DetailSource
@@ -436,3 +436,46 @@ def question_correct_rate_smoothed(answers: DataFrame, prior_weight: float = 20.
             "smoothed"
         ),
     )
+
+
+def paper_time_outliers(answers: DataFrame, factor: float = 3) -> DataFrame:
+    """Answers that took more than ``factor`` times the median time of their paper view and site.
+
+    A time of 0 is a missing one and is left out.  The median is exact: times
+    are counted per distinct value, and running sums of these few counts tell
+    which values lie in the middle, so no task sees all answers of a paper view.
+    """
+    timed = answers.where(F.col("spendtime") > 0)
+    counts = timed.groupBy("paperviewid", "dn", "spendtime").agg(F.count("*").alias("n"))
+    paper = Window.partitionBy("paperviewid", "dn")
+    placed = counts.withColumn("up_to", F.sum("n").over(paper.orderBy("spendtime"))).withColumn("total", F.sum("n").over(paper))
+    reaches = lambda place: F.min(F.when(F.col("up_to") >= place, F.col("spendtime")))
+    middle = placed.groupBy(F.col("paperviewid").alias("m_view"), F.col("dn").alias("m_dn")).agg(
+        ((reaches(F.ceil(F.col("total") / 2)) + reaches(F.floor(F.col("total") / 2) + 1)) / 2.0).cast("double").alias("typical_time")
+    )
+    same = F.col("paperviewid").eqNullSafe(F.col("m_view")) & F.col("dn").eqNullSafe(F.col("m_dn"))
+    return timed.join(bounded_broadcast(middle), same).where(F.col("spendtime") > factor * F.col("typical_time")).select(
+        "paperviewid", "dt", "dn", "userid", "questionid", "lasttime", "spendtime", "typical_time"
+    )
+
+
+def mistake_review_list(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per user, the questions whose latest answer is wrong, with their text as it was on that day.
+
+    Answers are ordered by day, then time, NULL first; if right and wrong ones
+    share the latest time, it counts as wrong.  Unknown questions stay, without
+    text.
+    """
+    wrong = F.col("question_answer") == 0
+    judged = answers.where(F.col("question_answer").isin(0, 1) & (F.col("userid") != 0) & F.col("questionid").isNotNull())
+    latest = judged.groupBy("userid", "questionid", "dn").agg(
+        F.count("*").alias("answers"), F.count_if(wrong).alias("wrong_answers"), F.max(F.struct("dt", "lasttime", wrong.alias("wrong"))).alias("last")
+    )
+    texts = questions.groupBy(F.col("questionid").alias("q_id"), F.col("dt").alias("q_dt"), F.col("dn").alias("q_dn")).agg(
+        *[F.max(c).alias(c) for c in ("content", "answer", "analysis")]
+    )
+    same = (F.col("questionid") == F.col("q_id")) & (F.col("last.dt") == F.col("q_dt")) & (F.col("dn") == F.col("q_dn"))
+    return latest.where("last.wrong").join(bounded_broadcast(texts), same, "left").select(
+        "userid", "questionid", "dn", "answers", "wrong_answers", F.col("last.dt").alias("last_dt"), F.col("last.lasttime").alias("lasttime"),
+        "content", "answer", "analysis",
+    )

@@ -20,7 +20,7 @@ same bag of rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.operators.joins import DEFAULT_BROADCAST_BYTES, fits, salted_left_join
@@ -280,3 +280,38 @@ def late_payment_matches(src: DetailSource, late_days: int = 3) -> DataFrame:
         F.countDistinct("orderid").alias("orders"),
         F.sum("paymoney").cast("decimal(20,4)").alias("paymoney"),
     )
+
+
+# Courses of a basket that one task pairs with all others of it.
+BASKET_PART = 64
+
+
+def paid_baskets(carts: DataFrame, pays: DataFrame) -> DataFrame:
+    """Distinct ``orderid, dt, dn, courseid`` of orders with a payment on the same day and site; no NULLs."""
+    items = carts.where("orderid IS NOT NULL AND dt IS NOT NULL AND dn IS NOT NULL AND courseid IS NOT NULL")
+    return items.join(pays.select("orderid", "dt", "dn"), ["orderid", "dt", "dn"], "left_semi").select("orderid", "dt", "dn", "courseid").distinct()
+
+
+def courses_bought_together(src: DetailSource) -> DataFrame:
+    """Pairs of courses that share paid orders of a site, in both directions, with confidence and lift.
+
+    Most baskets are small and are paired in one task.  A large one is dealt
+    into parts by course, each of which meets all its courses in a task of its own.
+    """
+    items = paid_baskets(src.table("dwd_course_shopping_cart"), src.table("dwd_course_pay"))
+    basket = ["orderid", "dt", "dn"]
+    parts = F.ceil(F.count("*").over(Window.partitionBy(*basket)) / BASKET_PART)
+    sized = items.withColumn("parts", parts)
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("courseid"), F.col("parts"))).drop("parts")
+    others = sized.select(*basket, F.col("courseid").alias("other_courseid"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = dealt.join(others, [*basket, "part"]).where("courseid != other_courseid").groupBy("dn", "courseid", "other_courseid").agg(F.count("*").alias("orders"))
+
+    # One row per course, and one per site.
+    per_course = items.groupBy("dn", "courseid").agg(F.count("*").alias("course_orders"))
+    per_site = items.select(*basket).distinct().groupBy("dn").agg(F.count("*").alias("baskets"))
+    other_orders = per_course.select("dn", F.col("courseid").alias("other_courseid"), F.col("course_orders").alias("other_orders"))
+    confidence = F.col("orders") / F.col("course_orders")
+    return pairs.join(per_course, ["dn", "courseid"]).join(other_orders, ["dn", "other_courseid"]).join(per_site, "dn").select(
+        "dn", "courseid", "other_courseid", "orders", "course_orders", confidence.alias("confidence"),
+        (confidence / (F.col("other_orders") / F.col("baskets"))).alias("lift"),
+    )

@@ -9,6 +9,8 @@ partitions at the scan.  Both return the same columns and types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campuslake.sources import specs as S
 from campuslake.sources.ingest import parse_log
@@ -42,17 +44,32 @@ class LandedLogs(DetailSource):
 
 
 class Warehouse(DetailSource):
-    """Detail tables stored below ``root`` by the load jobs; landed tables below ``landed_root``."""
+    """Detail tables stored below ``root`` by the load jobs; landed tables below ``landed_root``.
 
-    def __init__(self, spark: SparkSession, root: str, landed_root: str | None = None):
+    With ``landed_before``, facts hold only the lines that landed before that day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landed_root: str | None = None, landed_before: str | None = None):
         self.spark = spark
         self.root = root
         self.landed_root = landed_root
+        self.landed_before = landed_before
 
     def raw(self, name: str) -> DataFrame:
         if self.landed_root is None:
             raise ValueError("no landed root configured")
         return read_raw(self.spark, self.landed_root, name)
 
+    def with_landed(self, name: str) -> DataFrame:
+        """A detail table with the landing day of each row (facts only)."""
+        schema = S.SPECS[name].schema
+        if S.SPECS[name].lands:
+            schema = T.StructType([*schema.fields, T.StructField("landed", T.StringType())])
+        return read_table(self.spark, self.root, name, schema)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, S.SPECS[name].schema)
+        spec = S.SPECS[name]
+        rows = self.with_landed(name)
+        if self.landed_before is not None and spec.lands:
+            rows = rows.where(F.col("landed") < self.landed_before)
+        return rows.select(*spec.schema.names)

@@ -53,6 +53,12 @@ def next_snapshot(spark: SparkSession, table_path: str) -> str:
     return f"{table_path.rstrip('/')}/snapshot={max(nums, default=-1) + 1}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot that the caller wrote itself and has replaced by a newer one."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def files_mark(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the names, sizes and times of all files below ``paths``; it changes when a file does."""
     seen = []

@@ -28,6 +28,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "answer_log": T.StructType([T.StructField("landed", _S), T.StructField("line", _S)]),
     "cart_log": T.StructType([T.StructField("landed", _S), T.StructField("line", _S)]),
     "course_pay_log": T.StructType([T.StructField("landed", _S), T.StructField("line", _S)]),
+    "order_log": T.StructType([T.StructField("landed", _S), T.StructField("line", _S)]),
+    "course_links": T.StructType([T.StructField("line", _S)]),
     "member_zipper": T.StructType(
         [
             T.StructField("uid", T.LongType()),
@@ -108,6 +110,20 @@ class LogSpec:
         names = [c.name for c in self.columns]
         return ("dt", "dn") if "dt" in names else ("dn",)
 
+    @property
+    def lands(self) -> bool:
+        """True for facts, whose lines carry the day on which they landed."""
+        return "landed" in RAW_SCHEMAS[self.source].fieldNames()
+
+    @property
+    def stored_by(self) -> tuple[str, ...]:
+        """Folders of the stored table.
+
+        Facts keep each landing day's rows of a partition apart, so that a
+        landing day is added, or added again, without touching other rows.
+        """
+        return (*self.partition_by, "landed") if self.lands else self.partition_by
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, SPARK_TYPES[c.rule]) for c in self.columns])
@@ -233,6 +249,10 @@ _add(_spec("dwd_course_pay", "course_pay_log", None,
 _add(_spec("dwd_course_shopping_cart", "cart_log", None,
            f"courseid:{LN} orderid:{LN} coursename discount:{M} sellmoney:{M} createtime:{TS} dt dn"))
 
+# Read where subject areas meet; no load job stores them.
+_add(_spec("order_member", "order_log", None, f"orderid:{LN} uid:{LN} dt dn"))
+_add(_spec("course_link", "course_links", None, f"courseid:{LN} quizcourseid:{LN} dn"))
+
 MEMBER_TABLES = [
     "dwd_base_website",
     "dwd_member",
