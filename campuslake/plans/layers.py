@@ -286,6 +286,13 @@ QUIZ_REPORTS = [
 ]
 
 
+# Columns of the answer detail that the quiz reports read.
+QUIZ_REPORT_COLUMNS = [
+    "userid", "paperviewid", "paperviewname", "chaptername", "pointname", "sitecoursename", "coursename", "majorname", "shortname",
+    "papername", "score", "spendtime", "questionid", "user_question_answer", "dt", "dn",
+]
+
+
 def quiz_report_build(spark: SparkSession, out_root: str, day: str, codec: str = "none") -> DataFrame:
     """Write the day's seven quiz reports from one read of the answer detail (uncompressed files)."""
     stored = spark.read.parquet(table_location(out_root, "dws_user_paper_detail"))
@@ -293,13 +300,10 @@ def quiz_report_build(spark: SparkSession, out_root: str, day: str, codec: str =
         [f for f in stored.schema.fields if f.name not in ("dt", "dn")]
         + [T.StructField("dt", T.StringType()), T.StructField("dn", T.StringType())]
     )
-    needed = ["userid", "paperviewid", "paperviewname", "chaptername", "pointname", "sitecoursename", "coursename",
-              "majorname", "shortname", "papername", "score", "spendtime", "questionid", "user_question_answer",
-              "dt", "dn"]
     detail = (
         read_table(spark, out_root, "dws_user_paper_detail", detail_schema)
         .where(F.col("dt") == day)
-        .select(*needed)
+        .select(*QUIZ_REPORT_COLUMNS)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     reports = {

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import __version__
@@ -23,13 +25,13 @@ from campuslake.plans import quizzes as Q
 from campuslake.plans import refresh as R
 from campuslake.plans import sales as SL
 from campuslake.session import checkpoint_dir, warehouse_dir
-from campuslake.sources.catalog import LandedLogs
+from campuslake.sources.catalog import LandedLogs, Warehouse
 from campuslake.sources.ingest import ingest
 from campuslake.sources.raw import read_raw
 from campuslake.sources.raw import table_path as table_path_of
 from campuslake.sources.specs import SPECS
 from campuslake.streaming import jobs as ST
-from campuslake.sources.tables import REPLACE_WHOLE, table_location, write_table
+from campuslake.sources.tables import REPLACE_WHOLE, read_table, table_location, write_table
 
 # Day the daily jobs run for when no day is given: the first landed day.
 DEFAULT_DAY = "20260601"
@@ -37,6 +39,7 @@ DEFAULT_DAY = "20260601"
 DEFAULT_LANDING_DAY = "20260602"
 # Date the history is read as of when none is given: the eve of the first landed day.
 DEFAULT_AS_OF = "2026-05-31"
+SALES_TABLE = "dws_salecourse_detail"
 
 
 def output_root(spark: SparkSession, landed_root: str) -> str:
@@ -62,111 +65,125 @@ def _src(spark: SparkSession, root: str) -> LandedLogs:
     return LandedLogs(spark, root)
 
 
+def _stored(spark: SparkSession, root: str, table: str, rows: DataFrame, codec: str = "snappy", sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` as partitions of ``table`` in a folder of this run, and return what is stored."""
+    out = run_root(spark, root)
+    write_table(rows, out, table, codec=codec, sort_by=sort_by)
+    return read_table(spark, out, table, rows.schema).select(*rows.columns)
+
+
 # ----------------------------------------------------------------- ingest
 
 
+def _loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Load one detail table in a folder of this run, and return what is stored."""
+    out = run_root(spark, root)
+    P.store_details(spark, root, out, [table])
+    return Warehouse(spark, out).table(table)
+
+
 def ingest_base_website(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_base_website")
+    return _loaded(spark, root, "dwd_base_website")
 
 
 def ingest_member(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_member")
+    return _loaded(spark, root, "dwd_member")
 
 
 def ingest_member_regtype(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_member_regtype")
+    return _loaded(spark, root, "dwd_member_regtype")
 
 
 def ingest_base_ad(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_base_ad")
+    return _loaded(spark, root, "dwd_base_ad")
 
 
 def ingest_member_payment(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_pcentermempaymoney")
+    return _loaded(spark, root, "dwd_pcentermempaymoney")
 
 
 def ingest_vip_level(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_vip_level")
+    return _loaded(spark, root, "dwd_vip_level")
 
 
 def ingest_qz_chapter(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_chapter")
+    return _loaded(spark, root, "dwd_qz_chapter")
 
 
 def ingest_qz_chapter_list(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_chapter_list")
+    return _loaded(spark, root, "dwd_qz_chapter_list")
 
 
 def ingest_qz_point(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_point")
+    return _loaded(spark, root, "dwd_qz_point")
 
 
 def ingest_qz_point_question(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_point_question")
+    return _loaded(spark, root, "dwd_qz_point_question")
 
 
 def ingest_qz_site_course(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_site_course")
+    return _loaded(spark, root, "dwd_qz_site_course")
 
 
 def ingest_qz_course(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_course")
+    return _loaded(spark, root, "dwd_qz_course")
 
 
 def ingest_qz_course_edusubject(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_course_edusubject")
+    return _loaded(spark, root, "dwd_qz_course_edusubject")
 
 
 def ingest_qz_website(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_website")
+    return _loaded(spark, root, "dwd_qz_website")
 
 
 def ingest_qz_major(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_major")
+    return _loaded(spark, root, "dwd_qz_major")
 
 
 def ingest_qz_business(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_business")
+    return _loaded(spark, root, "dwd_qz_business")
 
 
 def ingest_qz_paper_view(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_paper_view")
+    return _loaded(spark, root, "dwd_qz_paper_view")
 
 
 def ingest_qz_center_paper(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_center_paper")
+    return _loaded(spark, root, "dwd_qz_center_paper")
 
 
 def ingest_qz_paper(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_paper")
+    return _loaded(spark, root, "dwd_qz_paper")
 
 
 def ingest_qz_center(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_center")
+    return _loaded(spark, root, "dwd_qz_center")
 
 
 def ingest_qz_question(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_question")
+    return _loaded(spark, root, "dwd_qz_question")
 
 
 def ingest_qz_question_type(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_question_type")
+    return _loaded(spark, root, "dwd_qz_question_type")
 
 
 def ingest_qz_answer(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_qz_member_paper_question")
+    return _loaded(spark, root, "dwd_qz_member_paper_question")
 
 
 def ingest_sale_course(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_sale_course")
+    return _loaded(spark, root, "dwd_sale_course")
 
 
 def ingest_course_pay(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_course_pay")
+    return _loaded(spark, root, "dwd_course_pay")
 
 
 def ingest_course_shopping_cart(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, "dwd_course_shopping_cart")
+    return _loaded(spark, root, "dwd_course_shopping_cart")
 
 
 # ---------------------------------------------------------------- quality
@@ -175,7 +192,7 @@ def ingest_course_shopping_cart(spark: SparkSession, root: str) -> DataFrame:
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Bad lines of all seven line tables, stored as a quarantine table partitioned by source table."""
     bad = QL.bad_lines(spark, root)
-    out = output_root(spark, root)
+    out = run_root(spark, root)
     write_table(bad, out, "quarantine_bad_lines", ("source_table",), REPLACE_WHOLE)
     stored = spark.read.schema(bad.schema).parquet(table_location(out, "quarantine_bad_lines"))
     return stored.select(*bad.columns)
@@ -197,7 +214,7 @@ def dimension_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_wide(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return M.member_wide(_src(spark, root), day)
+    return _stored(spark, root, "dws_member", M.member_wide(_src(spark, root), day))
 
 
 def member_wide_zero_filled(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -209,7 +226,8 @@ def member_daily_payment(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
 
 
 def member_history(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return M.member_history(_src(spark, root), read_raw(spark, root, "member_zipper"), day)
+    merged = M.member_history(_src(spark, root), read_raw(spark, root, "member_zipper"), day)
+    return spark.read.schema(merged.schema).parquet(P.write_history(spark, merged, run_root(spark, root))).select(*merged.columns)
 
 
 def member_history_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +243,8 @@ def vip_level_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _members_by(spark: SparkSession, root: str, column: str, day: str) -> DataFrame:
-    return M.members_by(M.member_wide(_src(spark, root), day), column, day)
+    report = next(name for name, counted in M.COUNT_REPORTS.items() if counted == column)
+    return _stored(spark, root, report, M.members_by(M.member_wide(_src(spark, root), day), column, day))
 
 
 def members_by_reg_url(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -253,7 +272,8 @@ def members_by_vip_level(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
 
 
 def top3_paying_members(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return M.top3_paying_members(M.member_wide(_src(spark, root), day), day)
+    top = M.top3_paying_members(M.member_wide(_src(spark, root), day), day)
+    return _stored(spark, root, "ads_register_top3memberpay", top, sort_by=["memberlevel", "rownum"])
 
 
 def site_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -272,59 +292,66 @@ def approx_distinct_payers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_chapter(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.dim_chapter(_src(spark, root), day)
+    return _stored(spark, root, "dws_qz_chapter", Q.dim_chapter(_src(spark, root), day))
 
 
 def dim_course(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.dim_course(_src(spark, root), day)
+    return _stored(spark, root, "dws_qz_course", Q.dim_course(_src(spark, root), day))
 
 
 def dim_major(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.dim_major(_src(spark, root), day)
+    return _stored(spark, root, "dws_qz_major", Q.dim_major(_src(spark, root), day))
 
 
 def dim_paper(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.dim_paper(_src(spark, root), day)
+    return _stored(spark, root, "dws_qz_paper", Q.dim_paper(_src(spark, root), day))
 
 
 def dim_question(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.dim_question(_src(spark, root), day)
+    return _stored(spark, root, "dws_qz_question", Q.dim_question(_src(spark, root), day))
 
 
 def user_paper_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.user_paper_detail(_src(spark, root), day)
+    return _stored(spark, root, "dws_user_paper_detail", Q.user_paper_detail(_src(spark, root), day))
 
 
-def _detail(spark: SparkSession, root: str, day: str) -> DataFrame:
-    return Q.user_paper_detail(_src(spark, root), day)
+def _quiz_report(
+    spark: SparkSession, root: str, day: str, table: str, report: Callable[[DataFrame], DataFrame], sort_by: list[str] | None = None
+) -> DataFrame:
+    """A report on the day's answer detail, of which only the columns that reports read are kept while it runs."""
+    detail = Q.user_paper_detail(_src(spark, root), day).select(*P.QUIZ_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _stored(spark, root, table, report(detail), codec="none", sort_by=sort_by)
+    finally:
+        detail.unpersist()
 
 
 def paper_avg_score_time(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_avg_score_time(_detail(spark, root, day), day)
+    return _quiz_report(spark, root, day, "ads_paper_avgtimeandscore", lambda detail: Q.paper_avg_score_time(detail, day))
 
 
 def paper_score_range(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_score_range(_detail(spark, root, day), day)
+    return _quiz_report(spark, root, day, "ads_paper_maxdetail", lambda detail: Q.paper_score_range(detail, day))
 
 
 def paper_band_users(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_band_users(_detail(spark, root, day), day)
+    return _quiz_report(spark, root, day, "ads_paper_scoresegment_user", lambda detail: Q.paper_band_users(detail, day), ["paperviewid", "score_segment"])
 
 
 def paper_pass_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_pass_rate(_detail(spark, root, day), day)
+    return _quiz_report(spark, root, day, "ads_user_paper_detail", lambda detail: Q.paper_pass_rate(detail, day))
 
 
 def question_error_rate(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.question_error_rate(_detail(spark, root, day), day)
+    return _quiz_report(spark, root, day, "ads_user_question_detail", lambda detail: Q.question_error_rate(detail, day), ["errcount"])
 
 
 def paper_top3_users(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_top3_users(_detail(spark, root, day))
+    return _quiz_report(spark, root, day, "ads_top3_userdetail", Q.paper_top3_users)
 
 
 def paper_bottom3_users(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return Q.paper_bottom3_users(_detail(spark, root, day))
+    return _quiz_report(spark, root, day, "ads_low3_userdetail", Q.paper_bottom3_users)
 
 
 def _answers(spark: SparkSession, root: str) -> DataFrame:
@@ -363,15 +390,15 @@ def mistake_review_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return SL.sales_detail(_src(spark, root), day)
+    return _stored(spark, root, SALES_TABLE, SL.sales_detail(_src(spark, root), day))
 
 
 def sales_detail_salted(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return SL.sales_detail_salted(_src(spark, root), day)
+    return _stored(spark, root, SALES_TABLE, SL.sales_detail_salted(_src(spark, root), day))
 
 
 def sales_detail_broadcast(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return SL.sales_detail_broadcast(_src(spark, root), day)
+    return _stored(spark, root, SALES_TABLE, SL.sales_detail_broadcast(_src(spark, root), day))
 
 
 def sales_detail_bucketed(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -379,7 +406,7 @@ def sales_detail_bucketed(spark: SparkSession, root: str, day: str = DEFAULT_DAY
     out = run_root(spark, root)
     database = out.rsplit("/", 1)[-1]
     P.sales_bucketed_load(spark, root, out, database)
-    return SL.sales_detail_bucketed(spark, _src(spark, root), database, day)
+    return _stored(spark, root, SALES_TABLE, SL.sales_detail_bucketed(spark, _src(spark, root), database, day))
 
 
 def course_daily_sales(spark: SparkSession, root: str) -> DataFrame:

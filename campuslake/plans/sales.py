@@ -116,8 +116,10 @@ def write_bucketed(spark: SparkSession, df: DataFrame, database: str, table: str
     """Store ``df`` as a table partitioned by dt, dn with 10 buckets sorted by order id."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = bucketed_table_name(database, table)
+    # Rows of a bucket meet in one task by the bucket's own hash, so each partition has one sorted file for it.
+    bucket = F.pmod(F.hash("orderid"), F.lit(BUCKETS))
     (
-        df.write.format("parquet")
+        df.repartition("dt", "dn", bucket).write.format("parquet")
         .option("compression", codec)
         .option("path", location)
         .mode("overwrite")

@@ -38,3 +38,30 @@ def odd_root():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="campuslake-run-")
+
+
+@pytest.fixture()
+def plan_of(spark, small_root, monkeypatch):
+    """The physical plan by which a job computes what it stores, not that of reading it back."""
+    from campuslake.plans import layers, queries
+    from campuslake.sources.ingest import ingest
+
+    frames, plans = [], []
+
+    def record(rows):
+        frames.append(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    write_history = layers.write_history
+    monkeypatch.setattr(queries, "_stored", lambda spark, root, table, rows, **options: record(rows))
+    monkeypatch.setattr(queries, "_loaded", lambda spark, root, table: record(ingest(spark, root, table)))
+    monkeypatch.setattr(layers, "write_history", lambda spark, rows, *rest: write_history(spark, record(rows), *rest))
+
+    def plan(job, physical=True):
+        result = getattr(queries, job)(spark, small_root)
+        if not plans:
+            record(result)
+        return plans[0] if physical else frames[0]._jdf.queryExecution().sparkPlan().toString()
+
+    return plan

@@ -9,7 +9,6 @@ from campuslake.operators.history import merge_history
 from campuslake.operators.joins import bounded_broadcast_all, fits
 from campuslake.plans import members as M
 from campuslake.plans import layers as P
-from campuslake.plans import queries as Q
 from campuslake.plans import quizzes as QZ
 from campuslake.sources.catalog import Warehouse
 
@@ -26,13 +25,13 @@ def _plan(df) -> str:
      "paper_band_users", "paper_top3_users", "sales_detail", "sales_detail_salted", "course_daily_sales",
      "bad_line_quarantine", "site_daily_kpis", "question_top3_missed"],
 )
-def test_no_python_evaluation(spark, small_root, name):
-    plan = _plan(getattr(Q, name)(spark, small_root))
+def test_no_python_evaluation(plan_of, name):
+    plan = plan_of(name)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_log_filter_reaches_the_scan(spark, small_root):
-    plan = _plan(Q.ingest_member(spark, small_root))
+def test_log_filter_reaches_the_scan(plan_of):
+    plan = plan_of("ingest_member")
     assert "PushedFilters: [IsNotNull(log), IsNotNull(line), EqualTo(log,member.log)]" in plan
 
 
@@ -51,8 +50,8 @@ def test_answers_are_not_shuffled_for_dimension_lookups(spark, small_root):
     assert "SortMergeJoin [sitecourseid" not in plan and "SortMergeJoin [paperviewid" not in plan
 
 
-def test_top3_limits_before_the_shuffle(spark, small_root):
-    plan = _plan(Q.top3_paying_members(spark, small_root))
+def test_top3_limits_before_the_shuffle(plan_of):
+    plan = plan_of("top3_paying_members")
     limit_then_exchange = plan.find("WindowGroupLimit", plan.find("Exchange hashpartitioning(dn"))
     assert limit_then_exchange > 0
 
@@ -80,7 +79,12 @@ def test_a_wide_dimension_is_not_broadcast(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
-def test_top_scores_read_the_answers_once(spark, small_root):
-    plan = _plan(Q.paper_top3_users(spark, small_root))
-    assert len(re.findall(r"FileScan parquet .*answer_log", plan)) == 1
-    assert "WindowGroupLimit" in plan
+def test_top_scores_rank_distinct_values_of_one_stored_detail(plan_of):
+    plan = plan_of("paper_top3_users")
+    # Both uses of the detail read the same rows in memory; the answers are not read beside them.
+    assert len(set(re.findall(r"FileScan parquet \[(line#\d+)\][^\n]*answer_log", plan))) == 1
+    assert plan.count("InMemoryTableScan") == 2 and "answer_log" not in plan[: plan.find("InMemoryRelation")]
+    # The window gets one row for each distinct score, and rows find theirs without a shuffle.
+    window = plan.find("WindowGroupLimit")
+    assert 0 < window < plan.find("HashAggregate(keys=[paperviewid", window)
+    assert plan.find("BroadcastHashJoin [coalesce(paperviewid") >= 0

@@ -20,17 +20,28 @@ def test_strategies_equal(spark, small_root):
     assert _bag(Q.sales_detail_bucketed(spark, small_root)) == plain
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def test_broadcast_plan_ships_courses(plan_of):
+    assert "BroadcastHashJoin" in plan_of("sales_detail_broadcast")
 
 
-def test_broadcast_plan_ships_courses(spark, small_root):
-    assert "BroadcastHashJoin" in _plan(Q.sales_detail_broadcast(spark, small_root))
+def test_each_partition_has_one_file_for_a_bucket(spark, small_root, scratch_dir):
+    import glob
+    import os
+    from collections import Counter
+
+    from campuslake.plans.layers import sales_bucketed_load
+    from campuslake.plans.sales import BUCKETS
+
+    sales_bucketed_load(spark, small_root, scratch_dir, "one_file_for_a_bucket")
+    for table in ("dwd_course_pay_cluster", "dwd_course_shopping_cart_cluster"):
+        files = glob.glob(os.path.join(scratch_dir, table, "dt=*", "dn=*", "*.parquet"))
+        buckets = Counter((os.path.dirname(f), f.split("_")[-1].split(".")[0]) for f in files)
+        assert files and set(buckets.values()) == {1}
+        assert len({bucket for _, bucket in buckets}) == BUCKETS
 
 
-def test_bucketed_join_needs_no_shuffle_of_carts_or_payments(spark, small_root):
-    df = Q.sales_detail_bucketed(spark, small_root)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
+def test_bucketed_join_needs_no_shuffle_of_carts_or_payments(plan_of):
+    plan = plan_of("sales_detail_bucketed", physical=False)
     assert "SortMergeJoin [orderid" in plan and "Bucketed: true" in plan
     assert "Exchange hashpartitioning(orderid" not in plan and "Exchange hashpartitioning(p_orderid" not in plan
 
