@@ -900,6 +900,51 @@ SELECT uid, dn, join_dt, CAST(coalesce(paid, 0) AS DECIMAL(20,4)) AS paid, coale
 FROM members LEFT JOIN paid USING (uid, dn) LEFT JOIN answers USING (uid, dn) LEFT JOIN orders USING (uid, dn)
 LEFT JOIN course USING (uid, dn)"""
 
+STUDY_SESSIONS = f"""{_with(a='dwd_qz_member_paper_question')},
+t AS (SELECT * FROM (SELECT DISTINCT *, TRY_CAST(lasttime AS TIMESTAMP) AS moment FROM a
+  WHERE userid <> 0 AND regexp_full_match(lasttime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')) WHERE moment IS NOT NULL),
+g AS (SELECT *, CASE WHEN moment - lag(moment) OVER (PARTITION BY userid, dn ORDER BY moment) > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS starts FROM t),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY userid, dn ORDER BY moment) AS sitting FROM g)
+SELECT userid, dn, min(moment) AS session_start, max(moment) AS session_end, count(*) AS answers,
+  count(*) FILTER (WHERE question_answer = 1) AS right_answers, count(DISTINCT paperviewid) AS papers
+FROM s GROUP BY userid, dn, sitting"""
+
+SHARED_WRONG_ANSWERS = f"""{_with(a='dwd_qz_member_paper_question')},
+j AS (SELECT * FROM a WHERE userid <> 0 AND questionid IS NOT NULL AND dn IS NOT NULL AND question_answer IN (0, 1)),
+w AS (SELECT DISTINCT dn, userid, questionid, lower(trim(useranswer)) AS given FROM j WHERE question_answer = 0 AND trim(useranswer) <> ''),
+p AS (SELECT x.dn, x.userid, y.userid AS other_userid, count(DISTINCT x.questionid) AS same_wrong
+  FROM w x JOIN w y ON x.dn = y.dn AND x.questionid = y.questionid AND x.given = y.given AND x.userid < y.userid
+  GROUP BY ALL HAVING count(DISTINCT x.questionid) >= 2),
+q AS (SELECT DISTINCT dn, userid, questionid FROM j)
+SELECT p.dn, p.userid, p.other_userid, any_value(same_wrong) AS same_wrong, count(*) AS common_questions
+FROM p JOIN q x ON x.dn = p.dn AND x.userid = p.userid JOIN q y ON y.dn = p.dn AND y.userid = p.other_userid AND y.questionid = x.questionid
+GROUP BY p.dn, p.userid, p.other_userid"""
+
+COURSE_REVENUE = f"""{_with(c0='dwd_course_shopping_cart', p0='dwd_course_pay')},
+c AS (SELECT DISTINCT * FROM c0),
+p AS (SELECT *, row_number() OVER () AS payment FROM (SELECT DISTINCT * FROM p0 WHERE paymoney IS NOT NULL)),
+d AS (SELECT p.*, (SELECT max(c.dt) FROM c WHERE c.orderid = p.orderid AND c.dn = p.dn AND c.dt <= p.dt) AS cart_dt FROM p),
+l AS (SELECT d.*, c.courseid, c.orderid IS NOT NULL AS found, CASE WHEN c.sellmoney > 0 THEN CAST(c.sellmoney AS DOUBLE) ELSE 0 END AS weight
+  FROM d LEFT JOIN c ON c.orderid = d.orderid AND c.dn = d.dn AND c.dt = d.cart_dt),
+s AS (SELECT *, sum(weight) OVER (PARTITION BY payment) AS total, count(*) OVER (PARTITION BY payment) AS lines FROM l)
+SELECT courseid, dt, dn, count(DISTINCT payment) AS payments,
+  sum(paymoney * CASE WHEN total > 0 THEN weight / total ELSE 1 / lines END) AS revenue
+FROM s GROUP BY courseid, dt, dn"""
+
+COURSE_RECOMMENDATIONS = f"""{_with(c='dwd_course_shopping_cart', p='dwd_course_pay', o='order_member', k='dwd_sale_course')},
+{_BASKETS},
+w AS (SELECT DISTINCT o.uid, o.dn, b.courseid FROM o JOIN b USING (orderid, dt, dn) WHERE o.uid <> 0),
+n AS (SELECT dn, courseid, count(*) AS owners FROM w GROUP BY dn, courseid),
+s AS (SELECT x.dn, x.courseid, y.courseid AS other, count(*) / sqrt(any_value(n.owners) * any_value(m.owners)) AS similarity
+  FROM w x JOIN w y ON x.uid = y.uid AND x.dn = y.dn AND x.courseid <> y.courseid
+  JOIN n ON n.dn = x.dn AND n.courseid = x.courseid JOIN n m ON m.dn = y.dn AND m.courseid = y.courseid GROUP BY ALL),
+r AS (SELECT w.uid, w.dn, s.other AS courseid, round(sum(s.similarity), 6) AS score
+  FROM w JOIN s ON s.dn = w.dn AND s.courseid = w.courseid GROUP BY ALL)
+SELECT uid, dn, CAST(row_number() OVER (PARTITION BY uid, dn ORDER BY score DESC, courseid) AS INTEGER) AS place, courseid, score
+FROM r WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM w WHERE w.uid = r.uid AND w.dn = r.dn AND w.courseid = r.courseid)
+  AND EXISTS (SELECT 1 FROM k WHERE k.dn = r.dn AND k.courseid = r.courseid AND k.dt = (SELECT max(dt) FROM k z WHERE z.dn = r.dn))
+QUALIFY place <= 5"""
+
 MEMBER_HISTORY_REPAIR = """WITH v AS (SELECT uid, dn, start_time, end_time, vip_level,
     coalesce(TRY_CAST(paymoney AS DECIMAL(20,4)), 0) AS total FROM member_zipper),
 o AS (SELECT *, lead(start_time) OVER (PARTITION BY uid, dn ORDER BY start_time, end_time, total) AS next_start FROM v),
@@ -994,6 +1039,10 @@ def expected_sql() -> dict[str, str]:
     out["courses_bought_together"] = COURSES_BOUGHT_TOGETHER
     out["site_course_funnel"] = SITE_COURSE_FUNNEL
     out["member_activity_profile"] = MEMBER_ACTIVITY_PROFILE
+    out["study_sessions"] = STUDY_SESSIONS
+    out["shared_wrong_answers"] = SHARED_WRONG_ANSWERS
+    out["course_revenue"] = COURSE_REVENUE
+    out["course_recommendations"] = COURSE_RECOMMENDATIONS
     out["landing_day_refresh"] = landing_day_refresh()
     out["sales_model_build"] = sales_model_build()
     out["member_history_repair"] = MEMBER_HISTORY_REPAIR

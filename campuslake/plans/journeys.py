@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.operators.ranking import top_rows
 from campuslake.plans.sales import paid_baskets
 from campuslake.sources.catalog import DetailSource
 
@@ -82,3 +83,34 @@ def member_activity_profile(src: DetailSource) -> DataFrame:
         F.max("last_dt").alias("last_dt"), F.max("member").alias("member"),
     )
     return profiles.where("member").drop("member")
+
+
+def course_recommendations(src: DetailSource, places: int = 5) -> DataFrame:
+    """The courses on sale that suit each buyer best, by what people with similar purchases own.
+
+    Two courses are as similar as the buyers who own both are many, relative to
+    the buyers of each.  A course's score adds its similarity to all that the
+    buyer owns.  The similarities have one row per pair of courses, whatever
+    the number of buyers.
+    """
+    owned = (
+        src.table("order_member").where("uid != 0").select("uid", *ORDER)
+        .join(paid_baskets(src.table("dwd_course_shopping_cart"), src.table("dwd_course_pay")), ORDER)
+        .select("uid", "dn", "courseid").distinct()
+    )
+    owners = owned.groupBy("dn", "courseid").agg(F.count("*").alias("owners"))
+    other = lambda rows: rows.withColumnsRenamed({"courseid": "other", "owners": "other_owners"})
+    both = owned.join(other(owned), ["uid", "dn"]).where("courseid != other").groupBy("dn", "courseid", "other").agg(F.count("*").alias("both"))
+    similar = both.join(owners, ["dn", "courseid"]).join(other(owners), ["dn", "other"]).select(
+        "dn", "courseid", "other", (F.col("both") / F.sqrt(F.col("owners") * F.col("other_owners"))).alias("similarity")
+    )
+    catalogue = src.table("dwd_sale_course").where("courseid IS NOT NULL")
+    latest = src.table("dwd_sale_course").groupBy("dn").agg(F.max("dt").alias("dt"))
+    on_sale = catalogue.join(latest, ["dn", "dt"], "left_semi").select("dn", F.col("courseid").alias("other")).distinct()
+    score = F.round(F.sum("similarity"), 6).alias("score")
+    scored = (
+        owned.join(similar.join(on_sale, ["dn", "other"], "left_semi"), ["dn", "courseid"]).groupBy("uid", "dn", "other").agg(score).where("score > 0")
+        .withColumnRenamed("other", "courseid").join(owned, ["uid", "dn", "courseid"], "left_anti")
+    )
+    best = top_rows(scored, ["uid", "dn"], [F.col("score").desc(), F.col("courseid")], places, "place")
+    return best.select("uid", "dn", "place", "courseid", "score")

@@ -382,6 +382,14 @@ def paper_time_outliers(spark: SparkSession, root: str, factor: float = 3) -> Da
     return Q.paper_time_outliers(_answers(spark, root), factor)
 
 
+def study_sessions(spark: SparkSession, root: str, gap_minutes: float = 30) -> DataFrame:
+    return Q.study_sessions(_answers(spark, root), gap_minutes)
+
+
+def shared_wrong_answers(spark: SparkSession, root: str, least: int = 2) -> DataFrame:
+    return Q.shared_wrong_answers(_answers(spark, root), least)
+
+
 def mistake_review_list(spark: SparkSession, root: str) -> DataFrame:
     return Q.mistake_review_list(_answers(spark, root), ingest(spark, root, "dwd_qz_question"))
 
@@ -433,9 +441,17 @@ def courses_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return SL.courses_bought_together(_src(spark, root))
 
 
+def course_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return SL.course_revenue(_src(spark, root))
+
+
 # --------------------------------------------------------- across all areas
 
 
+def course_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return J.course_recommendations(_src(spark, root))
+
+
 def site_course_funnel(spark: SparkSession, root: str) -> DataFrame:
     return J.site_course_funnel(_src(spark, root))
 

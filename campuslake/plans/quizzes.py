@@ -18,6 +18,10 @@ from campuslake.operators.rates import two_way_rate
 from campuslake.sources.catalog import DetailSource
 
 
+# Users with the same wrong answer that one task compares with all others who gave it.
+USERS_PART = 1000
+
+
 def _day(src: DetailSource, name: str, day: str) -> DataFrame:
     return src.table(name).where(F.col("dt") == day)
 
@@ -479,3 +483,49 @@ def mistake_review_list(answers: DataFrame, questions: DataFrame) -> DataFrame:
         "userid", "questionid", "dn", "answers", "wrong_answers", F.col("last.dt").alias("last_dt"), F.col("last.lasttime").alias("lasttime"),
         "content", "answer", "analysis",
     )
+
+
+def study_sessions(answers: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Each user's answers grouped into sittings, which end where more than ``gap_minutes`` pass without an answer.
+
+    Repeated answer rows count once.  Answers without a valid time or user are left out.
+    """
+    at = F.col("lasttime").try_cast("timestamp_ntz")
+    timed = answers.where((F.col("userid") != 0) & F.col("lasttime").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")).distinct().withColumn("at", at).where("at IS NOT NULL")
+    user = Window.partitionBy("userid", "dn").orderBy("at")
+    pause = F.timestamp_diff("SECOND", F.lag("at").over(user), F.col("at"))
+    sittings = timed.withColumn("starts", (F.coalesce(pause, F.lit(0)) > gap_minutes * 60).cast("long"))
+    return (
+        sittings.withColumn("sitting", F.sum("starts").over(user))
+        .groupBy("userid", "dn", "sitting")
+        .agg(
+            F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count("*").alias("answers"),
+            F.count_if(F.col("question_answer") == 1).alias("right_answers"), F.countDistinct("paperviewid").alias("papers"),
+        )
+        .drop("sitting")
+    )
+
+
+def shared_wrong_answers(answers: DataFrame, least: int = 2) -> DataFrame:
+    """Pairs of users of a site who gave the same wrong answers to at least ``least`` questions.
+
+    Pairs start from equal wrong answers.  A common one is given by many users, so
+    its users are dealt into parts, each of which meets all of them in a task of its own.
+    """
+    judged = answers.where((F.col("userid") != 0) & F.col("questionid").isNotNull() & F.col("dn").isNotNull() & F.col("question_answer").isin(0, 1))
+    given = F.lower(F.trim("useranswer"))
+    wrong = judged.where("question_answer = 0").select("dn", "questionid", given.alias("given"), "userid").where("given != ''").distinct()
+    answer = ["dn", "questionid", "given"]
+    parts = F.ceil(F.count("*").over(Window.partitionBy(*answer)) / USERS_PART)
+    sized = wrong.withColumn("parts", parts)
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("userid"), F.col("parts"))).drop("parts")
+    others = sized.select(*answer, F.col("userid").alias("other_userid"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = (
+        dealt.join(others, [*answer, "part"]).where("userid < other_userid")
+        .groupBy("dn", "userid", "other_userid").agg(F.countDistinct("questionid").alias("same_wrong")).where(F.col("same_wrong") >= least)
+    )
+    # Questions of both are looked up for the few reported pairs alone.
+    answered = judged.select("dn", "userid", "questionid").distinct()
+    theirs = answered.withColumnRenamed("userid", "other_userid")
+    common = pairs.join(answered, ["dn", "userid"]).join(theirs, ["dn", "other_userid", "questionid"])
+    return common.groupBy("dn", "userid", "other_userid").agg(F.max("same_wrong").alias("same_wrong"), F.count("*").alias("common_questions"))

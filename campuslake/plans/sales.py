@@ -317,3 +317,29 @@ def courses_bought_together(src: DetailSource) -> DataFrame:
         "dn", "courseid", "other_courseid", "orders", "course_orders", confidence.alias("confidence"),
         (confidence / (F.col("other_orders") / F.col("baskets"))).alias("lift"),
     )
+
+
+def course_revenue(src: DetailSource) -> DataFrame:
+    """Every payment shared among the cart lines it paid for, summed per course and payment day.
+
+    A payment pays for its order's cart lines of the latest day up to its own,
+    in proportion to their price, or equally if none has a price.  Repeated
+    lines count once.  What has no cart line goes to the NULL course.
+    """
+    carts = src.table("dwd_course_shopping_cart").distinct().where("orderid IS NOT NULL AND dn IS NOT NULL AND dt IS NOT NULL")
+    pays = src.table("dwd_course_pay").distinct().where("paymoney IS NOT NULL").withColumn("payment", F.struct("discount", "createtime", "paymoney"))
+    days = carts.select(F.col("orderid").alias("c_orderid"), F.col("dn").alias("c_dn"), F.col("dt").alias("c_dt")).distinct()
+    earlier = (F.col("orderid") == F.col("c_orderid")) & (F.col("dn") == F.col("c_dn")) & (F.col("c_dt") <= F.col("dt"))
+    paid_day = pays.join(days, earlier, "left").groupBy("orderid", "dt", "dn", "payment").agg(F.max("c_dt").alias("cart_dt"))
+
+    weight = F.when(F.col("sellmoney") > 0, F.col("sellmoney")).otherwise(0).cast("double")
+    order = Window.partitionBy("orderid", "dn", "dt")
+    total = F.sum(weight).over(order)
+    shares = carts.select(
+        F.col("orderid").alias("s_orderid"), F.col("dn").alias("s_dn"), F.col("dt").alias("s_dt"), "courseid",
+        F.when(total > 0, weight / F.when(total > 0, total)).otherwise(1 / F.count("*").over(order)).alias("share"),
+    ).groupBy("s_orderid", "s_dn", "s_dt", "courseid").agg(F.sum("share").alias("share"))
+    same = (F.col("orderid") == F.col("s_orderid")) & (F.col("dn") == F.col("s_dn")) & (F.col("cart_dt") == F.col("s_dt"))
+    return paid_day.join(shares, same, "left").groupBy("courseid", "dt", "dn").agg(
+        F.count("*").alias("payments"), F.sum(F.col("payment.paymoney").cast("double") * F.coalesce("share", F.lit(1.0))).alias("revenue")
+    )

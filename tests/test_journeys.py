@@ -10,7 +10,8 @@ from campuslake.sources.catalog import DetailSource
 from comparison import bag_diff, duckdb_for
 
 JOBS = ["dimension_gap_report", "paper_time_outliers", "mistake_review_list", "courses_bought_together", "site_course_funnel",
-        "member_activity_profile", "member_history_repair", "sales_model_build"]
+        "member_activity_profile", "member_history_repair", "sales_model_build", "study_sessions", "shared_wrong_answers",
+        "course_recommendations"]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -21,6 +22,18 @@ def test_jobs_match_sql(spark, request, folder, job):
     assert (missing, extra) == ([], [])
 
 
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_revenue_matches_sql_and_adds_up_to_the_payments(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    key = lambda row: tuple(map(repr, row[:3]))
+    got = sorted(map(tuple, Q.course_revenue(spark, root).collect()), key=key)
+    want = sorted(duckdb_for(root).sql(expected_sql()["course_revenue"]).fetchall(), key=key)
+    assert [row[:4] for row in got] == [row[:4] for row in want]
+    assert [row[4] for row in got] == pytest.approx([row[4] for row in want])
+    paid = Q.ingest_course_pay(spark, root).distinct().groupBy().agg({"paymoney": "sum"}).first()[0]
+    assert sum(row[4] for row in got) == pytest.approx(float(paid))
+
+
 class Tables(DetailSource):
     def __init__(self, **tables):
         self.tables = tables
@@ -84,3 +97,20 @@ def test_unknown_strategies_write_nothing(spark, small_root, scratch_dir):
     with pytest.raises(ValueError, match="unknown strategy"):
         sales_model_build(spark, small_root, scratch_dir, "20260601", "fastest")
     assert os.listdir(scratch_dir) == []
+
+
+def test_sittings_end_after_a_longer_pause(spark):
+    rows = [("10:00:00", 1, 5), ("10:30:00", 0, 5), ("11:00:01", 1, 6), ("11:00:01", 1, 6), ("11:10:00", 1, None)]
+    answers = spark.createDataFrame(
+        [(1, None, f"2026-06-01 {at}", right, paper) for at, right, paper in rows] + [(1, None, "soon", 1, 5), (0, None, "2026-06-01 10:00:00", 1, 5)],
+        "userid long, dn string, lasttime string, question_answer long, paperviewid long",
+    )
+    got = sorted(tuple(r)[4:] for r in quizzes.study_sessions(answers).collect())
+    assert got == [(2, 1, 1), (2, 2, 1)]
+    assert quizzes.study_sessions(answers, gap_minutes=31).count() == 1
+
+
+def test_common_wrong_answers_are_compared_in_parts(spark, small_root, monkeypatch):
+    whole = sorted(map(tuple, Q.shared_wrong_answers(spark, small_root, 1).collect()))
+    monkeypatch.setattr(quizzes, "USERS_PART", 2)
+    assert whole and sorted(map(tuple, Q.shared_wrong_answers(spark, small_root, 1).collect())) == whole
