@@ -840,6 +840,21 @@ GROUP BY f.dt, f.dn"""
     return ctes + "\n" + "\nUNION ALL ".join(parts)
 
 
+def dimension_history() -> str:
+    copies = []
+    for name in [*S.QUIZ_TABLES, *S.SALES_TABLES]:
+        if not S.SPECS[name].lands:
+            record = ", ".join(f"CAST({c} AS VARCHAR)" for c in S.SPECS[name].schema.names if c not in ("dt", "dn", "creator", "createtime"))
+            copies.append(f"""SELECT '{name}' AS "table", dn, [{record}] AS record, dt FROM ({detail_sql(name)}) WHERE dt IS NOT NULL""")
+    union = " UNION ".join(copies)
+    return f"""WITH r AS ({union}),
+d AS (SELECT "table", dn, dt, row_number() OVER w AS day, lead(dt, 1, '99991231') OVER w AS next_dt
+  FROM (SELECT DISTINCT "table", dn, dt FROM r) WINDOW w AS (PARTITION BY "table", dn ORDER BY dt)),
+g AS (SELECT r.*, next_dt, day - row_number() OVER (PARTITION BY r."table", r.dn, record ORDER BY r.dt) AS run
+  FROM r JOIN d ON r."table" = d."table" AND r.dn IS NOT DISTINCT FROM d.dn AND r.dt = d.dt)
+SELECT "table", dn, record, min(dt) AS start_dt, max(next_dt) AS end_dt FROM g GROUP BY "table", dn, record, run"""
+
+
 PAPER_TIME_OUTLIERS = f"""{_with(a='dwd_qz_member_paper_question')}
 SELECT paperviewid, dt, dn, userid, questionid, lasttime, spendtime, typical_time
 FROM (SELECT *, median(spendtime) OVER (PARTITION BY paperviewid, dn) AS typical_time FROM a WHERE spendtime > 0)
@@ -1034,6 +1049,7 @@ def expected_sql() -> dict[str, str]:
     out["user_paper_detail"] = user_paper_detail()
     out["late_payment_matches"] = LATE_PAYMENT_MATCHES
     out["dimension_gap_report"] = dimension_gap_report()
+    out["dimension_history"] = dimension_history()
     out["paper_time_outliers"] = PAPER_TIME_OUTLIERS
     out["mistake_review_list"] = MISTAKE_REVIEW_LIST
     out["courses_bought_together"] = COURSES_BOUGHT_TOGETHER

@@ -14,6 +14,7 @@ from campuslake.functions.columns import day_key
 from campuslake.operators.joins import bounded_broadcast
 from campuslake.sources.catalog import DetailSource
 from campuslake.sources.raw import parse_lines, read_raw, with_object_flag
+from campuslake.sources import specs as S
 from campuslake.sources.specs import LINE_TABLES, RAW_SCHEMAS
 from campuslake.sources.tables import union_all
 
@@ -149,3 +150,18 @@ def dimension_gaps(src: DetailSource) -> DataFrame:
         F.sum("n").alias("num_rows"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("unmatched"),
         F.count_if(missing & F.col("value").isNotNull()).alias("missing_keys"),
     )
+
+
+# Tables that land as a full copy every day.
+DAILY_COPIES = [name for name in [*S.QUIZ_TABLES, *S.SALES_TABLES] if not S.SPECS[name].lands]
+# Changes with every copy, so it is no part of a record.
+_COPY_MARKS = ("dt", "dn", "creator", "createtime")
+
+
+def dimension_copies(src: DetailSource) -> DataFrame:
+    """Rows of all daily copies as ``table, dn, record, dt``; a record lists its columns as text."""
+    frames = []
+    for name in DAILY_COPIES:
+        columns = [F.col(c).cast("string") for c in S.SPECS[name].schema.names if c not in _COPY_MARKS]
+        frames.append(src.table(name).select(F.lit(name).alias("table"), "dn", F.array(*columns).alias("record"), "dt"))
+    return union_all(frames)

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import __version__
+from campuslake.operators.versions import versions_of
 from campuslake.plans import analytics as AN
 from campuslake.plans import journeys as J
 from campuslake.plans import members as M
@@ -65,10 +66,13 @@ def _src(spark: SparkSession, root: str) -> LandedLogs:
     return LandedLogs(spark, root)
 
 
-def _stored(spark: SparkSession, root: str, table: str, rows: DataFrame, codec: str = "snappy", sort_by: list[str] | None = None) -> DataFrame:
+def _stored(
+    spark: SparkSession, root: str, table: str, rows: DataFrame, codec: str = "snappy", sort_by: list[str] | None = None,
+    partition_by: tuple[str, ...] = ("dt", "dn"),
+) -> DataFrame:
     """Write ``rows`` as partitions of ``table`` in a folder of this run, and return what is stored."""
     out = run_root(spark, root)
-    write_table(rows, out, table, codec=codec, sort_by=sort_by)
+    write_table(rows, out, table, partition_by, codec=codec, sort_by=sort_by)
     return read_table(spark, out, table, rows.schema).select(*rows.columns)
 
 
@@ -210,6 +214,11 @@ def dimension_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return QL.dimension_gaps(_src(spark, root))
 
 
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    versions = versions_of(QL.dimension_copies(_src(spark, root)))
+    return _stored(spark, root, "dimension_history", versions, partition_by=("table", "dn"))
+
+
 # ---------------------------------------------------------------- members
 
 
