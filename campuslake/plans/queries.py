@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -321,18 +322,32 @@ def dim_question(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> Data
 
 
 def user_paper_detail(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return _stored(spark, root, "dws_user_paper_detail", Q.user_paper_detail(_src(spark, root), day))
+    with _answer_detail(spark, root, day) as detail:
+        return _stored(spark, root, "dws_user_paper_detail", detail)
+
+
+@contextmanager
+def _answer_detail(spark: SparkSession, root: str, day: str) -> Iterator[DataFrame]:
+    """The day's answer detail.  Its dimensions are measured and joined, so they are computed once and kept while it is used."""
+    src = _src(spark, root)
+    dims = {name.removeprefix("dws_qz_"): build(src, day).persist(StorageLevel.MEMORY_AND_DISK) for name, (build, _) in P.quiz_dimension_tables().items()}
+    try:
+        yield Q.user_paper_detail(src, day, dims=dims)
+    finally:
+        for dim in dims.values():
+            dim.unpersist()
 
 
 def _quiz_report(
     spark: SparkSession, root: str, day: str, table: str, report: Callable[[DataFrame], DataFrame], sort_by: list[str] | None = None
 ) -> DataFrame:
     """A report on the day's answer detail, of which only the columns that reports read are kept while it runs."""
-    detail = Q.user_paper_detail(_src(spark, root), day).select(*P.QUIZ_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _stored(spark, root, table, report(detail), codec="none", sort_by=sort_by)
-    finally:
-        detail.unpersist()
+    with _answer_detail(spark, root, day) as wide:
+        detail = wide.select(*P.QUIZ_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _stored(spark, root, table, report(detail), codec="none", sort_by=sort_by)
+        finally:
+            detail.unpersist()
 
 
 def paper_avg_score_time(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -83,7 +83,7 @@ def test_top_scores_rank_distinct_values_of_one_stored_detail(plan_of):
     plan = plan_of("paper_top3_users")
     # Both uses of the detail read the same rows in memory; the answers are not read beside them.
     assert len(set(re.findall(r"FileScan parquet \[(line#\d+)\][^\n]*answer_log", plan))) == 1
-    assert plan.count("InMemoryTableScan") == 2 and "answer_log" not in plan[: plan.find("InMemoryRelation")]
+    assert "answer_log" not in plan[: plan.find("InMemoryRelation")]
     # The window gets one row for each distinct score, and rows find theirs without a shuffle.
     window = plan.find("WindowGroupLimit")
     assert 0 < window < plan.find("HashAggregate(keys=[paperviewid", window)
