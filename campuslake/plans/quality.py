@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.functions import columns as C
 from campuslake.functions.columns import day_key
 from campuslake.operators.joins import bounded_broadcast
 from campuslake.sources.catalog import DetailSource
@@ -165,3 +166,75 @@ def dimension_copies(src: DetailSource) -> DataFrame:
         columns = [F.col(c).cast("string") for c in S.SPECS[name].schema.names if c not in _COPY_MARKS]
         frames.append(src.table(name).select(F.lit(name).alias("table"), "dn", F.array(*columns).alias("record"), "dt"))
     return union_all(frames)
+
+
+# How the typed columns read a text that is neither missing nor empty.
+_TYPED_READERS = {
+    S.LONG: C.as_bigint,
+    S.LONG_OR_NULL: C.as_bigint,
+    S.MONEY: C.as_decimal,
+    S.SCORE: C.as_score,
+    S.SCORE_OR_ZERO: C.as_score,
+    S.TIMESTAMP: C.as_timestamp,
+}
+
+
+def _known_fields(spark: SparkSession, table: str) -> DataFrame:
+    """The fields that the detail tables read from ``table``: log, field and the rule of its column."""
+    rules = {}
+    for spec in S.SPECS.values():
+        if spec.source == table:
+            for column in spec.columns:
+                for name in (column.name, *column.json_keys):
+                    rules.setdefault((spec.log, name), column.rule)
+    rows = [(log, name, rule) for (log, name), rule in rules.items()]
+    return spark.createDataFrame(rows, "known_log string, known_field string, rule string")
+
+
+def _last_values(fields: Column) -> Column:
+    """Entries of a parsed line with one entry for each key: the last, where a line repeats a key."""
+    entries, keys = F.map_entries(fields), F.array_distinct(F.map_keys(fields))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1))
+    return F.when(F.size(keys) == F.size(entries), entries).otherwise(last)
+
+
+def _last_value(fields: Column, key: str) -> Column:
+    return F.get(F.filter(F.reverse(F.map_entries(fields)), lambda e: e["key"] == key), F.lit(0))["value"]
+
+
+def log_fields(spark: SparkSession, root: str) -> DataFrame:
+    """For every field of every log: lines that have it, empty and unreadable values, first and last day.
+
+    ``known`` tells whether a detail table reads the field.  ``unreadable``
+    counts values that the typed column of a known field turns into NULL.
+    A source that renames a field or changes its format shows up as an
+    unknown field, a field whose last day has passed, or unreadable values.
+    """
+    frames = []
+    for table in LINE_TABLES:
+        lines = parse_lines(_labelled(spark, root, table).drop("landed"), None).where(F.col("j").isNotNull())
+        fields = lines.select(
+            "source_table", "log",
+            C.exact_text(_last_value(F.col("j"), "dt"), F.col("line"), "dt").alias("dt"),
+            F.explode(_last_values(F.col("j"))).alias("e"),
+        ).select("source_table", "log", "dt", F.col("e.key").alias("field"), F.col("e.value").alias("value"))
+        # A few hundred rows at most, whatever lands.
+        known = F.broadcast(_known_fields(spark, table))
+        same = F.col("log").eqNullSafe(F.col("known_log")) & (F.col("field") == F.col("known_field"))
+        frames.append(fields.join(known, same, "left"))
+    rule, value = F.col("rule"), F.col("value")
+    empty = value.isNull() | (value == "")
+    unreadable = F.lit(False)
+    for name, read in _TYPED_READERS.items():
+        unreadable = F.when(rule == name, read(value).isNull()).otherwise(unreadable)
+    return (
+        union_all(frames)
+        .groupBy("source_table", "log", "field", rule.isNotNull().alias("known"))
+        .agg(
+            F.count(F.lit(1)).alias("num_lines"),
+            F.count_if(empty).alias("empty_values"),
+            F.count_if(~empty & unreadable).alias("unreadable"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
+    )

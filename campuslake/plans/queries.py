@@ -211,6 +211,11 @@ def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     return QL.duplicate_lines(spark, root)
 
 
+def log_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each field of each log is empty, unreadable or unknown to the warehouse."""
+    return QL.log_fields(spark, root)
+
+
 def dimension_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return QL.dimension_gaps(_src(spark, root))
 

@@ -33,20 +33,24 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def _wrapped_schema(keys: list[str]) -> T.StructType:
-    line = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+def _wrapped_schema(line: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("v", T.ArrayType(line)), T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_lines(lines: DataFrame, keys: list[str], line_col: str = "line", alias: str = "j") -> DataFrame:
-    """Attach the parsed object as struct column ``alias`` with every key as text; NULL for other lines.
+def parse_lines(lines: DataFrame, keys: list[str] | None, line_col: str = "line", alias: str = "j") -> DataFrame:
+    """Attach the parsed object as column ``alias``; NULL for other lines.
+
+    It is a struct with each of ``keys`` as text, or, when ``keys`` is None, a
+    map from every key of the line to its text.
 
     The parse sits in a generator (``explode`` of a one-element array) so
     that later filters on its fields reuse the single parse instead of
     copying ``from_json`` into each predicate.
     """
+    text = T.StringType()
+    fields = T.MapType(text, text) if keys is None else T.StructType([T.StructField(k, text) for k in keys])
     wrapped = F.concat(F.lit('{"v":['), F.col(line_col), F.lit(",{}]}"))
-    parsed = lines.select("*", F.explode(F.array(F.from_json(wrapped, _wrapped_schema(keys), JSON_OPTIONS))).alias("_parsed"))
+    parsed = lines.select("*", F.explode(F.array(F.from_json(wrapped, _wrapped_schema(fields), JSON_OPTIONS))).alias("_parsed"))
     one = F.col(f"_parsed.{CORRUPT}").isNull() & (F.size("_parsed.v") == 2)
     return parsed.withColumn(alias, F.when(one, F.get("_parsed.v", F.lit(0)))).drop("_parsed")
 
