@@ -3,12 +3,13 @@
 A document must not vouch for itself: its own n-grams are taken off the
 corpus counts before it is scored.
 
-Documents are read once into blocks of word hashes.  Every block asks for the
-counts of its distinct n-grams; the requests are partitioned by n-gram hash,
-summed there into the corpus counts, and answered to the blocks, where the
-scores are summed per document.  A frequent n-gram is asked for once per
-block, however often it occurs, so no n-gram makes a task large.  Requests
-travel as packed arrays, not as a row for each n-gram.
+Documents are read once into blocks of some hundred thousand words, and each
+block gives one row for each of its distinct n-grams.  Their counts are summed
+by n-gram hash, and the n-grams found in more than one block are joined back
+to the blocks, where the scores are summed per document.  A frequent n-gram
+has one row for each block, however often it occurs.  The longest n-grams come
+last, and only those whose two shorter ones occur in other documents are
+counted: no other can occur elsewhere.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from campuslake.llm.text import mix, word_hashes
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 1 << 19
-# N-grams that one partition of the count table holds, on average.
-PART_GRAMS = 1 << 20
 
 # What a word that occurs nowhere else counts as.
 _UNSEEN = 0.5
@@ -53,7 +52,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(block_words: int):
     """Word hashes of neighbouring documents, each word as its place in the block's sorted vocabulary."""
 
     def block(docs: list, words: list[np.ndarray]) -> pa.RecordBatch:
@@ -62,117 +61,115 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "n_words", "docs", "lengths", "vocabulary", "places"])
 
-    docs, words, size = [], [], 0
-    for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
-        for first, edges, hashes in word_hashes(batch.column("text")):
-            docs += ids[first : first + len(edges) - 1]
-            words += [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
-            size += len(hashes)
-            if size >= BLOCK_WORDS:
-                yield block(docs, words)
-                docs, words, size = [], [], 0
-    if docs:
-        yield block(docs, words)
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, words, size = [], [], 0
+        for batch in batches:
+            ids = batch.column("doc_id").to_pylist()
+            for first, edges, hashes in word_hashes(batch.column("text")):
+                docs += ids[first : first + len(edges) - 1]
+                words += [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
+                size += len(hashes)
+                if size >= block_words:
+                    yield block(docs, words)
+                    docs, words, size = [], [], 0
+        if docs:
+            yield block(docs, words)
+
+    return collect
 
 
 class _Grams:
-    """All n-grams of a block, sorted by hash and, within a hash, by document."""
-
-    def __init__(self, vocabulary: bytes, places: bytes, lengths: np.ndarray, order: int):
-        words = np.cumsum(_unpack(vocabulary), dtype=np.uint64)[_unpack(places).astype(np.int64)] if places else np.zeros(0, np.uint64)
-        self.doc = np.repeat(np.arange(len(lengths)), lengths)
-        within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        # ends[k]: the words at which an n-gram of k + 1 words ends.
-        self.ends, hashes, total = [], [], np.zeros(len(words), np.uint64)
-        for k in range(order):
-            total = np.concatenate([[np.uint64(0)], total[:-1]]) * _BASE + words if k else words
-            self.ends.append(np.flatnonzero(within >= k))
-            hashes.append(mix(total[self.ends[-1]] + np.uint64(k)))
-        every = np.concatenate(hashes)
-        self.sorting = np.argsort(every, kind="stable")
-        self.hashes = every[self.sorting]
-        self.new = np.ones(len(every), dtype=bool)
-        self.new[1:] = self.hashes[1:] != self.hashes[:-1]
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(self.new)
-        return self.hashes[at], np.diff(np.append(at, len(self.new)))
-
-    def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
-        """For each length of n-gram and each word, how often the n-gram ending there occurs in other documents."""
-        doc = np.concatenate([self.doc[ends] for ends in self.ends])[self.sorting]
-        run = self.new.copy()
-        run[1:] |= doc[1:] != doc[:-1]
-        own = np.diff(np.append(np.flatnonzero(run), len(run)))[np.cumsum(run) - 1]
-        rest = np.empty(len(doc), dtype=np.float64)
-        rest[self.sorting] = totals[np.cumsum(self.new) - 1] - own
-        out, at = [], 0
-        for ends in self.ends:
-            out.append(np.zeros(len(self.doc)))
-            out[-1][ends] = rest[at : at + len(ends)]
-            at += len(ends)
-        return out
-
-
-def _requests(order: int, part_bits: int):
-    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of a block, for each length up to ``order``: where they end, and their hashes."""
+
+    def __init__(self, row: dict, order: int):
+        vocabulary = np.cumsum(_unpack(row["vocabulary"]), dtype=np.uint64)
+        words = vocabulary[_unpack(row["places"]).astype(np.int64)]
+        self.block, self.lengths = row["block"], np.array(row["lengths"], np.int64)
+        self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        within = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        self.ends, self.hashes, total = {}, {}, words
+        for n in range(1, order + 1):
+            if n > 1:
+                total = np.roll(total, 1) * _BASE + words
+            self.ends[n] = np.flatnonzero(within >= n - 1)
+            self.hashes[n] = mix(total[self.ends[n]] + np.uint64(n)).view(np.int64)
+
+    def rows(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """One row for each distinct n-gram, with its count in this block."""
+        grams, counts = np.unique(hashes, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), self.block, np.int64)), pa.array(grams), pa.array(counts)], ["block", "gram", "n"])
+
+    def elsewhere(self, n: int, shared: pa.Table) -> np.ndarray:
+        """For each word, how often the n-gram ending there occurs in other documents."""
+        grams, gram, totals = np.unique(self.hashes[n], return_inverse=True, return_counts=True)
+        place = np.searchsorted(grams, shared["gram"].to_numpy())
+        found = np.append(grams, 0)[place] == shared["gram"].to_numpy()
+        found &= place < len(grams)
+        totals[place[found]] = shared["total"].to_numpy()[found]
+        _, pair, own = np.unique(self.doc[self.ends[n]] * len(grams) + gram, return_inverse=True, return_counts=True)
+        rest = np.zeros(len(self.doc))
+        rest[self.ends[n]] = totals[gram] - own[pair]
+        return rest
+
+
+def _shorter_grams(order: int):
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            hashes, counts = _Grams(row["vocabulary"], row["places"], np.array(row["lengths"], np.int64), order).distinct()
-            part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(hashes), np.int64)
-            cuts = np.flatnonzero(np.diff(part, prepend=-1))
-            spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([row["block"]] * len(spans), pa.int64()),
-                    pa.array(part[cuts], pa.int64()),
-                    pa.array([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-                    pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
-                ],
-                ["block", "part", "grams", "counts"],
-            )
-
-    return request
-
-
-def _answer(group: pa.Table) -> pa.Table:
-    """Sum the counts of every n-gram of a partition and give each request its totals, in its own order."""
-    hashes = [np.cumsum(_unpack(g.as_py()), dtype=np.uint64) for g in group.column("grams")]
-    counts = np.concatenate([_unpack(c.as_py()) for c in group.column("counts")])
-    _, gram = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(gram, weights=counts.astype(np.float64))[gram]
-    ends = np.cumsum([len(h) for h in hashes])
-    made = [_pack(totals[e - len(h) : e]) for e, h in zip(ends, hashes)]
-    return pa.table({"block": group.column("block"), "part": group.column("part"), "totals": pa.array(made, pa.binary())})
+            block = _Grams(row, order - 1)
+            yield from (block.rows(hashes) for hashes in block.hashes.values())
 
+    return grams
 
-def _scored(order: int, corpus_words: int):
-    schema = ["doc_id", "n_words", "n_seen", "log_score"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            lengths = np.array(row["lengths"], np.int64)
-            grams = _Grams(row["vocabulary"], row["places"], lengths, order)
-            answers = [_unpack(a["totals"]) for a in sorted(row["answers"] or [], key=lambda a: a["part"])]
-            rest = grams.elsewhere(np.concatenate(answers).astype(np.float64) if answers else np.zeros(0))
-            others = np.maximum(corpus_words - lengths, 1)[grams.doc]
-            logs = np.log(np.maximum(rest[0], _UNSEEN)) - np.log(others)
-            seen = np.zeros(len(logs), dtype=bool)
-            for k in range(1, order):
-                seen = rest[k] > 0
-                backed = logs + np.where(np.isin(np.arange(len(logs)), grams.ends[k], assume_unique=True), np.log(BACKOFF), 0.0)
-                context = np.concatenate([[1.0], rest[k - 1][:-1]])
-                logs = np.where(seen, np.log(np.where(seen, rest[k], 1)) - np.log(np.where(seen, context, 1)), backed)
-            n = len(lengths)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["docs"], pa.int64()), pa.array(lengths), pa.array(np.bincount(grams.doc, seen, n).astype(np.int64)), pa.array(np.bincount(grams.doc, logs, n).astype(np.float64))], schema
-            )
+def _longest_grams(order: int):
+    """The n-grams of full length whose first and last words each make an n-gram that occurs elsewhere."""
+
+    def grams(block: pa.Table, shared: pa.Table) -> pa.Table:
+        block = _Grams(block.to_pylist()[0], order)
+        known = block.elsewhere(order - 1, shared) > 0
+        ends = block.ends[order]
+        return pa.Table.from_batches([block.rows(block.hashes[order][known[ends] & known[ends - 1]])])
+
+    return grams
+
+
+def _scored(order: int, corpus_words: int):
+    def score(block: pa.Table, shared: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        grams = _Grams(row, order)
+        lengths, doc = grams.lengths, grams.doc
+        context = grams.elsewhere(1, shared)
+        logs = np.log(np.maximum(context, _UNSEEN)) - np.log(np.maximum(corpus_words - lengths, 1))[doc]
+        for n in range(2, order + 1):
+            rest = grams.elsewhere(n, shared)
+            seen = rest > 0
+            logs[grams.ends[n]] += np.log(BACKOFF)
+            at = np.flatnonzero(seen)
+            logs[at] = np.log(rest[at]) - np.log(context[at - 1])
+            context = rest
+        n_docs = len(lengths)
+        return pa.table(
+            {
+                "doc_id": pa.array(row["docs"], pa.int64()),
+                "n_words": lengths,
+                "n_seen": np.bincount(doc, seen, n_docs).astype(np.int64),
+                "log_score": np.bincount(doc, logs, n_docs).astype(np.float64),
+            }
+        )
 
     return score
 
 
-def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None = None) -> DataFrame:
-    """Log score of every text of ``docs`` given the n-grams of all other rows.
+def _shared(grams: DataFrame, tables: RunTables, name: str) -> DataFrame:
+    """Rows ``block, gram, total`` of the n-grams found in more than one block, with their corpus counts."""
+    counts = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("blocks"))
+    # Stored before the join, which can then split the rows of a frequent n-gram.
+    totals = tables.keep(counts.where("blocks > 1").select("gram", "total"), f"{name}-totals")
+    return tables.keep(grams.join(totals, "gram").select("block", "gram", "total"), name)
+
+
+def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None = None, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Log score of every text of ``docs`` given the n-grams (``order`` 2 or more) of all other rows.
 
     Returns ``doc_id, n_words, n_seen, log_score, mean_log_score``: ``n_seen``
     words end an n-gram of full ``order`` that occurs elsewhere.  The first
@@ -184,20 +181,17 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None
     tables = tables or RunTables(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = tables.keep(
-        texts.mapInArrow(_blocks, "block long, n_words long, docs array<long>, lengths array<long>, vocabulary binary, places binary"), "blocks"
+        texts.mapInArrow(_blocks(block_words), "block long, n_words long, docs array<long>, lengths array<long>, vocabulary binary, places binary"), "blocks"
     )
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    part_bits = max(0, (order * corpus_words // PART_GRAMS).bit_length())
-    asked = blocks.mapInArrow(_requests(order, part_bits), "block long, part long, grams binary, counts binary")
-    answers = (
-        asked.groupBy("part")
-        .applyInArrow(_answer, "block long, part long, totals binary")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
-    )
+    by_block, rows = blocks.groupBy("block"), "block long, gram long, n long"
+    shorter = _shared(blocks.mapInArrow(_shorter_grams(order), rows), tables, "shorter")
+    asked = tables.keep(by_block.cogroup(shorter.groupBy("block")).applyInArrow(_longest_grams(order), rows), "asked")
+    longest = _shared(asked, tables, "longest")
+    tables.drop("asked", "shorter-totals", "longest-totals")
     return (
-        blocks.join(answers, "block", "left")
-        .mapInArrow(_scored(order, corpus_words), "doc_id long, n_words long, n_seen long, log_score double")
+        by_block.cogroup(shorter.union(longest).groupBy("block"))
+        .applyInArrow(_scored(order, corpus_words), "doc_id long, n_words long, n_seen long, log_score double")
         .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
     )
 

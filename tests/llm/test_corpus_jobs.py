@@ -163,6 +163,38 @@ def test_scores_leave_out_the_document_itself(spark):
     assert (got[3].n_words, got[3].log_score, got[3].mean_log_score) == (0, 0.0, None)
 
 
+def _plain_scores(texts, order):
+    """Stupid backoff by counting, for each document, the n-grams of all others."""
+    words = [[w.lower() for w in (t or "").split()] for t in texts]
+    grams = [Counter(tuple(ws[i : i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1)) for ws in words]
+    total = sum(grams, Counter())
+    for ws, own in zip(words, grams):
+        others, score, full = max(sum(map(len, words)) - len(ws), 1), 0.0, 0
+        for i in range(len(ws)):
+            backed = 0.0
+            for n in range(min(order, i + 1), 0, -1):
+                gram = tuple(ws[i - n + 1 : i + 1])
+                rest = total[gram] - own[gram]
+                if n == 1:
+                    score += backed + np.log(max(rest, 0.5) / others)
+                elif rest:
+                    score += backed + np.log(rest / (total[gram[:-1]] - own[gram[:-1]]))
+                    full += n == order
+                    break
+                else:
+                    backed += np.log(0.4)
+        yield len(ws), full, pytest.approx(score)
+
+
+@pytest.mark.parametrize("order, block_words", [(2, 1 << 19), (3, 40), (4, 1)])
+def test_scores_equal_plain_counts(spark, order, block_words):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(list("abcdefgH"), draw.integers(0, 30))) for _ in range(60)] + [None, "", "a", "only here", "a b c", "a b c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_words, r.n_seen, r.log_score) for r in language_model.backoff_scores(docs, order, block_words=block_words).collect()}
+    assert got == dict(enumerate(_plain_scores(texts, order)))
+
+
 def test_scores_tell_word_order_beyond_neighbours(spark):
     docs = spark.createDataFrame([(1, "a b c x b d"), (2, "a b c"), (3, "a b d")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
