@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campuslake import __version__
 from campuslake.operators.versions import versions_of
 from campuslake.plans import analytics as AN
+from campuslake.plans import forecast as FC
 from campuslake.plans import journeys as J
 from campuslake.plans import members as M
 from campuslake.plans import layers as P
@@ -629,6 +630,12 @@ def member_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     return AN.member_spend_segments(_src(spark, root))
 
 
+def member_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected payments of every member in the coming week, with the error on days held back."""
+    _with_checkpoints(spark, root)
+    return FC.member_spend_forecast(_src(spark, root))
+
+
 def stream_sales_detail(spark: SparkSession, root: str) -> DataFrame:
     out, chk = _stream_paths(spark, root, "sales_detail")
     courses = ingest(spark, root, "dwd_sale_course")
