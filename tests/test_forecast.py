@@ -45,7 +45,7 @@ def test_without_payments_nothing_is_expected(spark):
     assert member_spend_forecast(Tables(spark, 0)).where("week_expected != 0").count() == 0
 
 
-def test_held_back_days_are_x_than_by_past_spending(spark):
+def test_held_back_days_are_forecast_no_worse_than_by_one_mean(spark):
     rows = Q.member_spend_forecast(spark, os.path.join(data_dir(), "sf0.01")).where("held_paid IS NOT NULL")
     spread = rows.agg(
         F.count("*").alias("n"), F.sqrt(F.avg((F.col("held_expected") - F.col("held_paid")) ** 2)).alias("error"),
