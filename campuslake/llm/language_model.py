@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -160,12 +161,28 @@ def _scored(order: int, corpus_words: int):
     return score
 
 
-def _shared(grams: DataFrame, tables: RunTables, name: str) -> DataFrame:
-    """Rows ``block, gram, total`` of the n-grams found in more than one block, with their corpus counts."""
-    counts = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("blocks"))
-    # Stored before the join, which can then split the rows of a frequent n-gram.
-    totals = tables.keep(counts.where("blocks > 1").select("gram", "total"), f"{name}-totals")
-    return tables.keep(grams.join(totals, "gram").select("block", "gram", "total"), name)
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove shuffle files as soon as the table made from them is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _shared(grams: DataFrame) -> DataFrame:
+    """Rows ``block, gram, total`` of the n-grams found in more than one block, with their corpus counts.
+
+    Both sides of the join read the same columns under the same filter, so Spark
+    shuffles the n-grams once.  A frequent n-gram has one row among the million or so of each block,
+    too few to make its partition stand out.
+    """
+    grams = grams.where("gram IS NOT NULL AND n IS NOT NULL").repartition("gram")
+    counts = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count("block").alias("blocks")).where("blocks > 1")
+    return grams.join(counts.hint("merge"), "gram").where("total > n").select("block", "gram", "total")
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None = None, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -185,10 +202,10 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None
     )
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     by_block, rows = blocks.groupBy("block"), "block long, gram long, n long"
-    shorter = _shared(blocks.mapInArrow(_shorter_grams(order), rows), tables, "shorter")
-    asked = tables.keep(by_block.cogroup(shorter.groupBy("block")).applyInArrow(_longest_grams(order), rows), "asked")
-    longest = _shared(asked, tables, "longest")
-    tables.drop("asked", "shorter-totals", "longest-totals")
+    with _freed_shuffles(docs.sparkSession):
+        shorter = tables.keep(_shared(blocks.mapInArrow(_shorter_grams(order), rows)), "shorter")
+        asked = by_block.cogroup(shorter.groupBy("block")).applyInArrow(_longest_grams(order), rows)
+        longest = tables.keep(_shared(asked), "longest")
     return (
         by_block.cogroup(shorter.union(longest).groupBy("block"))
         .applyInArrow(_scored(order, corpus_words), "doc_id long, n_words long, n_seen long, log_score double")
