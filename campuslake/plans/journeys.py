@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from campuslake.sources.catalog import DetailSource
 
 ORDER = ["orderid", "dt", "dn"]
 MONEY = "decimal(20,4)"
+# Owned courses, and similarities, that one task scores at a time.
+SCORED_PART = 4_000_000
 
 
 def site_course_funnel(src: DetailSource) -> DataFrame:
@@ -85,18 +89,54 @@ def member_activity_profile(src: DetailSource) -> DataFrame:
     return profiles.where("member").drop("member")
 
 
+def _best_scores(places: int):
+    """For the buyers and the suggestible courses of one task, each buyer's ``places`` best scores above 0."""
+
+    def score(owned: pa.Table, similar: pa.Table) -> pa.Table:
+        uid, course = (owned[name].to_numpy() for name in ("uid", "courseid"))
+        order = np.argsort(uid, kind="stable")
+        uid, course = uid[order], course[order]
+        order = np.argsort(similar["courseid"].to_numpy(), kind="stable")
+        given, similarity = (similar[name].to_numpy()[order] for name in ("courseid", "similarity"))
+        others, place = np.unique(similar["other"].to_numpy()[order], return_inverse=True)
+        first, end = np.searchsorted(given, course), np.searchsorted(given, course, "right")
+        own = np.searchsorted(others, course)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        starts = np.flatnonzero(np.r_[True, uid[1:] != uid[:-1]]) if len(uid) and len(others) else []
+        for a, b in zip(starts, [*starts[1:], len(uid)]):
+            scores = np.zeros(len(others) + 1)
+            for k in range(a, b):
+                scores[place[first[k]:end[k]]] += similarity[first[k]:end[k]]
+            mine = own[a:b]
+            scores[mine[others[np.minimum(mine, len(others) - 1)] == course[a:b]]] = 0
+            least = np.partition(scores, -places)[-places] if places < len(scores) else 0
+            # Scores that differ by less than the rounding may change places.
+            near = np.flatnonzero((scores > 0) & (scores >= least - 2e-6))
+            rounded = np.floor(scores[near] * 1e6 + 0.5 + 1e-9) / 1e6
+            best = np.lexsort((near, -rounded))[:places]
+            best = best[rounded[best] > 0]
+            found.append((np.full(len(best), uid[a]), others[near[best]], rounded[best]))
+        uids, courses, scores = map(np.concatenate, zip(*found))
+        return pa.table({"uid": uids, "courseid": courses, "score": scores})
+
+    return lambda key, owned, similar: (best := score(owned, similar)).append_column("dn", pa.array([key[0].as_py()] * len(best), pa.string()))
+
+
 def course_recommendations(src: DetailSource, places: int = 5) -> DataFrame:
     """The courses on sale that suit each buyer best, by what people with similar purchases own.
 
     Two courses are as similar as the buyers who own both are many, relative to
     the buyers of each.  A course's score adds its similarity to all that the
-    buyer owns.  The similarities have one row per pair of courses, whatever
-    the number of buyers.
+    buyer owns.
+
+    A buyer's courses are similar to very many others, so scores are summed where
+    they are made: buyers and suggestible courses are dealt into parts, each
+    pair of parts meets in one task, and only its best scores leave it.
     """
     owned = (
         src.table("order_member").where("uid != 0").select("uid", *ORDER)
         .join(paid_baskets(src.table("dwd_course_shopping_cart"), src.table("dwd_course_pay")), ORDER)
-        .select("uid", "dn", "courseid").distinct()
+        .select("uid", "dn", "courseid").distinct().where("dn IS NOT NULL AND courseid IS NOT NULL").checkpoint()
     )
     owners = owned.groupBy("dn", "courseid").agg(F.count("*").alias("owners"))
     other = lambda rows: rows.withColumnsRenamed({"courseid": "other", "owners": "other_owners"})
@@ -107,10 +147,17 @@ def course_recommendations(src: DetailSource, places: int = 5) -> DataFrame:
     catalogue = src.table("dwd_sale_course").where("courseid IS NOT NULL")
     latest = src.table("dwd_sale_course").groupBy("dn").agg(F.max("dt").alias("dt"))
     on_sale = catalogue.join(latest, ["dn", "dt"], "left_semi").select("dn", F.col("courseid").alias("other")).distinct()
-    score = F.round(F.sum("similarity"), 6).alias("score")
-    scored = (
-        owned.join(similar.join(on_sale, ["dn", "other"], "left_semi"), ["dn", "courseid"]).groupBy("uid", "dn", "other").agg(score).where("score > 0")
-        .withColumnRenamed("other", "courseid").join(owned, ["uid", "dn", "courseid"], "left_anti")
+    # No more pairs of courses are similar than there are within purchases, or at all.
+    bought = owned.groupBy("uid", "dn").agg(F.count("*").alias("n")).agg(F.sum("n").alias("n"), F.sum(F.col("n") * (F.col("n") - 1)).alias("pairs")).first()
+    possible = owners.groupBy("dn").agg(F.count("*").alias("n")).agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0]
+    buyer_parts, course_parts = (1 + (n or 0) // SCORED_PART for n in (bought.n, min(bought.pairs or 0, possible or 0)))
+    part = lambda name, parts: F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    buyers = owned.withColumn("buyer_part", part("uid", buyer_parts)).withColumn("course_part", every(course_parts))
+    suggestible = similar.join(on_sale, ["dn", "other"], "left_semi").select(
+        *[F.col(name).alias(name) for name in similar.columns], part("other", course_parts).alias("course_part"), every(buyer_parts).alias("buyer_part")
     )
+    meet = ["dn", "buyer_part", "course_part"]
+    scored = buyers.groupBy(*meet).cogroup(suggestible.groupBy(*meet)).applyInArrow(_best_scores(places), "uid long, courseid long, score double, dn string")
     best = top_rows(scored, ["uid", "dn"], [F.col("score").desc(), F.col("courseid")], places, "place")
     return best.select("uid", "dn", "place", "courseid", "score")

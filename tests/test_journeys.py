@@ -4,7 +4,7 @@ import pytest
 
 from campuslake.operators.history import repair_history
 from campuslake.plans import queries as Q
-from campuslake.plans import quizzes, sales
+from campuslake.plans import journeys, quizzes, sales
 from campuslake.plans.expected_sql import expected_sql
 from campuslake.sources.catalog import DetailSource
 from comparison import bag_diff, duckdb_for
@@ -55,6 +55,18 @@ def test_large_baskets_are_paired_in_parts(spark, monkeypatch):
     assert len(whole) == 7 * 6
 
 
+def test_courses_are_scored_in_parts_and_only_the_best_leave_a_task(spark, small_root, monkeypatch):
+    whole = sorted(map(tuple, Q.course_recommendations(spark, small_root).collect()))
+    monkeypatch.setattr(journeys, "SCORED_PART", 300)
+    left = []
+    top_rows = journeys.top_rows
+    monkeypatch.setattr(journeys, "top_rows", lambda rows, *rest: left.append(rows) or top_rows(rows, *rest))
+    assert whole and sorted(map(tuple, Q.course_recommendations(spark, small_root).collect())) == whole
+    plan = left[0]._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert left[0].groupBy("uid", "dn", "courseid").count().where("count > 1").count() == 0
+
+
 def test_latest_answer_decides_and_ties_count_as_wrong(spark):
     answers = spark.createDataFrame(
         [
