@@ -185,6 +185,10 @@ def quiz_dimension_tables() -> dict[str, tuple]:
     }
 
 
+# Stored answers that one task joins with their dimensions.
+ANSWERS_PART = 20_000
+
+
 def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str = "snappy") -> DataFrame:
     """Write the day's five quiz dimensions and the answer detail wide table (fan-out kept)."""
     src = Warehouse(spark, out_root)
@@ -198,7 +202,10 @@ def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str =
         stored[name.replace("dws_qz_", "")] = (
             read_table(spark, out_root, name, df.schema).where(F.col("dt") == day).select(*df.columns)
         )
-    detail = Q.user_paper_detail(src, day, dims=stored)
+    # A day's narrow answers lie in few files, but each becomes a wide row or several.  What
+    # one task makes of them for a site is sorted as a whole before it is written.
+    answers = src.table("dwd_qz_member_paper_question").where(F.col("dt") == day).count()
+    detail = Q.user_paper_detail(src, day, dims=stored, parts=1 + answers // ANSWERS_PART)
     schemas["dws_user_paper_detail"] = detail.schema
     write_table(detail, out_root, "dws_user_paper_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
     return union_all([partition_summary(spark, out_root, n, s, day) for n, s in schemas.items()])

@@ -204,6 +204,7 @@ def user_paper_detail(
     day: str,
     max_dimension_bytes: int = DEFAULT_BROADCAST_BYTES,
     dims: dict[str, DataFrame] | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Each answer of ``day`` joined with its five dimensions (119 columns).
 
@@ -211,7 +212,8 @@ def user_paper_detail(
     questions and whose course has two subjects gives six rows.  Answers
     lacking any dimension are dropped.  ``dims`` may hold already built
     dimensions of the day (keys ``chapter``, ``course``, ``major``,
-    ``paper``, ``question``); missing ones are built from ``src``.
+    ``paper``, ``question``); missing ones are built from ``src``.  With
+    ``parts`` the answers are first dealt out to that many tasks.
     """
     dims = dims or {}
 
@@ -223,6 +225,8 @@ def user_paper_detail(
         "lasttime", "opertype", "spendtime", "score", F.col("question_answer").alias("user_question_answer"),
         "dt", "dn",
     )
+    if parts is not None:
+        ans = ans.repartition(parts)
     chap = dim("chapter", dim_chapter).select(
         F.col("chapterid").alias("j2_chapterid"), F.col("dn").alias("j2_dn"), "chaptername", "chapternum",
         "chapterallnum", "outchapterid", "chapterlistname", "pointid", "questype", "pointyear", "chapter",
