@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campuslake.plans import layers as P
 from campuslake.sources import snapshots
-from campuslake.sources.catalog import LandedLogs
+from campuslake.sources.catalog import LandedLogs, Warehouse
 from campuslake.sources.tables import read_table, table_location, write_table
 
 
@@ -60,3 +60,15 @@ def test_daily_run_is_idempotent_and_resumable(spark, small_root, scratch_dir):
     )
     per_key = hist.where("start_time = '2026-06-01'").groupBy("uid", "dn").count()
     assert per_key.where(F.col("count") > 1).count() == 0
+
+
+def test_wide_answers_are_made_by_tasks_of_bounded_size(spark, small_root, scratch_dir, monkeypatch):
+    P.quiz_detail_load(spark, small_root, scratch_dir)
+    whole = sorted(map(tuple, P.quiz_model_build(spark, scratch_dir, "20260601").collect()), key=repr)
+    answers = Warehouse(spark, scratch_dir).table("dwd_qz_member_paper_question").where("dt = '20260601'").count()
+    made = []
+    write_table = P.write_table
+    monkeypatch.setattr(P, "write_table", lambda rows, *rest: made.append(rows) or write_table(rows, *rest))
+    monkeypatch.setattr(P, "ANSWERS_PART", answers // 10)
+    assert sorted(map(tuple, P.quiz_model_build(spark, scratch_dir, "20260601").collect()), key=repr) == whole
+    assert made[-1].rdd.getNumPartitions() >= 10
