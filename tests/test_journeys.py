@@ -126,3 +126,14 @@ def test_common_wrong_answers_are_compared_in_parts(spark, small_root, monkeypat
     whole = sorted(map(tuple, Q.shared_wrong_answers(spark, small_root, 1).collect()))
     monkeypatch.setattr(quizzes, "USERS_PART", 2)
     assert whole and sorted(map(tuple, Q.shared_wrong_answers(spark, small_root, 1).collect())) == whole
+
+
+def test_users_with_a_common_wrong_answer_are_shuffled_as_lists(spark):
+    answers = spark.createDataFrame(
+        [("s", q, "B", u, 0) for q in (1, 2) for u in range(1, 6)] + [("s", 3, "C", 1, 0), ("s", 3, " c", 2, 0), ("s", 3, "C", 9, 1)],
+        "dn string, questionid long, useranswer string, userid long, question_answer long",
+    )
+    found = quizzes.shared_wrong_answers(answers)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(a, b, 2 + (b == 2), 2 + (b == 2)) for a in range(1, 6) for b in range(a + 1, 6)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate explode(others") < plan.index("REPARTITION_BY_COL")
