@@ -27,10 +27,10 @@ from campuslake.sources.raw import read_raw, table_path
 from campuslake.sources.tables import (
     REPLACE_PARTITIONS,
     REPLACE_WHOLE,
-    partition_summary,
+    count_partitions,
+    partition_rows,
     read_table,
     table_location,
-    union_all,
     write_table,
 )
 
@@ -68,11 +68,12 @@ def store_details(
 def load_details(spark: SparkSession, landed_root: str, out_root: str, tables: list[str], codec: str = "snappy") -> DataFrame:
     """Parse and store the named detail tables; summary of every partition written."""
     store_details(spark, landed_root, out_root, tables, codec)
-    return detail_summary(spark, out_root, tables)
+    return count_partitions(detail_rows(spark, out_root, tables))
 
 
-def detail_summary(spark: SparkSession, out_root: str, tables: list[str]) -> DataFrame:
-    return union_all([partition_summary(spark, out_root, n, S.SPECS[n].schema) for n in tables])
+def detail_rows(spark: SparkSession, out_root: str, tables: list[str]) -> list[DataFrame]:
+    """The rows to count of each stored detail table."""
+    return [partition_rows(spark, out_root, n, S.SPECS[n].schema) for n in tables]
 
 
 def member_detail_load(spark: SparkSession, landed_root: str, out_root: str, codec: str = "snappy") -> DataFrame:
@@ -96,11 +97,11 @@ def sales_bucketed_load(
     """Load courses, and payments and carts into copies bucketed and sorted by order id."""
     src = LandedLogs(spark, landed_root)
     write_table(src.table("dwd_sale_course"), out_root, "dwd_sale_course", ("dt", "dn"), REPLACE_PARTITIONS, codec)
-    frames = [partition_summary(spark, out_root, "dwd_sale_course", S.SPECS["dwd_sale_course"].schema)]
+    rows = detail_rows(spark, out_root, ["dwd_sale_course"])
     for base, copy in SL.BUCKETED_TABLES.items():
         SL.write_bucketed(spark, src.table(base), database, base, table_location(out_root, copy), codec)
-        frames.append(partition_summary(spark, out_root, copy, S.SPECS[base].schema))
-    return union_all(frames)
+        rows.append(partition_rows(spark, out_root, copy, S.SPECS[base].schema))
+    return count_partitions(rows)
 
 
 # ---------------------------------------------------------------------------
@@ -116,14 +117,13 @@ def current_history(spark: SparkSession, landed_root: str, out_root: str) -> Dat
     return spark.read.schema(HISTORY_SCHEMA).parquet(latest)
 
 
-def history_summary(spark: SparkSession, out_root: str) -> DataFrame:
+def history_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The rows to count of the newest history snapshot."""
     latest = snapshots.latest_snapshot(spark, table_location(out_root, HISTORY_TABLE))
     if latest is None:
-        return spark.createDataFrame([], "table string, dt string, dn string, num_rows bigint")
+        return spark.createDataFrame([], "table string, dt string, dn string")
     hist = spark.read.schema(HISTORY_SCHEMA).parquet(latest)
-    return hist.groupBy("dn").agg(F.count(F.lit(1)).alias("num_rows")).select(
-        F.lit(HISTORY_TABLE).alias("table"), F.lit(None).cast("string").alias("dt"), "dn", "num_rows"
-    )
+    return hist.select(F.lit(HISTORY_TABLE).alias("table"), F.lit(None).cast("string").alias("dt"), "dn")
 
 
 def member_model_build(
@@ -132,7 +132,7 @@ def member_model_build(
     """Write the day's member wide table and merge the day into the spending/VIP history."""
     member_wide_build(spark, out_root, day, codec)
     merge_history_day(spark, landed_root, out_root, day, codec)
-    return member_model_summary(spark, out_root, day)
+    return count_partitions(member_model_rows(spark, out_root, day))
 
 
 def member_wide_build(spark: SparkSession, out_root: str, day: str, codec: str = "snappy") -> None:
@@ -160,10 +160,9 @@ def history_repair(spark: SparkSession, landed_root: str, out_root: str, codec:
     return spark.read.schema(repaired.schema).parquet(target).select(*repaired.columns)
 
 
-def member_model_summary(spark: SparkSession, out_root: str, day: str) -> DataFrame:
-    return partition_summary(spark, out_root, "dws_member", member_wide_schema(), day).unionByName(
-        history_summary(spark, out_root)
-    )
+def member_model_rows(spark: SparkSession, out_root: str, day: str) -> list[DataFrame]:
+    """The rows to count of the day's member wide table and of the history."""
+    return [partition_rows(spark, out_root, "dws_member", member_wide_schema(), day), history_rows(spark, out_root)]
 
 
 def member_wide_schema() -> T.StructType:
@@ -208,7 +207,7 @@ def quiz_model_build(spark: SparkSession, out_root: str, day: str, codec: str =
     detail = Q.user_paper_detail(src, day, dims=stored, parts=1 + answers // ANSWERS_PART)
     schemas["dws_user_paper_detail"] = detail.schema
     write_table(detail, out_root, "dws_user_paper_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
-    return union_all([partition_summary(spark, out_root, n, s, day) for n, s in schemas.items()])
+    return count_partitions([partition_rows(spark, out_root, n, s, day) for n, s in schemas.items()])
 
 
 SALES_STRATEGIES = ("plain", "salted", "broadcast", "bucketed")
@@ -257,7 +256,7 @@ def sales_detail_build(
             SL.register_bucketed(spark, database, base, table_location(out_root, copy))
         detail = SL.sales_detail_bucketed(spark, src, database, day)
     write_table(detail, out_root, "dws_salecourse_detail", ("dt", "dn"), REPLACE_PARTITIONS, codec)
-    return partition_summary(spark, out_root, "dws_salecourse_detail", detail.schema, day)
+    return count_partitions([partition_rows(spark, out_root, "dws_salecourse_detail", detail.schema, day)])
 
 
 # ---------------------------------------------------------------------------
@@ -279,7 +278,7 @@ def member_report_build(spark: SparkSession, out_root: str, day: str, codec: str
             write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec, sort_by=sort)
     finally:
         wide.unpersist()
-    return union_all([partition_summary(spark, out_root, n, df.schema, day) for n, df in reports.items()])
+    return count_partitions([partition_rows(spark, out_root, n, df.schema, day) for n, df in reports.items()])
 
 
 QUIZ_REPORTS = [
@@ -327,7 +326,7 @@ def quiz_report_build(spark: SparkSession, out_root: str, day: str, codec: str =
             write_table(df, out_root, name, ("dt", "dn"), REPLACE_PARTITIONS, codec, sort_by=sort)
     finally:
         detail.unpersist()
-    return union_all([partition_summary(spark, out_root, n, df.schema, day) for n, (df, _s) in reports.items()])
+    return count_partitions([partition_rows(spark, out_root, n, df.schema, day) for n, (df, _s) in reports.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -390,19 +389,19 @@ def warehouse_daily_run(
 
 def daily_summary(spark: SparkSession, out_root: str, day: str) -> DataFrame:
     """Summary rows of every table the daily run writes, read from the stored tables."""
-    frames = [detail_summary(spark, out_root, S.MEMBER_TABLES + S.QUIZ_TABLES + S.SALES_TABLES)]
-    frames.append(member_model_summary(spark, out_root, day))
+    rows = detail_rows(spark, out_root, S.MEMBER_TABLES + S.QUIZ_TABLES + S.SALES_TABLES)
+    rows += member_model_rows(spark, out_root, day)
     for name in list(quiz_dimension_tables()) + ["dws_user_paper_detail", "dws_salecourse_detail"]:
-        frames.append(_stored_summary(spark, out_root, name, day))
+        rows.append(_stored_rows(spark, out_root, name, day))
     for name in list(M.COUNT_REPORTS) + ["ads_register_top3memberpay"] + QUIZ_REPORTS:
-        frames.append(_stored_summary(spark, out_root, name, day))
-    return union_all(frames)
+        rows.append(_stored_rows(spark, out_root, name, day))
+    return count_partitions(rows)
 
 
-def _stored_summary(spark: SparkSession, out_root: str, name: str, day: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, out_root: str, name: str, day: str) -> DataFrame:
     stored = spark.read.parquet(table_location(out_root, name))
     schema = T.StructType(
         [f for f in stored.schema.fields if f.name not in ("dt", "dn")]
         + [T.StructField("dt", T.StringType()), T.StructField("dn", T.StringType())]
     )
-    return partition_summary(spark, out_root, name, schema, day)
+    return partition_rows(spark, out_root, name, schema, day)

@@ -30,7 +30,7 @@ from campuslake.plans import sales as SL
 from campuslake.sources import snapshots
 from campuslake.sources import specs as S
 from campuslake.sources.catalog import Warehouse
-from campuslake.sources.tables import partition_summary, union_all
+from campuslake.sources.tables import count_partitions, partition_rows, union_all
 
 DETAIL_TABLES = S.MEMBER_TABLES + S.QUIZ_TABLES + S.SALES_TABLES
 FACTS = [name for name in DETAIL_TABLES if S.SPECS[name].lands]
@@ -105,7 +105,7 @@ def refresh_summary(spark: SparkSession, out_root: str, landing_day: str) -> Dat
     if days:
         before = SL.sales_detail(Warehouse(spark, out_root, landed_before=landing_day), None).where(F.col("dt").isin(days))
         before = before.groupBy("dt", "dn").agg(F.count("*").alias("rows_before"))
-        after = partition_summary(spark, out_root, SALES_MODEL, PARTITIONS).where(F.col("dt").isin(days))
+        after = count_partitions([partition_rows(spark, out_root, SALES_MODEL, PARTITIONS)]).where(F.col("dt").isin(days))
         same = lambda left, right: (left["dt"] == right["dt"]) & left["dn"].eqNullSafe(right["dn"])
         frames.append(
             after.join(gained, same(after, gained), "left_semi").join(before, same(after, before), "left")

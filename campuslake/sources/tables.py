@@ -81,29 +81,27 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_location(root, name))
 
 
-def partition_summary(
-    spark: SparkSession,
-    root: str,
-    name: str,
-    schema: T.StructType,
-    day: str | None = None,
-    label: str | None = None,
-) -> DataFrame:
-    """Rows per partition of a written table: ``(table, dt, dn, num_rows)``.
+def partition_rows(spark: SparkSession, root: str, name: str, schema: T.StructType, day: str | None = None) -> DataFrame:
+    """Table name and partition of every row of a written table: ``(table, dt, dn)``.
 
     Tables without ``dt`` report it as NULL.  With ``day`` only that day's
-    partitions are counted (the filter prunes partitions at the scan).
+    partitions are read (the filter prunes partitions at the scan).
     """
     df = read_table(spark, root, name, schema)
     has_dt = "dt" in schema.fieldNames()
     if day is not None and has_dt:
         df = df.where(F.col("dt") == day)
     dt = F.col("dt") if has_dt else F.lit(None).cast("string")
-    return (
-        df.groupBy(dt.alias("dt"), F.col("dn"))
-        .agg(F.count(F.lit(1)).alias("num_rows"))
-        .select(F.lit(label or name).alias("table"), "dt", "dn", "num_rows")
-    )
+    return df.select(F.lit(name).alias("table"), dt.alias("dt"), "dn")
+
+
+def count_partitions(rows: list[DataFrame]) -> DataFrame:
+    """Rows per table and partition: ``(table, dt, dn, num_rows)``.
+
+    All tables are counted by one aggregation.  A union of one aggregation for
+    each table would run them all in the same tasks, each with memory of its own.
+    """
+    return union_all(rows).groupBy("table", "dt", "dn").agg(F.count(F.lit(1)).alias("num_rows"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

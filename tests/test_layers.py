@@ -33,6 +33,14 @@ def test_member_load_summary_counts_parsed_rows(spark, small_root, scratch_dir):
     assert summary.where("table = 'dwd_vip_level' and dt is not null").count() == 0
 
 
+def test_partitions_of_all_tables_are_counted_by_one_aggregation(spark, small_root, scratch_dir):
+    tables = ["dwd_base_ad", "dwd_vip_level", "dwd_pcentermempaymoney"]
+    summary = P.load_details(spark, small_root, scratch_dir, tables)
+    src = LandedLogs(spark, small_root)
+    assert {r.table: r.n for r in summary.groupBy("table").agg(F.sum("num_rows").alias("n")).collect()} == {t: src.table(t).count() for t in tables}
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
 def test_daily_run_is_idempotent_and_resumable(spark, small_root, scratch_dir):
     day = "20260601"
     once = os.path.join(scratch_dir, "once")
