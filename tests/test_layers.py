@@ -44,7 +44,10 @@ def test_partitions_of_all_tables_are_counted_by_one_aggregation(spark, small_ro
 def test_daily_run_is_idempotent_and_resumable(spark, small_root, scratch_dir):
     day = "20260601"
     once = os.path.join(scratch_dir, "once")
-    first = _bag(P.warehouse_daily_run(spark, small_root, once, day))
+    summary = P.warehouse_daily_run(spark, small_root, once, day)
+    # One aggregation counts the partitions of all tables.
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+    first = _bag(summary)
     again = _bag(P.warehouse_daily_run(spark, small_root, once, day))
     assert first == again
 
