@@ -92,13 +92,13 @@ def refresh_summary(spark: SparkSession, out_root: str, landing_day: str) -> Dat
     """Rows before and after ``landing_day`` of each partition that it changed, counted from the stored tables."""
     stored = Warehouse(spark, out_root)
     earlier = F.col("landed") < landing_day
-    frames = [
-        stored.with_landed(name).where(F.col("landed") <= landing_day)
-        .groupBy(F.lit(name).alias("table"), "dt", "dn")
+    # One aggregation for all tables: in a union, their own would all run in the same tasks.
+    facts = [stored.with_landed(name).select(F.lit(name).alias("table"), "dt", "dn", "landed") for name in FACTS]
+    changed = (
+        union_all(facts).where(F.col("landed") <= landing_day).groupBy("table", "dt", "dn")
         .agg(F.count_if(earlier).alias("rows_before"), F.count("*").alias("rows_after"))
         .where("rows_after > rows_before")
-        for name in FACTS
-    ]
+    )
     new = [stored.with_landed(name).where(F.col("landed") == landing_day) for name in ("dwd_course_shopping_cart", "dwd_course_pay")]
     gained = new[0].select("dt", "dn").unionAll(new[1].select("dt", "dn")).distinct()
     days = _days(new)
@@ -107,8 +107,8 @@ def refresh_summary(spark: SparkSession, out_root: str, landing_day: str) -> Dat
         before = before.groupBy("dt", "dn").agg(F.count("*").alias("rows_before"))
         after = count_partitions([partition_rows(spark, out_root, SALES_MODEL, PARTITIONS)]).where(F.col("dt").isin(days))
         same = lambda left, right: (left["dt"] == right["dt"]) & left["dn"].eqNullSafe(right["dn"])
-        frames.append(
+        changed = changed.unionByName(
             after.join(gained, same(after, gained), "left_semi").join(before, same(after, before), "left")
             .select(after["table"], after["dt"], after["dn"], F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.col("num_rows").alias("rows_after"))
         )
-    return union_all(frames)
+    return changed
