@@ -5,11 +5,13 @@ corpus counts before it is scored.
 
 Documents are read once into blocks of some hundred thousand words, and each
 block gives one row for each of its distinct n-grams.  Their counts are summed
-by n-gram hash, and the n-grams found in more than one block are joined back
-to the blocks, where the scores are summed per document.  A frequent n-gram
-has one row for each block, however often it occurs.  The longest n-grams come
-last, and only those whose two shorter ones occur in other documents are
-counted: no other can occur elsewhere.
+by n-gram hash and go back to the blocks, where the scores are summed per
+document.  A frequent n-gram has one row for each block, however often it
+occurs.
+
+The rows of all n-grams take many times the room of the texts.  So they are
+counted in parts, by length and ranges of their hashes: of each part only the corpus counts
+stay, one compressed list for each block.
 """
 
 from __future__ import annotations
@@ -17,18 +19,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.llm.storage import RunTables
-from campuslake.llm.text import mix, word_hashes
+from campuslake.llm.text import word_hashes
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 1 << 19
+# Parts in which the n-grams of each length are counted; single words are few and take one.
+PARTS = 3
 
 # What a word that occurs nowhere else counts as.
 _UNSEEN = 0.5
@@ -36,14 +41,41 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compressed byte planes of 64-bit values: planes of small values are mostly zeros."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    """Compressed byte planes of 64-bit values, without the upper ones if no value reaches them."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), codec="zstd", asbytes=True)
+    planes = np.frombuffer(planes, dtype=np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for at, plane in enumerate(planes):
+        values[:, at] = plane
+    return values.view("<u8").ravel()
+
+
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order of the hashes, and the sorted hashes.  Sorting their upper bits with their places is several times as fast as ``argsort``."""
+    bits = np.uint64(len(hashes).bit_length())
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    found = hashes[order]
+    if (found[1:] < found[:-1]).any():
+        order = np.argsort(hashes, kind="stable")
+        found = hashes[order]
+    return order, found
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal rows begin, and how long they are."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    begins = np.flatnonzero(new)
+    return begins, np.diff(begins, append=len(columns[0]))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -57,7 +89,10 @@ def _blocks(block_words: int):
     """Word hashes of neighbouring documents, each word as its place in the block's sorted vocabulary."""
 
     def block(docs: list, words: list[np.ndarray]) -> pa.RecordBatch:
-        vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
+        by_word, hashes = _sorted(np.concatenate(words))
+        begins, times = _runs(hashes)
+        vocabulary, places = hashes[begins], np.empty(len(hashes), np.int64)
+        places[by_word] = np.repeat(np.arange(len(begins)), times)
         row = [int.from_bytes(os.urandom(8), "little", signed=True), sum(map(len, words)), docs, [len(w) for w in words], _pack(np.diff(vocabulary, prepend=np.uint64(0))), _pack(places)]
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "n_words", "docs", "lengths", "vocabulary", "places"])
@@ -79,74 +114,88 @@ def _blocks(block_words: int):
     return collect
 
 
-class _Grams:
-    """The n-grams of a block, for each length up to ``order``: where they end, and their hashes."""
-
-    def __init__(self, row: dict, order: int):
-        vocabulary = np.cumsum(_unpack(row["vocabulary"]), dtype=np.uint64)
-        words = vocabulary[_unpack(row["places"]).astype(np.int64)]
-        self.block, self.lengths = row["block"], np.array(row["lengths"], np.int64)
-        self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        within = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        self.ends, self.hashes, total = {}, {}, words
-        for n in range(1, order + 1):
-            if n > 1:
-                total = np.roll(total, 1) * _BASE + words
-            self.ends[n] = np.flatnonzero(within >= n - 1)
-            self.hashes[n] = mix(total[self.ends[n]] + np.uint64(n)).view(np.int64)
-
-    def rows(self, hashes: np.ndarray) -> pa.RecordBatch:
-        """One row for each distinct n-gram, with its count in this block."""
-        grams, counts = np.unique(hashes, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), self.block, np.int64)), pa.array(grams), pa.array(counts)], ["block", "gram", "n"])
-
-    def elsewhere(self, n: int, shared: pa.Table) -> np.ndarray:
-        """For each word, how often the n-gram ending there occurs in other documents."""
-        grams, gram, totals = np.unique(self.hashes[n], return_inverse=True, return_counts=True)
-        place = np.searchsorted(grams, shared["gram"].to_numpy())
-        found = np.append(grams, 0)[place] == shared["gram"].to_numpy()
-        found &= place < len(grams)
-        totals[place[found]] = shared["total"].to_numpy()[found]
-        _, pair, own = np.unique(self.doc[self.ends[n]] * len(grams) + gram, return_inverse=True, return_counts=True)
-        rest = np.zeros(len(self.doc))
-        rest[self.ends[n]] = totals[gram] - own[pair]
-        return rest
-
-
-def _shorter_grams(order: int):
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grams(row: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: at which words of the block an n-gram ends, and the hash of the n-gram there."""
+    vocabulary = np.cumsum(_unpack(row["vocabulary"]), dtype=np.uint64)
+    words = vocabulary[_unpack(row["places"]).view(np.int64)]
+    lengths = np.array(row["lengths"], np.int64)
+    starts = np.cumsum(lengths) - lengths
+    whole, total = np.ones(len(words), dtype=bool), words
+    yield whole, total
+    for n in range(2, order + 1):
+        whole = whole.copy()
+        whole[(starts + n - 2)[lengths > n - 2]] = False
+        total = np.roll(total, 1) * _BASE + words
+        yield whole, total
+
+
+def _elsewhere(whole: np.ndarray, total: np.ndarray, doc: np.ndarray, shared: list[dict], parts: int) -> np.ndarray:
+    """For every word, how often the n-gram ending there occurs in other documents."""
+    ends = np.flatnonzero(whole)
+    order, hashes = _sorted(total[ends])
+    ends = ends[order]
+    begins, times = _runs(hashes)
+    _, own = _runs(hashes, doc[ends])
+    totals = times.copy()
+    first = np.searchsorted(_part(hashes[begins], parts), np.arange(parts, dtype=np.uint64))
+    for row in shared:
+        found = _unpack(row["totals"]).view(np.int64)
+        here = totals[first[row["part"]] :][: len(found)]
+        np.maximum(here, found, out=here)
+    rest = np.zeros(len(doc))
+    rest[ends] = np.repeat(totals, times) - np.repeat(own, own)
+    return rest
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _counted(words: int, part: int, parts: int):
+    """One row for each distinct n-gram of ``words`` words of a block in this part.
+
+    ``own`` holds two numbers, as these rows are many: the n-gram's place in the
+    part, and in the lower 32 bits its count in the block.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = _Grams(row, order - 1)
-            yield from (block.rows(hashes) for hashes in block.hashes.values())
+            *_, (whole, total) = _grams(row, words)
+            grams, counts = np.unique(total[whole & (_part(total, parts) == part)], return_counts=True)
+            columns = [np.full(len(grams), row["block"]), grams.view(np.int64), np.arange(len(grams)) << 32 | counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "gram", "own"])
 
-    return grams
+    return rows
 
 
-def _longest_grams(order: int):
-    """The n-grams of full length whose first and last words each make an n-gram that occurs elsewhere."""
+def _listed(words: int, part: int):
+    """The corpus counts of a block's n-grams in this part by place; 0 for those that no other block has."""
 
-    def grams(block: pa.Table, shared: pa.Table) -> pa.Table:
-        block = _Grams(block.to_pylist()[0], order)
-        known = block.elsewhere(order - 1, shared) > 0
-        ends = block.ends[order]
-        return pa.Table.from_batches([block.rows(block.hashes[order][known[ends] & known[ends - 1]])])
+    def totals(rows: pa.Table) -> pa.Table:
+        place = rows["own"].to_numpy() >> 32
+        found = np.zeros(place.max() + 1, np.int64)
+        found[place] = rows["total"].to_numpy()
+        columns = {"words": pa.array([words], pa.int64()), "part": pa.array([part], pa.int64()), "totals": pa.array([_pack(found)], pa.binary())}
+        return pa.table({"block": rows["block"][:1]} | columns)
 
-    return grams
+    return totals
 
 
-def _scored(order: int, corpus_words: int):
+def _scored(parts: list[int], corpus_words: int):
     def score(block: pa.Table, shared: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        grams = _Grams(row, order)
-        lengths, doc = grams.lengths, grams.doc
-        context = grams.elsewhere(1, shared)
-        logs = np.log(np.maximum(context, _UNSEEN)) - np.log(np.maximum(corpus_words - lengths, 1))[doc]
-        for n in range(2, order + 1):
-            rest = grams.elsewhere(n, shared)
-            seen = rest > 0
-            logs[grams.ends[n]] += np.log(BACKOFF)
-            at = np.flatnonzero(seen)
-            logs[at] = np.log(rest[at]) - np.log(context[at - 1])
+        row, shared = block.to_pylist()[0], shared.to_pylist()
+        lengths = np.array(row["lengths"], np.int64)
+        doc = np.repeat(np.arange(len(lengths)), lengths)
+        for words, (whole, total) in enumerate(_grams(row, len(parts)), 1):
+            rest = _elsewhere(whole, total, doc, [r for r in shared if r["words"] == words], parts[words - 1])
+            if words == 1:
+                logs = np.log(np.maximum(rest, _UNSEEN)) - np.log(np.maximum(corpus_words - lengths, 1))[doc]
+            else:
+                seen = rest > 0
+                logs[whole] += np.log(BACKOFF)
+                at = np.flatnonzero(seen)
+                logs[at] = np.log(rest[at]) - np.log(context[at - 1])
             context = rest
         n_docs = len(lengths)
         return pa.table(
@@ -174,15 +223,13 @@ def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared(grams: DataFrame) -> DataFrame:
-    """Rows ``block, gram, total`` of the n-grams found in more than one block, with their corpus counts.
+    """Rows ``block, own, total`` of the n-grams found in more than one block, with their corpus counts.
 
-    Both sides of the join read the same columns under the same filter, so Spark
-    shuffles the n-grams once.  A frequent n-gram has one row among the million or so of each block,
-    too few to make its partition stand out.
+    A frequent n-gram has one row among the hundred thousands of each block, too
+    few to make its partition stand out.
     """
-    grams = grams.where("gram IS NOT NULL AND n IS NOT NULL").repartition("gram")
-    counts = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.count("block").alias("blocks")).where("blocks > 1")
-    return grams.join(counts.hint("merge"), "gram").where("total > n").select("block", "gram", "total")
+    n = F.col("own").bitwiseAND(F.lit(0xFFFFFFFF))
+    return grams.withColumn("total", F.sum(n).over(Window.partitionBy("gram"))).where(F.col("total") > n).select("block", "own", "total")
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None = None, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -200,15 +247,18 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None
     blocks = tables.keep(
         texts.mapInArrow(_blocks(block_words), "block long, n_words long, docs array<long>, lengths array<long>, vocabulary binary, places binary"), "blocks"
     )
-    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    by_block, rows = blocks.groupBy("block"), "block long, gram long, n long"
+    n_blocks, corpus_words = blocks.agg(F.count("block"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    parts = [1] + [max(1, min(PARTS, n_blocks))] * (order - 1)
+    shared = []
     with _freed_shuffles(docs.sparkSession):
-        shorter = tables.keep(_shared(blocks.mapInArrow(_shorter_grams(order), rows)), "shorter")
-        asked = by_block.cogroup(shorter.groupBy("block")).applyInArrow(_longest_grams(order), rows)
-        longest = tables.keep(_shared(asked), "longest")
+        for words, part in [(n, part) for n, count in enumerate(parts, 1) for part in range(count)]:
+            grams = blocks.mapInArrow(_counted(words, part, parts[words - 1]), "block long, gram long, own long")
+            totals = _shared(grams).groupBy("block").applyInArrow(_listed(words, part), "block long, words long, part long, totals binary")
+            shared.append(tables.keep(totals, f"totals-{words}-{part}"))
     return (
-        by_block.cogroup(shorter.union(longest).groupBy("block"))
-        .applyInArrow(_scored(order, corpus_words), "doc_id long, n_words long, n_seen long, log_score double")
+        blocks.groupBy("block")
+        .cogroup(reduce(DataFrame.union, shared).groupBy("block"))
+        .applyInArrow(_scored(parts, corpus_words), "doc_id long, n_words long, n_seen long, log_score double")
         .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
     )
 
