@@ -7,7 +7,8 @@ Documents are read once into blocks of some hundred thousand words, and each
 block gives one row for each of its distinct n-grams.  Their counts are summed
 by n-gram hash and go back to the blocks, where the scores are summed per
 document.  A frequent n-gram has one row for each block, however often it
-occurs.
+occurs.  Longer n-grams come last, and only those whose pairs of words all occur
+in other documents are counted: no other can occur elsewhere.
 
 The rows of all n-grams take many times the room of the texts.  So they are
 counted in parts, by length and ranges of their hashes: of each part only the corpus counts
@@ -59,8 +60,12 @@ def _unpack(data: bytes) -> np.ndarray:
 def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Stable order of the hashes, and the sorted hashes.  Sorting their upper bits with their places is several times as fast as ``argsort``."""
     bits = np.uint64(len(hashes).bit_length())
-    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    order = hashes >> bits
+    order <<= bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= (np.uint64(1) << bits) - np.uint64(1)
+    order = order.view(np.int64)
     found = hashes[order]
     if (found[1:] < found[:-1]).any():
         order = np.argsort(hashes, kind="stable")
@@ -115,17 +120,25 @@ def _blocks(block_words: int):
 
 
 def _grams(row: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``order``: at which words of the block an n-gram ends, and the hash of the n-gram there."""
+    """For each length up to ``order``: at which words of the block an n-gram to count ends, and the hash of the n-gram there.
+
+    An n-gram of three words or more is left out if it has a pair of words that no other document has.
+    """
     vocabulary = np.cumsum(_unpack(row["vocabulary"]), dtype=np.uint64)
     words = vocabulary[_unpack(row["places"]).view(np.int64)]
-    lengths = np.array(row["lengths"], np.int64)
-    starts = np.cumsum(lengths) - lengths
     whole, total = np.ones(len(words), dtype=bool), words
     yield whole, total
     for n in range(2, order + 1):
-        whole = whole.copy()
-        whole[(starts + n - 2)[lengths > n - 2]] = False
-        total = np.roll(total, 1) * _BASE + words
+        if n == 2:
+            lengths = np.array(row["lengths"], np.int64)
+            whole = np.ones(len(words), dtype=bool)
+            whole[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
+        else:
+            whole = np.unpackbits(np.frombuffer(row["known"], np.uint8), count=len(words)).astype(bool) if n == 3 else whole
+            whole = whole & np.roll(whole, 1)
+        total = np.roll(total, 1)
+        total *= _BASE
+        total += words
         yield whole, total
 
 
@@ -182,10 +195,24 @@ def _listed(words: int, part: int):
     return totals
 
 
+def _with_known_pairs(parts: int):
+    """The block, with one bit for each word: whether it and the word before it make a pair that other documents have."""
+
+    def known(block: pa.Table, shared: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        doc = np.repeat(np.arange(len(row["lengths"])), row["lengths"])
+        *_, (whole, total) = _grams(row, 2)
+        bits = np.packbits(_elsewhere(whole, total, doc, shared.to_pylist(), parts) > 0).tobytes()
+        return block.append_column("known", pa.array([bits], pa.binary()))
+
+    return known
+
+
 def _scored(parts: list[int], corpus_words: int):
     def score(block: pa.Table, shared: pa.Table) -> pa.Table:
         row, shared = block.to_pylist()[0], shared.to_pylist()
         lengths = np.array(row["lengths"], np.int64)
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         doc = np.repeat(np.arange(len(lengths)), lengths)
         for words, (whole, total) in enumerate(_grams(row, len(parts)), 1):
             rest = _elsewhere(whole, total, doc, [r for r in shared if r["words"] == words], parts[words - 1])
@@ -193,7 +220,7 @@ def _scored(parts: list[int], corpus_words: int):
                 logs = np.log(np.maximum(rest, _UNSEEN)) - np.log(np.maximum(corpus_words - lengths, 1))[doc]
             else:
                 seen = rest > 0
-                logs[whole] += np.log(BACKOFF)
+                logs[within >= words - 1] += np.log(BACKOFF)
                 at = np.flatnonzero(seen)
                 logs[at] = np.log(rest[at]) - np.log(context[at - 1])
             context = rest
@@ -244,14 +271,17 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, tables: RunTables | None
     """
     tables = tables or RunTables(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = tables.keep(
-        texts.mapInArrow(_blocks(block_words), "block long, n_words long, docs array<long>, lengths array<long>, vocabulary binary, places binary"), "blocks"
-    )
+    columns = "block long, n_words long, docs array<long>, lengths array<long>, vocabulary binary, places binary"
+    blocks = tables.keep(texts.mapInArrow(_blocks(block_words), columns), "blocks")
     n_blocks, corpus_words = blocks.agg(F.count("block"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     parts = [1] + [max(1, min(PARTS, n_blocks))] * (order - 1)
     shared = []
     with _freed_shuffles(docs.sparkSession):
         for words, part in [(n, part) for n, count in enumerate(parts, 1) for part in range(count)]:
+            if (words, part) == (3, 0):
+                pairs = reduce(DataFrame.union, shared[1:]).groupBy("block")
+                blocks = tables.keep(blocks.groupBy("block").cogroup(pairs).applyInArrow(_with_known_pairs(parts[1]), f"{columns}, known binary"), "known")
+                tables.drop("blocks")
             grams = blocks.mapInArrow(_counted(words, part, parts[words - 1]), "block long, gram long, own long")
             totals = _shared(grams).groupBy("block").applyInArrow(_listed(words, part), "block long, words long, part long, totals binary")
             shared.append(tables.keep(totals, f"totals-{words}-{part}"))

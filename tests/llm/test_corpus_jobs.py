@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from campuslake.llm import decontamination, language_model, license_scan, line_copies, near_duplicates
 from campuslake.llm import packing, quality_rules, rans, sharding, token_counts, token_files
+from campuslake.llm.storage import RunTables
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -195,6 +196,18 @@ def test_scores_equal_plain_counts(spark, order, block_words):
     assert got == dict(enumerate(_plain_scores(texts, order)))
 
 
+def test_scores_keep_small_tables(spark):
+    """Counts are kept as lists for each block, not as one row for each n-gram."""
+    draw = np.random.default_rng(6)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.3, 1000) % 5000) for _ in range(300)]
+    tables = RunTables(spark)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert language_model.backoff_scores(docs, tables=tables, block_words=20_000).count() == 300
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.root)
+    kept = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    assert kept < 1.5 * sum(map(len, texts)), kept / sum(map(len, texts))
+
+
 def test_scores_tell_word_order_beyond_neighbours(spark):
     docs = spark.createDataFrame([(1, "a b c x b d"), (2, "a b c"), (3, "a b d")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
