@@ -227,14 +227,14 @@ def log_fields(spark: SparkSession, root: str) -> DataFrame:
     unreadable = F.lit(False)
     for name, read in _TYPED_READERS.items():
         unreadable = F.when(rule == name, read(value).isNull()).otherwise(unreadable)
-    return (
-        union_all(frames)
-        .groupBy("source_table", "log", "field", rule.isNotNull().alias("known"))
-        .agg(
-            F.count(F.lit(1)).alias("num_lines"),
-            F.count_if(empty).alias("empty_values"),
-            F.count_if(~empty & unreadable).alias("unreadable"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-        )
+    # Spark sorts all rows of an aggregation that takes the least or greatest text, so the days come last, from a few counts each.
+    per_day = union_all(frames).groupBy("source_table", "log", "field", rule.isNotNull().alias("known"), "dt").agg(
+        F.count(F.lit(1)).alias("num_lines"),
+        F.count_if(empty).alias("empty_values"),
+        F.count_if(~empty & unreadable).alias("unreadable"),
+    )
+    return per_day.groupBy("source_table", "log", "field", "known").agg(
+        *[F.sum(name).alias(name) for name in ("num_lines", "empty_values", "unreadable")],
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
     )

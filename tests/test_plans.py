@@ -56,6 +56,11 @@ def test_top3_limits_before_the_shuffle(plan_of):
     assert limit_then_exchange > 0
 
 
+def test_fields_are_counted_without_sorting_them(plan_of):
+    before_the_shuffle = plan_of("log_field_report").split("Exchange hashpartitioning(")[-1]
+    assert "HashAggregate" in before_the_shuffle and "Sort" not in before_the_shuffle
+
+
 def test_untouched_history_is_not_shuffled(spark):
     hist = spark.createDataFrame(
         [(1, "1.0", "VIP1", "2026-01-01", "9999-12-31", "a"), (2, "2.0", "VIP2", "2026-01-01", "9999-12-31", "a")],

@@ -88,3 +88,15 @@ def test_field_report_counts_a_repeated_key_once(spark, tmp_path):
         "dt": (True, 1, 0, 0, "20260601", "20260601"),
         "Dt": (False, 1, 1, 0, "20260601", "20260601"),
     }
+
+
+def test_field_report_adds_up_days_and_lines_without_one(spark, tmp_path):
+    lines = ['{"courseid":"1","dt":"20260602"}', '{"courseid":"x","dt":"20260601"}', '{"courseid":"","dt":"20260601"}', '{"courseid":"2","dt":null}', '{"courseid":"3"}', '{"new":null}']
+    for table in LINE_TABLES:
+        spark.createDataFrame([(x,) for x in (lines * 2 if table == "course_catalog" else [])], "line string").write.parquet(f"{tmp_path}/{table}.parquet")
+    got = {r.field: tuple(r)[3:] for r in Q.log_field_report(spark, str(tmp_path)).collect()}
+    assert got == {
+        "courseid": (True, 10, 2, 2, "20260601", "20260602"),
+        "dt": (True, 8, 2, 0, "20260601", "20260602"),
+        "new": (False, 2, 2, 0, None, None),
+    }
