Courses bought together: parse carts and payments once (courses_bought_together)

Symptom: the job used far more CPU a GB than pairing courses needs.
Evidence: most of the time went into parsing JSON, and carts and payments were parsed twice, as the count of a site's baskets dropped the courses and so shared no shuffle with the pairs.
Fix: a basket is now counted for its site at the least of its courses, from the rows already shuffled for the pairs.
Effect: at 1 GB of input CPU 1498 -> 834 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.44 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 7208 -> 4009 s, shuffle 3.56 -> 3.03 GB, spill 1.07 -> 0.94 GB, read 4.59 -> 2.65 GB, longest task 97 -> 89 s, peak JVM execution memory of a task 1711 -> 1712 MB; with hot keys, at 1 GB of input CPU 1280 -> 1029 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.44 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -310,7 +310,9 @@ def courses_bought_together(src: DetailSource) -> DataFrame:
 
     # One row per course, and one per site.
     per_course = items.groupBy("dn", "courseid").agg(F.count("*").alias("course_orders"))
-    per_site = items.select(*basket).distinct().groupBy("dn").agg(F.count("*").alias("baskets"))
+    # A basket counts at the least of its courses: a distinct without courses would read and parse all carts again.
+    least = F.min("courseid").over(Window.partitionBy(*basket))
+    per_site = items.withColumn("least", least).where("courseid = least").groupBy("dn").agg(F.count("*").alias("baskets"))
     other_orders = per_course.select("dn", F.col("courseid").alias("other_courseid"), F.col("course_orders").alias("other_orders"))
     confidence = F.col("orders") / F.col("course_orders")
     return pairs.join(per_course, ["dn", "courseid"]).join(other_orders, ["dn", "other_courseid"]).join(per_site, "dn").select(

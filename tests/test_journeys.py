@@ -55,6 +55,21 @@ def test_large_baskets_are_paired_in_parts(spark, monkeypatch):
     assert len(whole) == 7 * 6
 
 
+def test_baskets_of_repeated_lines_and_missing_keys(spark):
+    rows = [(1, 7, "d", "s"), (1, 7, "d", "s"), (1, 8, "d", "s"), (2, 8, "d", "s"), (2, None, "d", "s"), (3, None, "d", "s"), (None, 7, "d", "s"), (4, 7, None, "s"), (5, 7, "d", None)]
+    carts = spark.createDataFrame(rows, "orderid long, courseid long, dt string, dn string")
+    src = Tables(dwd_course_shopping_cart=carts, dwd_course_pay=carts.drop("courseid"))
+    # The site has two baskets: courses 7 and 8, and course 8 alone.
+    assert sorted(map(tuple, sales.courses_bought_together(src).collect())) == [("s", 7, 8, 1, 1, 1.0, 1.0), ("s", 8, 7, 1, 2, 0.5, 1.0)]
+
+
+def test_carts_and_payments_are_parsed_once_to_pair_courses(spark, small_root):
+    pairs = Q.courses_bought_together(spark, small_root)
+    pairs.collect()
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 2
+
+
 def test_courses_are_scored_in_parts_and_only_the_best_leave_a_task(spark, small_root, monkeypatch):
     whole = sorted(map(tuple, Q.course_recommendations(spark, small_root).collect()))
     monkeypatch.setattr(journeys, "SCORED_PART", 300)
